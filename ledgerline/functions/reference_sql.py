@@ -115,3 +115,54 @@ def summary_cte(loyalty: str, purchases: str) -> str:
         ON l.user_id = p.user_id AND l.date = date_trunc('hour', p.date)
       GROUP BY l.date, l.user_id, l.country
     ) s"""
+
+
+def is_number(c: str) -> str:
+    """True when the text is a number in the accepted grammar."""
+    return f"regexp_full_match(coalesce({c}, ''), '{_NUMBER}')"
+
+
+def is_date(c: str) -> str:
+    """True when the text is a valid calendar time."""
+    return f"({parsed_date(c)} IS NOT NULL)"
+
+
+# Routed sheets: contract column lists per feed, then each sheet's routing.
+ROUTED_SHEETS_CTE = """
+contract AS (SELECT DISTINCT feed, position, column_name, family, check_name FROM feed_contracts),
+cols AS (SELECT feed, list(column_name ORDER BY position) AS names, count(*) AS n FROM contract GROUP BY feed),
+sheets AS (
+  SELECT ws.*, coalesce(ends_with(file_path, '.xlsx'), false) AS eligible,
+         CASE WHEN list_has_all(header, (SELECT names FROM cols WHERE feed = 'loyalty')) THEN 'loyalty'
+              WHEN list_has_all(header, (SELECT names FROM cols WHERE feed = 'purchases')) THEN 'purchases'
+         END AS header_feed
+  FROM workbook_sheets ws),
+routed AS (SELECT * FROM sheets WHERE eligible AND header_feed IS NOT NULL)"""
+
+
+def family_fails(family: str, present: str, numbers: str, dates: str) -> str:
+    return (
+        f"(CASE {family} WHEN 'numeric' THEN {numbers} < {present} "
+        f"WHEN 'datetime' THEN {dates} < {present} "
+        f"WHEN 'string' THEN {present} > 0 AND {numbers} = {present} ELSE false END)"
+    )
+
+
+# Per routed sheet and contract column: counts of present values, numbers and dates.
+SHEET_COLUMN_COUNTS_CTE = f"""
+cellv AS (
+  SELECT s.sheet_key, c.column_name, r.cells[list_position(s.header, c.column_name)] AS value
+  FROM routed s JOIN contract c ON c.feed = s.header_feed JOIN sheet_rows r ON r.sheet_key = s.sheet_key
+  WHERE list_contains(s.header, c.column_name)),
+counts AS (
+  SELECT sheet_key, column_name,
+         count(*) FILTER (WHERE NOT {missing('value')}) AS present,
+         count(*) FILTER (WHERE NOT {missing('value')} AND {is_number('value')}) AS numbers,
+         count(*) FILTER (WHERE NOT {missing('value')} AND {is_date('value')}) AS dates
+  FROM cellv GROUP BY 1, 2),
+judged AS (
+  SELECT s.sheet_key, s.file_path, s.sheet_name, s.header_feed AS feed, c.position, c.column_name,
+         c.family, c.check_name, list_contains(s.header, c.column_name) AS in_header,
+         coalesce(k.present, 0) AS present, coalesce(k.numbers, 0) AS numbers, coalesce(k.dates, 0) AS dates
+  FROM routed s JOIN contract c ON c.feed = s.header_feed
+  LEFT JOIN counts k ON k.sheet_key = s.sheet_key AND k.column_name = c.column_name)"""
