@@ -48,12 +48,12 @@ def amount(c: str) -> str:
     return number(f"replace({c}, '{PRICE_LABEL}', '')")
 
 
-def loyalty_reason(prefix: str = "") -> str:
+def loyalty_reason(prefix: str = "", extra_missing: str = "false") -> str:
     """CASE expression naming the first failing loyalty rule."""
     p = prefix
     any_missing = " OR ".join(
         missing(f"{p}{c}") for c in ("date", "userId", "country", "total_lp_earned")
-    )
+    ) + f" OR ({extra_missing})"
     return (
         f"CASE WHEN {any_missing} THEN 'missing_value' "
         f"WHEN NOT {valid_user(p + 'userId')} THEN 'invalid_user_id' "
@@ -63,12 +63,12 @@ def loyalty_reason(prefix: str = "") -> str:
     )
 
 
-def purchase_reason(prefix: str = "") -> str:
+def purchase_reason(prefix: str = "", extra_missing: str = "false") -> str:
     """CASE expression naming the first failing purchase rule."""
     p = prefix
     any_missing = " OR ".join(
         missing(f"{p}{c}") for c in ("date", "userId", "revenue", "transaction_id")
-    )
+    ) + f" OR ({extra_missing})"
     return (
         f"CASE WHEN {any_missing} THEN 'missing_value' "
         f"WHEN {parsed_date(p + 'date')} IS NULL THEN 'invalid_date' "
@@ -77,33 +77,43 @@ def purchase_reason(prefix: str = "") -> str:
     )
 
 
-def clean_loyalty_cte(source: str = "loyalty_feed") -> str:
+def clean_loyalty_cte(source: str = "loyalty_feed", extra_missing: str = "false") -> str:
     """SELECT of the clean, typed loyalty rows of a raw loyalty table."""
     return f"""
     SELECT batch_id, source_file, {parsed_date('date')} AS date, userId AS user_id, country,
            CAST(round({number('total_lp_earned')}, 0) AS BIGINT) AS total_lp_earned
-    FROM {source} WHERE ({loyalty_reason()}) IS NULL"""
+    FROM {source} WHERE ({loyalty_reason('', extra_missing)}) IS NULL"""
 
 
-def clean_purchases_cte(source: str = "purchase_feed", scope: str = "batch_id") -> str:
+def clean_purchases_cte(
+    source: str = "purchase_feed", scope: str = "batch_id", extra_missing: str = "false"
+) -> str:
     """SELECT of the clean, de-duplicated, typed purchase rows (per ``scope``)."""
     scope_cols = f"{scope}, " if scope else ""
     return f"""
     SELECT {scope_cols}date, user_id, CAST(round(amount, 2) AS DECIMAL(10,2)) AS revenue, transaction_id
     FROM (SELECT DISTINCT {scope_cols}{parsed_date('date')} AS date, userId AS user_id,
                  {amount('revenue')} AS amount, transaction_id
-          FROM {source} WHERE ({purchase_reason()}) IS NULL)"""
+          FROM {source} WHERE ({purchase_reason('', extra_missing)}) IS NULL)"""
+
 
+def summary_cte(loyalty: str, purchases: str, by_batch: bool = False) -> str:
+    """SELECT of the hourly and daily summary, written join-first.
 
-def summary_cte(loyalty: str, purchases: str) -> str:
-    """SELECT of the hourly and daily summary, written join-first."""
+    With ``by_batch`` both inputs carry batch_id and each batch is summarised
+    on its own (batch_id leads the output)."""
+    b_out = "batch_id, " if by_batch else ""
+    b_part = "batch_id, " if by_batch else ""
+    b_sel = "l.batch_id, " if by_batch else ""
+    b_on = "l.batch_id = p.batch_id AND " if by_batch else ""
+    b_grp = "l.batch_id, " if by_batch else ""
     return f"""
-    SELECT app_date, user_id, country, user_total_lp_earned, user_total_revenue,
+    SELECT {b_out}app_date, user_id, country, user_total_lp_earned, user_total_revenue,
            user_total_purchases, user_avg_revenue_per_purchase,
-           CAST(sum(user_total_revenue) OVER (PARTITION BY user_id, CAST(app_date AS DATE))
+           CAST(sum(user_total_revenue) OVER (PARTITION BY {b_part}user_id, CAST(app_date AS DATE))
                 AS DECIMAL(38,2)) AS total_daily_revenue
     FROM (
-      SELECT l.date AS app_date, l.user_id, l.country,
+      SELECT {b_sel}l.date AS app_date, l.user_id, l.country,
              CAST(sum(l.total_lp_earned) AS BIGINT) AS user_total_lp_earned,
              CAST(coalesce(sum(p.revenue), 0) AS DECIMAL(38,2)) AS user_total_revenue,
              count(p.user_id) AS user_total_purchases,
@@ -112,8 +122,8 @@ def summary_cte(loyalty: str, purchases: str) -> str:
                // (2 * count(p.user_id)) AS DECIMAL(38,0)) / 100
              ELSE 0 END AS DECIMAL(10,2)) AS user_avg_revenue_per_purchase
       FROM {loyalty} l LEFT JOIN {purchases} p
-        ON l.user_id = p.user_id AND l.date = date_trunc('hour', p.date)
-      GROUP BY l.date, l.user_id, l.country
+        ON {b_on}l.user_id = p.user_id AND l.date = date_trunc('hour', p.date)
+      GROUP BY {b_grp}l.date, l.user_id, l.country
     ) s"""
 
 

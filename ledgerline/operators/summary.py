@@ -17,6 +17,8 @@ group on each side, not the product of its rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,16 +38,19 @@ SUMMARY_COLUMNS = (
 SUMMARY_KEY = ("app_date", "user_id", "country")
 
 
-def loyalty_groups(loyalty: DataFrame) -> DataFrame:
+def loyalty_groups(loyalty: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Loyalty per (app_date, user_id, country): points sum and row count.
 
     The input is hash-partitioned on (app_date, user_id) before aggregating,
     which also satisfies the join that follows, so loyalty is shuffled once.
+    ``by`` names extra leading keys, such as ``batch_id``, that keep groups
+    apart.
     """
+    by = list(by)
     return (
-        loyalty.select(F.col("date").alias("app_date"), "user_id", "country", "total_lp_earned")
-        .repartition("app_date", "user_id")
-        .groupBy("app_date", "user_id", "country")
+        loyalty.select(*by, F.col("date").alias("app_date"), "user_id", "country", "total_lp_earned")
+        .repartition(*by, "app_date", "user_id")
+        .groupBy(*by, "app_date", "user_id", "country")
         .agg(
             F.sum("total_lp_earned").alias("points"),
             F.count(F.lit(1)).alias("loyalty_rows"),
@@ -53,26 +58,34 @@ def loyalty_groups(loyalty: DataFrame) -> DataFrame:
     )
 
 
-def purchase_hours(purchases: DataFrame) -> DataFrame:
+def purchase_hours(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Purchases per (hour, user_id): widened revenue sum and row count."""
-    return purchases.groupBy(floor_hour("date").alias("app_date"), "user_id").agg(
+    return purchases.groupBy(*by, floor_hour("date").alias("app_date"), "user_id").agg(
         F.sum(widen("revenue")).alias("hour_revenue"),
         F.count(F.lit(1)).alias("hour_purchases"),
     )
 
 
-def hourly_daily_summary(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
+def hourly_daily_summary(
+    loyalty: DataFrame, purchases: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per (app_date, user_id, country) of the loyalty rows.
 
     ``loyalty`` has date, user_id, country, total_lp_earned; ``purchases`` has
     date, user_id, revenue.  Repeated rows count separately.  Purchases in
     hours without a loyalty row do not appear.  ``total_daily_revenue`` sums
     the user's ``user_total_revenue`` over the calendar day, all countries.
+    With ``by`` (for example ``["batch_id"]``) each value of those columns
+    gets its own summary, computed in the same job.
     """
-    joined = loyalty_groups(loyalty).join(purchase_hours(purchases), ["app_date", "user_id"], "left")
+    by = list(by)
+    joined = loyalty_groups(loyalty, by).join(
+        purchase_hours(purchases, by), [*by, "app_date", "user_id"], "left"
+    )
     n = F.coalesce(F.col("hour_purchases"), F.lit(0))
     revenue = F.coalesce(F.col("hour_revenue"), zero_money())
     hourly = joined.select(
+        *by,
         "app_date",
         "user_id",
         "country",
@@ -81,7 +94,7 @@ def hourly_daily_summary(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
         (n * F.col("loyalty_rows")).alias("user_total_purchases"),
         ratio_to_cents(revenue, n).alias("user_avg_revenue_per_purchase"),
     )
-    day = Window.partitionBy("user_id", calendar_day("app_date"))
+    day = Window.partitionBy(*by, "user_id", calendar_day("app_date"))
     return hourly.withColumn(
         "total_daily_revenue", F.sum("user_total_revenue").over(day).cast(WIDE_MONEY)
     )

@@ -211,7 +211,7 @@ def validate_landed_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         "loyalty": tables.loyalty_feed(spark, tables_dir),
         "purchases": tables.purchase_feed(spark, tables_dir),
     }
-    return validation.landed_findings(spark, feeds, contracts)
+    return validation.landed_findings(spark, feeds, contracts).drop("batch_id")
 
 
 def _landed_counts_sql(feed: str, table: str, columns: tuple[str, ...]) -> str:

@@ -1,0 +1,62 @@
+"""A table that changes one batch at a time, kept as numbered versions.
+
+Each merge writes the complete new state to ``<root>/v=<n>`` and then appends
+``(batch_id, n)`` to the log in ``<root>/_log``.  Only logged versions are
+read, so a merge stopped before its log entry is simply redone, replacing the
+unlogged version directory.  The log also says which batches were applied,
+so applying a batch a second time is skipped and changes nothing.  Earlier
+versions stay readable as history.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+LOG_SCHEMA = "batch_id string, version int"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_log"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int:
+        log = self._log()
+        if log is None:
+            return 0
+        value = log.agg(F.max("version")).first()[0]
+        return int(value or 0)
+
+    def applied_batches(self) -> set[str]:
+        """Batch IDs already merged (one row per batch, a small set)."""
+        log = self._log()
+        if log is None:
+            return set()
+        return {r[0] for r in log.select("batch_id").distinct().collect()}
+
+    def read(self, schema: str) -> DataFrame:
+        """The current state, or an empty table with ``schema``."""
+        version = self.latest_version()
+        if version == 0:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/v={version}")
+
+    def commit(self, state: DataFrame, batch_id: str) -> int:
+        """Writes a new version holding ``state`` and logs ``batch_id``."""
+        version = self.latest_version() + 1
+        state.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        entry = self.spark.createDataFrame([(batch_id, version)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
