@@ -241,3 +241,41 @@ SELECT feed, source_file,
        'column_type' AS "check", column_name AS "column",
        format('Column ''{{}}'' has incorrect data type. Expected {{}}.', column_name, check_name) AS error
 FROM f"""
+
+
+def _example_checks() -> dict[str, dict[str, list[validation.ColumnCheck]]]:
+    """Caller-supplied whole-column predicates, beyond the contract families:
+    well-formed user IDs, served countries, no negative points, positive prices."""
+    from ledgerline.functions.parsing import ALLOWED_COUNTRIES, is_valid_user_id
+    from ledgerline.operators.quality import purchase_amount
+    from ledgerline.functions.parsing import parse_number
+
+    check = validation.ColumnCheck
+    every = validation.every_present
+    user = check("is_valid_user_id", every(is_valid_user_id))
+    return {
+        "loyalty": {
+            "userId": [user],
+            "country": [check("is_served_country", every(lambda v: v.isin(*ALLOWED_COUNTRIES)))],
+            "total_lp_earned": [
+                check("is_non_negative", every(lambda v: F.coalesce(parse_number(v) >= 0, F.lit(True))))
+            ],
+        },
+        "purchases": {
+            "userId": [user],
+            "revenue": [
+                check("is_positive_price", every(lambda v: F.coalesce(purchase_amount(v) > 0, F.lit(False))))
+            ],
+        },
+    }
+
+
+def custom_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed sheets judged against the contract families plus caller-supplied
+    whole-column predicates; each failing predicate is reported by name."""
+    sheets, rows, contracts = _inputs(spark, tables_dir)
+    checks = validation.contract_checks(contracts)
+    for feed, per_column in _example_checks().items():
+        for column, extra in per_column.items():
+            checks.setdefault(feed, {}).setdefault(column, []).extend(extra)
+    return validation.custom_findings(sheets, rows, contracts, checks)
