@@ -77,10 +77,13 @@ def is_number_text(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """The exact value of number text, null when the text is not a number."""
+    """The exact value of number text, null when the text is not a number.
+
+    The pattern decides what is a number; the cast itself trims the
+    surrounding white space the pattern allows.
+    """
     c = _col(c)
-    trimmed = F.regexp_replace(c, r"\A\s+|\s+\z", "")
-    return F.when(is_number_text(c), trimmed.try_cast(NUMBER_TYPE))
+    return F.when(is_number_text(c), c.try_cast(NUMBER_TYPE))
 
 
 def strip_price_label(c: Column | str) -> Column:
@@ -95,9 +98,8 @@ def parse_date(c: Column | str) -> Column:
     impossible dates such as 30 February give null.
     """
     c = _col(c)
-    whole_second = F.concat_ws(
-        " ", F.regexp_extract(c, DATE_PATTERN, 1), F.regexp_extract(c, DATE_PATTERN, 2)
-    )
+    # Once the pattern matched, the date and the time sit at fixed positions.
+    whole_second = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
     return F.when(c.rlike(DATE_PATTERN), whole_second.try_cast("timestamp_ntz"))
 
 

@@ -121,13 +121,32 @@ def family_bad_values(family: Column, present: Column, numbers: Column, dates: C
     )
 
 
-def cell_counts(value: Column, prefix: str) -> list[Column]:
-    """Aggregates counting non-missing values, numbers and dates of a column."""
+# Which cell tests a family's column check needs.
+NEEDS_NUMBERS = ("numeric", "string")
+NEEDS_DATES = ("datetime",)
+
+
+def cell_counts(value: Column, prefix: str, families: Sequence[str] = ("numeric", "datetime")) -> list[Column]:
+    """Aggregates counting non-missing values, numbers and dates of a column.
+
+    Only the tests that ``families`` need are evaluated; the others count 0.
+    """
     present = ~is_missing(value)
+    zero = F.lit(0).cast("bigint")
+    numbers = (
+        F.count(F.when(present & is_number_text(value), True))
+        if any(f in NEEDS_NUMBERS for f in families)
+        else zero
+    )
+    dates = (
+        F.count(F.when(present & is_valid_date(value), True))
+        if any(f in NEEDS_DATES for f in families)
+        else zero
+    )
     return [
         F.count(F.when(present, True)).alias(f"{prefix}present"),
-        F.count(F.when(present & is_number_text(value), True)).alias(f"{prefix}numbers"),
-        F.count(F.when(present & is_valid_date(value), True)).alias(f"{prefix}dates"),
+        numbers.alias(f"{prefix}numbers"),
+        dates.alias(f"{prefix}dates"),
     ]
 
 

@@ -174,7 +174,7 @@ def review_sample(loyalty_raw: DataFrame, purchase_raw: DataFrame, size: int = 2
 def sample_quarantine_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty random rejects per feed and rule (all of them when fewer)."""
     return review_sample(
-        _with_row_identity(tables.loyalty_feed(spark, tables_dir)),
-        _with_row_identity(tables.purchase_feed(spark, tables_dir)),
+        _with_row_identity(tables.loyalty_feed(spark, tables_dir, spread_rows=False)),
+        _with_row_identity(tables.purchase_feed(spark, tables_dir, spread_rows=False)),
     )
 

@@ -97,7 +97,8 @@ def write_quarantine(
     """Writes rejects per batch as CSV with a header, header-only when a
     batch has none, so every batch's quarantine exists and is readable."""
     z.write_batches(rejects, path, "csv")
-    empty = [b for b in batches if b not in _written_batches(spark, path)]
+    written = _written_batches(spark, path)
+    empty = [b for b in batches if b not in written]
     data_schema = ", ".join(
         p.strip() for p in re.split(r",(?![^()]*\))", schema) if not p.strip().startswith("batch_id")
     )
@@ -111,13 +112,16 @@ def clean_feeds(
     zones: z.Zones,
     loyalty_extra: Column | None = None,
     purchase_extra: Column | None = None,
+    batches: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Writes processed rows and quarantine per feed and batch.
 
     Returns the processed loyalty and purchase rows, read back.  Purchase
     copies are dropped within each batch and are not quarantined.
+    ``batches`` lists the run's batch IDs when the caller already knows them.
     """
-    batches = batch_ids(loyalty_raw, purchase_raw)
+    if batches is None:
+        batches = batch_ids(loyalty_raw, purchase_raw)
     z.write_batches(quality.clean_loyalty_rows(loyalty_raw, loyalty_extra), zones.processed(LOYALTY))
     write_quarantine(
         spark,
@@ -357,7 +361,7 @@ def resumable_backfill(
         l_raw, p_raw = loyalty_raw.filter(in_chunk), purchase_raw.filter(in_chunk)
         findings = validation.landed_findings(spark, {LOYALTY: l_raw, PURCHASES: p_raw}, contracts)
         write_reports(findings, zones, [LOYALTY, PURCHASES])
-        clean_feeds(spark, l_raw, p_raw, zones)
+        clean_feeds(spark, l_raw, p_raw, zones, batches=chunk)
         clean_l = z.read_batches(spark, zones.processed(LOYALTY), CLEAN_LOYALTY_SCHEMA).filter(in_chunk)
         clean_p = z.read_batches(spark, zones.processed(PURCHASES), CLEAN_PURCHASES_SCHEMA).filter(in_chunk)
         summary = summary_ops.hourly_daily_summary(clean_l, clean_p, by=["batch_id"])
