@@ -301,6 +301,34 @@ def run_workbooks(
     return publish_summary(spark, staged_l, staged_p, zones)
 
 
+def run_workbook_files(
+    spark: SparkSession,
+    inbox: str,
+    contracts: ct.Contracts,
+    zones: z.Zones,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Whole run from the ``.xlsx`` files of a folder.
+
+    Workbooks are decoded once on the executors and stored as sheet and row
+    tables under the run's root, then the run continues as
+    :func:`run_workbooks` on those stored tables.
+    """
+    from ledgerline.sources.workbooks import scan_workbooks
+
+    sheets, rows = scan_workbooks(spark, inbox)
+    sheets.write.mode("overwrite").parquet(f"{zones.root}/decoded/workbook_sheets")
+    rows.write.mode("overwrite").parquet(f"{zones.root}/decoded/sheet_rows")
+    return run_workbooks(
+        spark,
+        spark.read.parquet(f"{zones.root}/decoded/workbook_sheets"),
+        spark.read.parquet(f"{zones.root}/decoded/sheet_rows"),
+        contracts,
+        zones,
+        batch_id,
+    )
+
+
 BATCH_SUMMARY_SCHEMA = f"batch_id string, {SUMMARY_SCHEMA}"
 
 
