@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,6 +62,18 @@ STAGED_PURCHASES_SCHEMA = "date timestamp_ntz, user_id string, revenue decimal(1
 STAGED_NAMES = {"userId": "user_id"}
 
 
+def concurrently(*steps: Callable[[], object]) -> list:
+    """Runs independent steps as concurrent Spark jobs and returns their
+    results in order; the first error is raised.
+
+    Steps of one run that share no output (the two feeds, say) then fill the
+    cluster together instead of waiting on each other's small stages.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def batch_ids(*frames: DataFrame) -> list[str]:
     """Sorted distinct batch IDs of the frames (one small row per batch)."""
     ids: set[str] = set()
@@ -122,22 +135,30 @@ def clean_feeds(
     """
     if batches is None:
         batches = batch_ids(loyalty_raw, purchase_raw)
-    z.write_batches(quality.clean_loyalty_rows(loyalty_raw, loyalty_extra), zones.processed(LOYALTY))
-    write_quarantine(
-        spark,
-        quality.loyalty_quarantine(loyalty_raw, loyalty_extra),
-        zones.quarantine(LOYALTY),
-        LOYALTY_QUARANTINE_SCHEMA,
-        batches,
-    )
-    z.write_batches(quality.clean_purchase_rows(purchase_raw, purchase_extra), zones.processed(PURCHASES))
-    write_quarantine(
-        spark,
-        quality.purchase_quarantine(purchase_raw, purchase_extra),
-        zones.quarantine(PURCHASES),
-        PURCHASES_QUARANTINE_SCHEMA,
-        batches,
-    )
+
+    def loyalty() -> None:
+        z.write_batches(quality.clean_loyalty_rows(loyalty_raw, loyalty_extra), zones.processed(LOYALTY))
+        write_quarantine(
+            spark,
+            quality.loyalty_quarantine(loyalty_raw, loyalty_extra),
+            zones.quarantine(LOYALTY),
+            LOYALTY_QUARANTINE_SCHEMA,
+            batches,
+        )
+
+    def purchases() -> None:
+        z.write_batches(
+            quality.clean_purchase_rows(purchase_raw, purchase_extra), zones.processed(PURCHASES)
+        )
+        write_quarantine(
+            spark,
+            quality.purchase_quarantine(purchase_raw, purchase_extra),
+            zones.quarantine(PURCHASES),
+            PURCHASES_QUARANTINE_SCHEMA,
+            batches,
+        )
+
+    concurrently(loyalty, purchases)
     return (
         z.read_batches(spark, zones.processed(LOYALTY), CLEAN_LOYALTY_SCHEMA),
         z.read_batches(spark, zones.processed(PURCHASES), CLEAN_PURCHASES_SCHEMA),
@@ -152,17 +173,19 @@ def stage_feeds(
     zones: z.Zones,
 ) -> tuple[DataFrame, DataFrame]:
     """Replaces the typed staging tables, checking declared lengths and types."""
-    z.stage_table(
-        clean_loyalty.select("date", "user_id", "country", "total_lp_earned"),
-        zones.staging(LOYALTY),
-        declared_types(contracts, LOYALTY),
-        "loyalty",
-    )
-    z.stage_table(
-        clean_purchases.select("date", "user_id", "revenue", "transaction_id"),
-        zones.staging(PURCHASES),
-        declared_types(contracts, PURCHASES),
-        "purchases",
+    concurrently(
+        lambda: z.stage_table(
+            clean_loyalty.select("date", "user_id", "country", "total_lp_earned"),
+            zones.staging(LOYALTY),
+            declared_types(contracts, LOYALTY),
+            "loyalty",
+        ),
+        lambda: z.stage_table(
+            clean_purchases.select("date", "user_id", "revenue", "transaction_id"),
+            zones.staging(PURCHASES),
+            declared_types(contracts, PURCHASES),
+            "purchases",
+        ),
     )
     return (
         spark.read.schema(STAGED_LOYALTY_SCHEMA).parquet(zones.staging(LOYALTY)),
@@ -181,9 +204,12 @@ def publish_summary(
 def write_reports(findings: DataFrame, zones: z.Zones, feeds: Sequence[str]) -> None:
     """Writes findings per feed and batch as CSV; batches without findings get
     no report."""
-    for feed in feeds:
-        rows = findings.filter(F.col("feed") == feed).drop("feed")
-        z.write_batches(rows, zones.reports(feed), "csv")
+    concurrently(
+        *[
+            (lambda f=feed: z.write_batches(findings.filter(F.col("feed") == f).drop("feed"), zones.reports(f), "csv"))
+            for feed in feeds
+        ]
+    )
 
 
 # ---------------------------------------------------------------- whole runs
@@ -196,12 +222,18 @@ def run_landed(
     contracts: ct.Contracts,
     zones: z.Zones,
 ) -> DataFrame:
-    """Validate, clean, stage and summarise landed feed rows as one run."""
+    """Validate, clean, stage and summarise landed feed rows as one run.
+
+    Validation is advisory and independent of cleaning, so the two run as
+    concurrent jobs.
+    """
     findings = validation.landed_findings(
         spark, {LOYALTY: loyalty_raw, PURCHASES: purchase_raw}, contracts
     )
-    write_reports(findings, zones, [LOYALTY, PURCHASES])
-    clean_l, clean_p = clean_feeds(spark, loyalty_raw, purchase_raw, zones)
+    _, (clean_l, clean_p) = concurrently(
+        lambda: write_reports(findings, zones, [LOYALTY, PURCHASES]),
+        lambda: clean_feeds(spark, loyalty_raw, purchase_raw, zones),
+    )
     staged_l, staged_p = stage_feeds(spark, clean_l, clean_p, contracts, zones)
     return publish_summary(spark, staged_l, staged_p, zones)
 
