@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ from ledgerline.operators.rules import REJECT_REASON
 from ledgerline.session import new_run_dir
 from ledgerline.sinks import zones as z
 from ledgerline.sinks.versioned import VersionedTable
+from ledgerline.streaming.landed import concurrently
 from ledgerline.sources import tables
 
 LOYALTY, PURCHASES = "loyalty", "purchases"
@@ -62,18 +62,6 @@ STAGED_PURCHASES_SCHEMA = "date timestamp_ntz, user_id string, revenue decimal(1
 STAGED_NAMES = {"userId": "user_id"}
 
 
-def concurrently(*steps: Callable[[], object]) -> list:
-    """Runs independent steps as concurrent Spark jobs and returns their
-    results in order; the first error is raised.
-
-    Steps of one run that share no output (the two feeds, say) then fill the
-    cluster together instead of waiting on each other's small stages.
-    """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        return [f.result() for f in futures]
-
-
 def batch_ids(*frames: DataFrame) -> list[str]:
     """Sorted distinct batch IDs of the frames (one small row per batch)."""
     ids: set[str] = set()
@@ -133,32 +121,33 @@ def clean_feeds(
     copies are dropped within each batch and are not quarantined.
     ``batches`` lists the run's batch IDs when the caller already knows them.
     """
-    if batches is None:
-        batches = batch_ids(loyalty_raw, purchase_raw)
+    known = list(batches) if batches is not None else None
+
+    def run_batches() -> list[str]:
+        return known if known is not None else batch_ids(loyalty_raw, purchase_raw)
 
-    def loyalty() -> None:
-        z.write_batches(quality.clean_loyalty_rows(loyalty_raw, loyalty_extra), zones.processed(LOYALTY))
-        write_quarantine(
+    concurrently(
+        lambda: z.write_batches(
+            quality.clean_loyalty_rows(loyalty_raw, loyalty_extra), zones.processed(LOYALTY)
+        ),
+        lambda: z.write_batches(
+            quality.clean_purchase_rows(purchase_raw, purchase_extra), zones.processed(PURCHASES)
+        ),
+        lambda: write_quarantine(
             spark,
             quality.loyalty_quarantine(loyalty_raw, loyalty_extra),
             zones.quarantine(LOYALTY),
             LOYALTY_QUARANTINE_SCHEMA,
-            batches,
-        )
-
-    def purchases() -> None:
-        z.write_batches(
-            quality.clean_purchase_rows(purchase_raw, purchase_extra), zones.processed(PURCHASES)
-        )
-        write_quarantine(
+            run_batches(),
+        ),
+        lambda: write_quarantine(
             spark,
             quality.purchase_quarantine(purchase_raw, purchase_extra),
             zones.quarantine(PURCHASES),
             PURCHASES_QUARANTINE_SCHEMA,
-            batches,
-        )
-
-    concurrently(loyalty, purchases)
+            run_batches(),
+        ),
+    )
     return (
         z.read_batches(spark, zones.processed(LOYALTY), CLEAN_LOYALTY_SCHEMA),
         z.read_batches(spark, zones.processed(PURCHASES), CLEAN_PURCHASES_SCHEMA),

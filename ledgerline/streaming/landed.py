@@ -12,6 +12,7 @@ exactly once whatever the stops and restarts.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,14 @@ def as_common(stream: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def concurrently(*steps: Callable[[], object]) -> list:
+    """Runs independent steps of a micro-batch as concurrent Spark jobs and
+    returns their results in order; the first error is raised."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Processes everything available now, one micro-batch at a time, then stops.
 

@@ -24,7 +24,7 @@ from ledgerline.streaming.cleaning import (
     new_purchases,
     touched_days,
 )
-from ledgerline.streaming.landed import drain, read_epochs, write_epoch
+from ledgerline.streaming.landed import concurrently, drain, read_epochs, write_epoch
 
 LOYALTY_KEPT_SCHEMA = (
     "batch_id string, date timestamp_ntz, user_id string, country string, total_lp_earned bigint, "
@@ -49,7 +49,6 @@ def hourly_summary_stream(spark: SparkSession, stream: DataFrame, out: str, chec
         loyalty = quality.clean_loyalty_rows(batch.filter(F.col("feed") == "loyalty")).select(
             "batch_id", "date", "user_id", "country", "total_lp_earned", calendar_day("date").alias("day")
         )
-        write_epoch(loyalty, f"{out}/loyalty", epoch, ("day",))
         purchases = new_purchases(
             spark,
             quality.normalised_purchases(batch.filter(F.col("feed") == "purchases")),
@@ -57,13 +56,19 @@ def hourly_summary_stream(spark: SparkSession, stream: DataFrame, out: str, chec
             epoch,
             ("batch_id",),
         )
-        write_epoch(purchases.select("batch_id", *IDENTITY, "day"), f"{out}/kept", epoch, ("day",))
+        concurrently(
+            lambda: write_epoch(loyalty, f"{out}/loyalty", epoch, ("day",)),
+            lambda: write_epoch(purchases.select("batch_id", *IDENTITY, "day"), f"{out}/kept", epoch, ("day",)),
+        )
         batch.unpersist()
 
-        days = sorted(
-            set(touched_days(read_epochs(spark, f"{out}/loyalty", LOYALTY_KEPT_SCHEMA).filter(F.col("epoch") == epoch)))
-            | set(touched_days(read_epochs(spark, f"{out}/kept", KEPT_SCHEMA).filter(F.col("epoch") == epoch)))
+        loyalty_days, purchase_days = concurrently(
+            lambda: touched_days(
+                read_epochs(spark, f"{out}/loyalty", LOYALTY_KEPT_SCHEMA).filter(F.col("epoch") == epoch)
+            ),
+            lambda: touched_days(read_epochs(spark, f"{out}/kept", KEPT_SCHEMA).filter(F.col("epoch") == epoch)),
         )
+        days = sorted(set(loyalty_days) | set(purchase_days))
         if not days:
             return
         in_days = F.col("day").isin(days) & (F.col("epoch") <= epoch)
