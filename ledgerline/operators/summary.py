@@ -41,15 +41,14 @@ SUMMARY_KEY = ("app_date", "user_id", "country")
 def loyalty_groups(loyalty: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Loyalty per (app_date, user_id, country): points sum and row count.
 
-    The input is hash-partitioned on (app_date, user_id) before aggregating,
-    which also satisfies the join that follows, so loyalty is shuffled once.
-    ``by`` names extra leading keys, such as ``batch_id``, that keep groups
-    apart.
+    Rows are combined map-side before the shuffle, so even a user and hour
+    holding a large share of all rows reaches the shuffle as one row per
+    input partition.  ``by`` names extra leading keys, such as ``batch_id``,
+    that keep groups apart.
     """
     by = list(by)
     return (
         loyalty.select(*by, F.col("date").alias("app_date"), "user_id", "country", "total_lp_earned")
-        .repartition(*by, "app_date", "user_id")
         .groupBy(*by, "app_date", "user_id", "country")
         .agg(
             F.sum("total_lp_earned").alias("points"),

@@ -429,12 +429,11 @@ FROM loyalty_staged GROUP BY 1, 2"""
 def reused_transactions(purchases: DataFrame) -> DataFrame:
     """Transaction IDs carried by two or more different purchases.
 
-    Rows are hash-partitioned on transaction_id once; removing exact repeats
-    and grouping by transaction then run in the same stage.
+    Exact repeats are removed with map-side combining first, so a purchase
+    copied many times reaches the shuffle once per input partition; the
+    grouping by transaction then sees distinct purchases only.
     """
-    distinct = purchases.repartition("transaction_id").dropDuplicates(
-        ["transaction_id", "date", "user_id", "revenue"]
-    )
+    distinct = purchases.dropDuplicates(["transaction_id", "date", "user_id", "revenue"])
     grouped = distinct.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count_distinct("user_id").alias("users"),
