@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions import reference_sql as rs
 from ledgerline.functions.parsing import is_missing
@@ -70,11 +71,18 @@ def batch_ids(*frames: DataFrame) -> list[str]:
     return sorted(ids)
 
 
-def _written_batches(spark: SparkSession, path: str) -> set[str]:
-    """Batch IDs that have files under a per-batch folder (file listing only)."""
+def _written_batches(spark: SparkSession, path: str, batches: Sequence[str]) -> set[str]:
+    """Which of ``batches`` have files under a per-batch folder.
+
+    Only those batches' folders are listed (one glob alternation), so the
+    cost follows the run, not the history kept in the folder.
+    """
+    if not batches:
+        return set()
+    pattern = f"{path}/batch_id={{{','.join(batches)}}}"
     try:
-        files = spark.read.format("binaryFile").load(path).inputFiles()
-    except Exception:
+        files = spark.read.format("binaryFile").load(pattern).inputFiles()
+    except AnalysisException:
         return set()
     found = set()
     for f in files:
@@ -98,7 +106,7 @@ def write_quarantine(
     """Writes rejects per batch as CSV with a header, header-only when a
     batch has none, so every batch's quarantine exists and is readable."""
     z.write_batches(rejects, path, "csv")
-    written = _written_batches(spark, path)
+    written = _written_batches(spark, path, list(batches))
     empty = [b for b in batches if b not in written]
     data_schema = ", ".join(
         p.strip() for p in re.split(r",(?![^()]*\))", schema) if not p.strip().startswith("batch_id")
