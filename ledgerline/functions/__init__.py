@@ -1,0 +1 @@
+"""Column expressions: parsing raw feed text, time buckets and money arithmetic."""

@@ -1,0 +1 @@
+"""Queries of (spark, tables_dir) and whole runs that write every zone."""

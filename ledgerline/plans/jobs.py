@@ -27,7 +27,6 @@ from ledgerline.functions.parsing import is_missing
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import quality, routing, validation
 from ledgerline.operators import summary as summary_ops
-from ledgerline.operators.rules import REJECT_REASON
 from ledgerline.session import new_run_dir
 from ledgerline.sinks import zones as z
 from ledgerline.sinks.versioned import VersionedTable

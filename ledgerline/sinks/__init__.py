@@ -1,0 +1 @@
+"""Writers: zones per feed and batch, typed staging tables and versioned tables."""

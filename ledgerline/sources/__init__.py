@@ -1,0 +1 @@
+"""Readers: input tables, landed CSV files and spreadsheet exports."""
