@@ -140,3 +140,60 @@ def daily_revenue(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     return joined.groupBy("user_id", calendar_day("app_date").alias("date_daily")).agg(
         F.sum(contribution).cast(WIDE_MONEY).alias("total_daily_revenue")
     )
+
+
+def _float_cents(c):
+    """Rounds a double to two places half-to-even on its binary value, the
+    way a float table is rounded (``rint(x * 100) / 100``)."""
+    return F.rint(c * 100) / 100
+
+
+FLOAT_SUMMARY_COLUMNS = (
+    "app date",
+    "userId",
+    "country",
+    "user_total_lp_earned",
+    "user_total_revenue",
+    "user_total_purchases",
+    "user_avg_revenue_per_purchase",
+    "date_daily",
+    "total_daily_revenue",
+)
+
+
+def hourly_daily_summary_float(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The summary as a float table, ordered by time, user and country.
+
+    Same pairing as :func:`hourly_daily_summary`, with the float table's
+    conventions: points of a group whose points are all unknown sum to 0;
+    revenue, points and averages are doubles rounded half-to-even to two
+    places; ``date_daily`` (the day at midnight) precedes the daily total;
+    the time and user columns are named ``app date`` and ``userId``.  Sums are
+    taken exactly and converted to double once, so they do not depend on the
+    order rows are added in.
+    """
+    joined = loyalty_groups(loyalty).join(purchase_hours(purchases), ["app_date", "user_id"], "left")
+    n = F.coalesce(F.col("hour_purchases"), F.lit(0))
+    revenue = F.coalesce(F.col("hour_revenue"), zero_money()) * F.col("loyalty_rows")
+    hourly = joined.select(
+        "app_date",
+        "user_id",
+        "country",
+        (F.coalesce(F.col("points"), F.lit(0)) * F.greatest(n, F.lit(1))).cast("double").alias("points"),
+        revenue.cast(WIDE_MONEY).alias("revenue"),
+        (n * F.col("loyalty_rows")).alias("user_total_purchases"),
+        F.when(n > 0, F.col("hour_revenue").cast("double") / n).otherwise(F.lit(0.0)).alias("average"),
+    )
+    day = Window.partitionBy("user_id", calendar_day("app_date"))
+    with_daily = hourly.withColumn("daily", F.sum("revenue").over(day))
+    return with_daily.select(
+        F.col("app_date").alias("app date"),
+        F.col("user_id").alias("userId"),
+        "country",
+        _float_cents(F.col("points")).alias("user_total_lp_earned"),
+        _float_cents(F.col("revenue").cast("double")).alias("user_total_revenue"),
+        "user_total_purchases",
+        _float_cents(F.col("average")).alias("user_avg_revenue_per_purchase"),
+        calendar_day("app_date").cast("timestamp_ntz").alias("date_daily"),
+        _float_cents(F.col("daily").cast("double")).alias("total_daily_revenue"),
+    ).orderBy("app date", "userId", "country")

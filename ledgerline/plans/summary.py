@@ -31,8 +31,34 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hourly_daily_summary_float(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary as an ordered float table with the notebook's column names."""
+    return summary.hourly_daily_summary_float(
+        tables.loyalty_staged(spark, tables_dir), tables.purchases_staged(spark, tables_dir)
+    )
+
+
 HOURLY_DAILY_SUMMARY_SQL = rs.summary_cte("loyalty_staged", "purchases_staged")
 
+HOURLY_DAILY_SUMMARY_FLOAT_SQL = """
+WITH g AS (
+  SELECT l.date AS app_date, l.user_id, l.country,
+         coalesce(sum(l.total_lp_earned), 0) AS points, coalesce(sum(p.revenue), 0) AS revenue,
+         count(p.user_id) AS purchases
+  FROM loyalty_staged l LEFT JOIN purchases_staged p
+    ON l.user_id = p.user_id AND l.date = date_trunc('hour', p.date)
+  GROUP BY 1, 2, 3)
+SELECT app_date AS "app date", user_id AS "userId", country,
+       round_even(CAST(points AS DOUBLE) * 100, 0) / 100 AS user_total_lp_earned,
+       round_even(CAST(revenue AS DOUBLE) * 100, 0) / 100 AS user_total_revenue,
+       purchases AS user_total_purchases,
+       round_even(CASE WHEN purchases > 0 THEN CAST(revenue AS DOUBLE) / purchases ELSE 0 END * 100, 0) / 100
+         AS user_avg_revenue_per_purchase,
+       CAST(CAST(app_date AS DATE) AS TIMESTAMP) AS date_daily,
+       round_even(CAST(sum(revenue) OVER (PARTITION BY user_id, CAST(app_date AS DATE)) AS DOUBLE) * 100, 0) / 100
+         AS total_daily_revenue
+FROM g ORDER BY 1, 2, 3"""
+
 JOIN_HOUR_BUCKET_SQL = """
 SELECT l.date AS app_date, l.user_id, l.country, l.total_lp_earned,
        p.date AS purchase_date, p.revenue, p.transaction_id

@@ -106,3 +106,15 @@ def test_tiny_price_stays_and_counts_as_a_purchase(spark):
     rows = [("2024-03-01 10:01:00", "ab12cde", "PriceInUSD=0.004", "t1", None)]
     clean = quality.clean_purchase_rows(_raw(spark, rows, quality.PURCHASE_COLUMNS)).collect()
     assert [r.revenue for r in clean] == [Decimal("0.00")]
+
+
+def test_float_summary_rounds_half_even_and_zeroes_unknown_points(spark):
+    loyalty = quality.clean_loyalty_rows(_raw(spark, LOYALTY, quality.LOYALTY_COLUMNS))
+    purchases = quality.clean_purchase_rows(_raw(spark, PURCHASES, quality.PURCHASE_COLUMNS))
+    rows = summary.hourly_daily_summary_float(loyalty, purchases).collect()
+    keys = [(r["app date"], r.userId, r.country) for r in rows]
+    assert keys == sorted(EXPECTED)
+    by_key = dict(zip(keys, rows))
+    assert by_key[(dt.datetime(2024, 3, 1, 9), "mn56opq", "US")].user_total_lp_earned == 0.0
+    ab = by_key[(dt.datetime(2024, 3, 1, 10), "ab12cde", "US")]
+    assert (ab.user_avg_revenue_per_purchase, ab.user_total_revenue, ab.date_daily) == (1.0, 2.01, dt.datetime(2024, 3, 1))
