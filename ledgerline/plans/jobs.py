@@ -27,7 +27,7 @@ from ledgerline.functions.parsing import is_missing
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import quality, routing, validation
 from ledgerline.operators import summary as summary_ops
-from ledgerline.session import new_run_dir
+from ledgerline.session import new_run_dir, output_root
 from ledgerline.sinks import zones as z
 from ledgerline.sinks.versioned import VersionedTable
 from ledgerline.streaming.landed import concurrently
@@ -62,6 +62,15 @@ STAGED_PURCHASES_SCHEMA = "date timestamp_ntz, user_id string, revenue decimal(1
 STAGED_NAMES = {"userId": "user_id"}
 
 
+def standing_zones(spark: SparkSession) -> z.Zones:
+    """The zones that single-step queries publish into, under the output root.
+
+    Each such query replaces its own outputs there (per batch, or the whole
+    table), so rerunning it leaves the same files.
+    """
+    return z.Zones(f"{output_root(spark)}/zones")
+
+
 def batch_ids(*frames: DataFrame) -> list[str]:
     """Sorted distinct batch IDs of the frames (one small row per batch)."""
     ids: set[str] = set()
@@ -197,6 +206,41 @@ def publish_summary(
     return spark.read.schema(SUMMARY_SCHEMA).parquet(zones.summary())
 
 
+def clean_one_feed(
+    spark: SparkSession, feed: str, raw: DataFrame, contracts: ct.Contracts, zones: z.Zones
+) -> DataFrame:
+    """Cleans one landed feed: processed rows and quarantine per batch (the
+    quarantine written even for batches without rejects) and the feed's typed
+    staging table replaced.  Returns this run's processed rows, read back."""
+    batches = batch_ids(raw)
+    if feed == LOYALTY:
+        clean, rejects = quality.clean_loyalty_rows(raw), quality.loyalty_quarantine(raw)
+        clean_schema, reject_schema = CLEAN_LOYALTY_SCHEMA, LOYALTY_QUARANTINE_SCHEMA
+        staged = ("date", "user_id", "country", "total_lp_earned")
+    else:
+        clean, rejects = quality.clean_purchase_rows(raw), quality.purchase_quarantine(raw)
+        clean_schema, reject_schema = CLEAN_PURCHASES_SCHEMA, PURCHASES_QUARANTINE_SCHEMA
+        staged = ("date", "user_id", "revenue", "transaction_id")
+    concurrently(
+        lambda: z.write_batches(clean, zones.processed(feed)),
+        lambda: write_quarantine(spark, rejects, zones.quarantine(feed), reject_schema, batches),
+    )
+    processed = z.read_batches(spark, zones.processed(feed), clean_schema).filter(
+        F.col("batch_id").isin(batches)
+    )
+    z.stage_table(processed.select(*staged), zones.staging(feed), declared_types(contracts, feed), feed)
+    return processed
+
+
+def quarantine_one_feed(spark: SparkSession, feed: str, raw: DataFrame, zones: z.Zones) -> DataFrame:
+    """Writes one feed's quarantine per batch with a header (also for batches
+    without rejects) and returns the rejects."""
+    rejects = quality.loyalty_quarantine(raw) if feed == LOYALTY else quality.purchase_quarantine(raw)
+    schema = LOYALTY_QUARANTINE_SCHEMA if feed == LOYALTY else PURCHASES_QUARANTINE_SCHEMA
+    write_quarantine(spark, rejects, zones.quarantine(feed), schema, batch_ids(raw))
+    return rejects
+
+
 def write_reports(findings: DataFrame, zones: z.Zones, feeds: Sequence[str]) -> None:
     """Writes findings per feed and batch as CSV; batches without findings get
     no report."""

@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions import reference_sql as rs
 from ledgerline.operators import summary
+from ledgerline.plans import jobs
 from ledgerline.sources import tables
 
 
 def hourly_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loyalty hour, user and country: points, revenue, purchases, average
-    price and the user's revenue that day (see :mod:`ledgerline.operators.summary`)."""
-    return summary.hourly_daily_summary(
-        tables.loyalty_staged(spark, tables_dir), tables.purchases_staged(spark, tables_dir)
+    price and the user's revenue that day (see :mod:`ledgerline.operators.summary`).
+
+    The summary table under the output root is replaced with these rows, and
+    the table is returned as published.
+    """
+    return jobs.publish_summary(
+        spark,
+        tables.loyalty_staged(spark, tables_dir),
+        tables.purchases_staged(spark, tables_dir),
+        jobs.standing_zones(spark),
     )
 
 

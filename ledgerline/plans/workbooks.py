@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import reference_sql as rs
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import routing, validation
+from ledgerline.plans import jobs
 from ledgerline.sources import tables
 
 # Sheets that are read by name rather than routed by header, and their feed.
@@ -62,8 +63,10 @@ FROM sheets s LEFT JOIN r USING (sheet_key) LEFT JOIN cols c ON c.feed = s.heade
 
 def extract_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data row of every routed sheet of an eligible workbook, unchanged
-    but padded to its header."""
+    but padded to its header, after landing each feed's rows per batch."""
     sheets, rows, contracts = _inputs(spark, tables_dir)
+    batch_id = jobs.batch_id_of_exports(sheets)
+    jobs.land_workbooks(spark, sheets, rows, contracts, jobs.standing_zones(spark), batch_id)
     return routing.extract(sheets, rows, contracts)
 
 
@@ -126,9 +129,22 @@ FROM judged WHERE in_header"""
 
 def validate_workbook_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column-count, missing-column and type findings per routed sheet, in
-    the order they are checked."""
+    the order they are checked, after writing each feed's report for the run
+    (only when it has findings)."""
     sheets, rows, contracts = _inputs(spark, tables_dir)
-    return validation.sheet_findings(spark, sheets, rows, contracts)
+    findings = validation.sheet_findings(spark, sheets, rows, contracts)
+    batch_id = jobs.batch_id_of_exports(sheets)
+    report = findings.select(
+        F.lit(batch_id).alias("batch_id"),
+        "feed",
+        F.concat_ws("#", "file_path", "sheet_name").alias("source"),
+        "position",
+        "check",
+        "column",
+        "error",
+    )
+    jobs.write_reports(report, jobs.standing_zones(spark), ct.ordered_feeds(contracts))
+    return findings
 
 
 VALIDATE_WORKBOOK_SHEETS_SQL = f"""
@@ -211,7 +227,9 @@ def validate_landed_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         "loyalty": tables.loyalty_feed(spark, tables_dir),
         "purchases": tables.purchase_feed(spark, tables_dir),
     }
-    return validation.landed_findings(spark, feeds, contracts).drop("batch_id")
+    findings = validation.landed_findings(spark, feeds, contracts)
+    jobs.write_reports(findings, jobs.standing_zones(spark), list(feeds))
+    return findings.drop("batch_id")
 
 
 def _landed_counts_sql(feed: str, table: str, columns: tuple[str, ...]) -> str:

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import analytics, cleaning, feed_reports, summary
+from ledgerline.operators import quality
+from ledgerline.operators import summary as summary_ops
+from ledgerline.plans import analytics, feed_reports, summary
+from ledgerline.sources import tables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -17,10 +20,10 @@ def _plan(df) -> str:
 @pytest.mark.parametrize(
     "query",
     [
-        summary.hourly_daily_summary,
+        lambda spark, d: summary_ops.hourly_daily_summary(tables.loyalty_staged(spark, d), tables.purchases_staged(spark, d)),
         summary.join_hour_bucket,
-        cleaning.clean_purchases,
-        cleaning.quarantine_loyalty,
+        lambda spark, d: quality.clean_purchase_rows(tables.purchase_feed(spark, d)),
+        lambda spark, d: quality.loyalty_quarantine(tables.loyalty_feed(spark, d)),
         feed_reports.quality_scorecard,
         analytics.rapid_repeat_purchases,
         analytics.top_spenders_per_day,
@@ -37,14 +40,18 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<date:timestamp_ntz,user_id:string>" in plan
 
 
+def _summary(spark, d):
+    return summary_ops.hourly_daily_summary(tables.loyalty_staged(spark, d), tables.purchases_staged(spark, d))
+
+
 def test_summary_is_independent_of_partitions_and_time_zone(spark, sf0001):
-    base = sorted(map(tuple, summary.hourly_daily_summary(spark, sf0001).collect()))
+    base = sorted(map(tuple, _summary(spark, sf0001).collect()))
     old_parts = spark.conf.get("spark.sql.shuffle.partitions")
     old_zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        other = sorted(map(tuple, summary.hourly_daily_summary(spark, sf0001).collect()))
+        other = sorted(map(tuple, _summary(spark, sf0001).collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
         spark.conf.set("spark.sql.session.timeZone", old_zone)
