@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerline.functions import reference_sql as rs
+from ledgerline.functions import duckdb_sql as rs
 from ledgerline.functions.parsing import is_missing
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import quality, routing, validation
@@ -695,7 +695,7 @@ def export_summary_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_sorted(summary, f"{zones.root}/export/hourly_daily_summary")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 
 _CLEAN_L = f"({rs.clean_loyalty_cte('loyalty_feed')})"
 _CLEAN_P = f"({rs.clean_purchases_cte('purchase_feed', 'batch_id')})"

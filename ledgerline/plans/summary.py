@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.functions import reference_sql as rs
+from ledgerline.functions import duckdb_sql as rs
 from ledgerline.operators import summary
 from ledgerline.plans import jobs
 from ledgerline.sources import tables
@@ -40,7 +40,7 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_daily_summary_float(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The summary as an ordered float table with the notebook's column names."""
+    """The summary as an ordered float table, with its own column names and rounding."""
     return summary.hourly_daily_summary_float(
         tables.loyalty_staged(spark, tables_dir), tables.purchases_staged(spark, tables_dir)
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import reference_sql as rs
+from ledgerline.functions import duckdb_sql as rs
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import routing, validation
 from ledgerline.plans import jobs
