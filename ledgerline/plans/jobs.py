@@ -24,12 +24,13 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions import duckdb_sql as rs
 from ledgerline.functions.parsing import is_missing
+from ledgerline.functions.time import calendar_day
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import quality, routing, validation
 from ledgerline.operators import summary as summary_ops
 from ledgerline.session import new_run_dir, output_root
 from ledgerline.sinks import zones as z
-from ledgerline.sinks.versioned import VersionedTable
+from ledgerline.sinks.keyed import KeyedTable
 from ledgerline.streaming.landed import concurrently
 from ledgerline.sources import tables
 
@@ -486,67 +487,53 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str], order: Sequence[Colu
     return updates.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
-def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``current`` with the same key."""
-    kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-    return kept.unionByName(updates)
-
-
 def merge_batches(
-    table: VersionedTable,
+    table: KeyedTable,
     updates: DataFrame,
     keys: Sequence[str],
-    schema: str,
     batches: Sequence[str],
 ) -> DataFrame:
     """Merges each batch's rows into the table, one batch at a time in the
-    given order; batches already applied are skipped."""
-    applied = table.applied_batches()
+    given order; batches already applied are skipped.  ``updates`` carries
+    batch_id, the table's columns and its partition column."""
     for batch_id in batches:
-        if batch_id in applied:
-            continue
-        rows = updates.filter(F.col("batch_id") == batch_id)
-        state = upsert(table.read(schema), rows.select(*table_columns(schema)), keys)
-        table.commit(state, batch_id)
-    return table.read(schema)
-
-
-def table_columns(schema: str) -> list[str]:
-    """Column names of a DDL schema string (commas inside types are skipped)."""
-    return [part.strip().split(" ")[0] for part in re.split(r",(?![^()]*\))", schema)]
+        table.merge(updates.filter(F.col("batch_id") == batch_id), keys, batch_id)
+    return table.read().drop(table.partition)
 
 
 MERGED_SUMMARY_SCHEMA = f"{SUMMARY_SCHEMA}, last_batch_id string"
 PURCHASES_BY_TRANSACTION_SCHEMA = (
     "transaction_id string, date timestamp_ntz, user_id string, revenue decimal(10,2), batch_id string"
 )
+# Hash buckets of the purchases-by-transaction table: a merge rewrites only
+# the buckets its transactions fall in.  Size it so that a bucket holds well
+# under one batch's share of the table (thousands for a large table).
+TRANSACTION_BUCKETS = 32
 
 
 def merge_summaries(
     spark: SparkSession, loyalty_raw: DataFrame, purchase_raw: DataFrame, zones: z.Zones
 ) -> DataFrame:
     """A summary table with history: each batch's summary upserts into it by
-    (app_date, user_id, country), later batches winning."""
-    per_batch = backfill(spark, loyalty_raw, purchase_raw, zones).withColumn(
-        "last_batch_id", F.col("batch_id")
-    )
-    table = VersionedTable(spark, zones.summary("merged"))
-    return merge_batches(
-        table,
-        per_batch,
-        summary_ops.SUMMARY_KEY,
-        MERGED_SUMMARY_SCHEMA,
-        batch_ids(loyalty_raw, purchase_raw),
+    (app_date, user_id, country), later batches winning.  The table is kept
+    by day, and a batch rewrites only the days it touches."""
+    per_batch = backfill(spark, loyalty_raw, purchase_raw, zones)
+    updates = per_batch.withColumn("last_batch_id", F.col("batch_id")).withColumn(
+        "day", calendar_day("app_date")
     )
+    table = KeyedTable(spark, zones.summary("merged"), MERGED_SUMMARY_SCHEMA, "day", "date")
+    return merge_batches(table, updates, summary_ops.SUMMARY_KEY, batch_ids(loyalty_raw, purchase_raw))
 
 
 def upsert_purchases(
-    spark: SparkSession, purchase_raw: DataFrame, zones: z.Zones
+    spark: SparkSession, purchase_raw: DataFrame, zones: z.Zones, buckets: int = TRANSACTION_BUCKETS
 ) -> DataFrame:
     """A purchases table keyed by transaction ID; a later batch's record wins.
 
     Within a batch, rows sharing a transaction ID reduce to the latest date,
-    then the largest revenue, then the largest user ID.
+    then the largest revenue, then the largest user ID.  The table is kept in
+    hash buckets of the transaction ID, and a batch rewrites only the buckets
+    its transactions fall in.
     """
     clean = quality.clean_purchase_rows(purchase_raw)
     z.write_batches(clean, zones.processed(PURCHASES))
@@ -555,15 +542,11 @@ def upsert_purchases(
         stored,
         ["batch_id", "transaction_id"],
         [F.desc("date"), F.desc("revenue"), F.desc("user_id")],
+    ).withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int"))
+    table = KeyedTable(
+        spark, f"{zones.root}/tables/purchases_by_transaction", PURCHASES_BY_TRANSACTION_SCHEMA, "bucket", "int"
     )
-    table = VersionedTable(spark, f"{zones.root}/tables/purchases_by_transaction")
-    return merge_batches(
-        table,
-        reduced,
-        ["transaction_id"],
-        PURCHASES_BY_TRANSACTION_SCHEMA,
-        batch_ids(purchase_raw),
-    )
+    return merge_batches(table, reduced, ["transaction_id"], batch_ids(purchase_raw))
 
 
 QUARANTINE_HISTORY_SCHEMA = (

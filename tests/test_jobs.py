@@ -110,18 +110,34 @@ def test_resumable_backfill_after_a_stop_equals_one_run(spark, landed, tmp_path)
 
 
 def test_merge_is_one_batch_at_a_time_and_skips_applied_batches(spark, tmp_path):
-    from ledgerline.sinks.versioned import VersionedTable
+    from ledgerline.sinks.keyed import KeyedTable
 
     schema = "k string, v string, batch_id string"
     updates = spark.createDataFrame(
-        [("a", "1", "b1"), ("b", "1", "b1"), ("a", "2", "b2"), ("c", "2", "b2")], schema
+        [("a", "1", "b1", 1), ("b", "1", "b1", 2), ("a", "2", "b2", 1), ("c", "2", "b2", 3)],
+        f"{schema}, part int",
     )
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    state = jobs.merge_batches(table, updates, ["k"], schema, ["b1", "b2"])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, "part", "int")
+    state = jobs.merge_batches(table, updates, ["k"], ["b1", "b2"])
     assert _rows(state) == [("a", "2", "b2"), ("b", "1", "b1"), ("c", "2", "b2")]
-    again = jobs.merge_batches(table, updates, ["k"], schema, ["b1"])
+    # Batch b2 touched parts 1 and 3 only; part 2 still holds b1's file alone.
+    assert len(glob.glob(str(tmp_path / "t" / "data" / "part=2" / "*.parquet"))) >= 1
+    again = jobs.merge_batches(table, updates, ["k"], ["b1"])
     assert _rows(again) == _rows(state)
-    assert table.latest_version() == 2
+    assert table.applied_batches() == {"b1", "b2"}
+
+
+def test_merged_summary_equals_latest_batch_per_key(spark, sf001, tmp_path):
+    loyalty, purchases = tables.loyalty_feed(spark, sf001), tables.purchase_feed(spark, sf001)
+    zones = z.Zones(str(tmp_path))
+    merged = jobs.merge_summaries(spark, loyalty, purchases, zones)
+    per_batch = z.read_batches(spark, zones.summary("by_batch"), jobs.BATCH_SUMMARY_SCHEMA)
+    from pyspark.sql import Window
+
+    latest = per_batch.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("app_date", "user_id", "country").orderBy(F.desc("batch_id")))
+    ).filter("_r = 1").drop("_r").withColumnRenamed("batch_id", "last_batch_id")
+    assert _rows(merged.select(*sorted(merged.columns))) == _rows(latest.select(*sorted(latest.columns)))
 
 
 def test_workbook_run_reads_columns_by_name(spark, tmp_path):
