@@ -268,9 +268,10 @@ def run_landed(
     Validation is advisory and independent of cleaning, so the two run as
     concurrent jobs.
     """
+    # A few rows per landed file, shared by the two feeds' report writes.
     findings = validation.landed_findings(
         spark, {LOYALTY: loyalty_raw, PURCHASES: purchase_raw}, contracts
-    )
+    ).cache()
     _, (clean_l, clean_p) = concurrently(
         lambda: write_reports(findings, zones, [LOYALTY, PURCHASES]),
         lambda: clean_feeds(spark, loyalty_raw, purchase_raw, zones),

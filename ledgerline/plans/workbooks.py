@@ -132,7 +132,10 @@ def validate_workbook_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     the order they are checked, after writing each feed's report for the run
     (only when it has findings)."""
     sheets, rows, contracts = _inputs(spark, tables_dir)
-    findings = validation.sheet_findings(spark, sheets, rows, contracts)
+    # Findings are a few rows per sheet: kept in memory once computed, so the
+    # reports and the returned rows share one pass over the sheet rows.
+    findings = validation.sheet_findings(spark, sheets, rows, contracts).cache()
+    findings.count()
     batch_id = jobs.batch_id_of_exports(sheets)
     report = findings.select(
         F.lit(batch_id).alias("batch_id"),
@@ -227,7 +230,10 @@ def validate_landed_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         "loyalty": tables.loyalty_feed(spark, tables_dir),
         "purchases": tables.purchase_feed(spark, tables_dir),
     }
-    findings = validation.landed_findings(spark, feeds, contracts)
+    # Findings are a few rows per landed file: kept in memory once computed,
+    # so the reports and the returned rows share one pass over the feeds.
+    findings = validation.landed_findings(spark, feeds, contracts).cache()
+    findings.count()
     jobs.write_reports(findings, jobs.standing_zones(spark), list(feeds))
     return findings.drop("batch_id")
 
