@@ -28,7 +28,7 @@ from ledgerline.functions.time import calendar_day
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import quality, routing, validation
 from ledgerline.operators import summary as summary_ops
-from ledgerline.session import new_run_dir, output_root
+from ledgerline.session import new_run_dir
 from ledgerline.sinks import zones as z
 from ledgerline.sinks.keyed import KeyedTable
 from ledgerline.streaming.landed import concurrently
@@ -63,13 +63,13 @@ STAGED_PURCHASES_SCHEMA = "date timestamp_ntz, user_id string, revenue decimal(1
 STAGED_NAMES = {"userId": "user_id"}
 
 
-def standing_zones(spark: SparkSession) -> z.Zones:
-    """The zones that single-step queries publish into, under the output root.
+def run_zones(spark: SparkSession, job: str) -> z.Zones:
+    """Zones in a fresh folder for one run of a job, under the output root.
 
-    Each such query replaces its own outputs there (per batch, or the whole
-    table), so rerunning it leaves the same files.
+    What a run publishes there is never replaced by a later run, so a
+    DataFrame read back from it stays valid however long it is kept.
     """
-    return z.Zones(f"{output_root(spark)}/zones")
+    return z.Zones(new_run_dir(spark, job))
 
 
 def batch_ids(*frames: DataFrame) -> list[str]:

@@ -14,14 +14,15 @@ def hourly_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loyalty hour, user and country: points, revenue, purchases, average
     price and the user's revenue that day (see :mod:`ledgerline.operators.summary`).
 
-    The summary table under the output root is replaced with these rows.  The
-    returned DataFrame is computed from the inputs, so it does not change if
-    the published table is replaced again later.
+    The rows are published as the run's summary table (in a fresh run folder
+    under the output root) and returned as published.
     """
-    loyalty = tables.loyalty_staged(spark, tables_dir)
-    purchases = tables.purchases_staged(spark, tables_dir)
-    jobs.publish_summary(spark, loyalty, purchases, jobs.standing_zones(spark))
-    return summary.hourly_daily_summary(loyalty, purchases)
+    return jobs.publish_summary(
+        spark,
+        tables.loyalty_staged(spark, tables_dir),
+        tables.purchases_staged(spark, tables_dir),
+        jobs.run_zones(spark, "hourly_daily_summary"),
+    )
 
 
 def join_hour_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def extract_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     but padded to its header, after landing each feed's rows per batch."""
     sheets, rows, contracts = _inputs(spark, tables_dir)
     batch_id = jobs.batch_id_of_exports(sheets)
-    jobs.land_workbooks(spark, sheets, rows, contracts, jobs.standing_zones(spark), batch_id)
+    jobs.land_workbooks(spark, sheets, rows, contracts, jobs.run_zones(spark, "extract_workbooks"), batch_id)
     return routing.extract(sheets, rows, contracts)
 
 
@@ -146,7 +146,7 @@ def validate_workbook_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "column",
         "error",
     )
-    jobs.write_reports(report, jobs.standing_zones(spark), ct.ordered_feeds(contracts))
+    jobs.write_reports(report, jobs.run_zones(spark, "validate_workbook_sheets"), ct.ordered_feeds(contracts))
     return findings
 
 
@@ -234,7 +234,7 @@ def validate_landed_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     # so the reports and the returned rows share one pass over the feeds.
     findings = validation.landed_findings(spark, feeds, contracts).cache()
     findings.count()
-    jobs.write_reports(findings, jobs.standing_zones(spark), list(feeds))
+    jobs.write_reports(findings, jobs.run_zones(spark, "validate_landed_feeds"), list(feeds))
     return findings.drop("batch_id")
 
 
