@@ -10,11 +10,11 @@ with dynamic partition overwrite; other days are not read or written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import WIDE_MONEY, widen
-from ledgerline.functions.time import calendar_day, floor_hour
+from ledgerline.functions.time import batch_watermarks, calendar_day, floor_hour
 from ledgerline.operators import quality
 from ledgerline.operators import summary as summary_ops
 from ledgerline.streaming.cleaning import (
@@ -115,13 +115,7 @@ def revenue_watermark_stream(
         write_epoch(kept.groupBy("batch_id").agg(F.max("date").alias("max_date")), f"{out}/batch_max", epoch)
         maxima = read_epochs(spark, f"{out}/batch_max", BATCH_MAX_SCHEMA).filter(F.col("epoch") <= epoch)
         per_batch = maxima.groupBy("batch_id").agg(F.max("max_date").alias("max_date"))
-        # One row per batch, so this unpartitioned window sees only the batch
-        # list (bounded by the number of batches), never purchase rows.
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        watermarks = per_batch.select(
-            "batch_id",
-            (F.max("max_date").over(earlier) - F.expr(f"INTERVAL {delay_hours} HOURS")).alias("watermark"),
-        )
+        watermarks = batch_watermarks(spark, per_batch, delay_hours)
         judged = kept.join(F.broadcast(watermarks), "batch_id", "left")
         late = F.col("watermark").isNotNull() & (F.col("date") < F.col("watermark"))
         on_time = judged.filter(~late)
