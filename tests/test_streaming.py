@@ -113,3 +113,39 @@ def test_reject_monitor_totals(spark, feeds, tmp_path):
         for r in q.groupBy("reject_reason").count().collect():
             want[(feed, r.reject_reason)] = r["count"]
     assert got == want
+
+
+def test_watermark_stream_over_many_micro_batches(spark, feeds, tmp_path):
+    from ledgerline.functions.time import batch_watermarks, floor_hour
+
+    _, purchases = feeds
+    land = str(tmp_path / "land")
+    _land(purchases, land, 1)
+    out = str(tmp_path / "out")
+    ss.revenue_watermark_stream(spark, _stream(spark, land, PURCHASE_FEED_SCHEMA, 1), out, str(tmp_path / "c"))
+    clean = quality.clean_purchase_rows(purchases)
+    maxima = clean.groupBy("batch_id").agg(F.max("date").alias("max_date"))
+    marks = batch_watermarks(spark, maxima, 48)
+    judged = clean.join(marks, "batch_id")
+    on_time = judged.filter(F.col("watermark").isNull() | (F.col("date") >= F.col("watermark")))
+    expected = on_time.groupBy("user_id", floor_hour("date").alias("hour")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
+    )
+    assert _rows(ss.hourly_revenue(spark, out)) == _rows(expected)
+    dropped = {r.batch_id: r.dropped for r in ss.dropped_rows(spark, out).collect()}
+    late = {r.batch_id: r["count"] for r in judged.filter(F.col("date") < F.col("watermark")).groupBy("batch_id").count().collect()}
+    assert dropped == late
+
+
+def test_batch_watermarks_fold(spark):
+    import datetime as dt
+
+    from ledgerline.functions.time import batch_watermarks
+
+    # Made-up batch maxima, listed out of order.
+    maxima = spark.createDataFrame(
+        [("b2", dt.datetime(2024, 3, 1, 12)), ("b1", dt.datetime(2024, 3, 3)), ("b3", dt.datetime(2024, 3, 2))],
+        "batch_id string, max_date timestamp_ntz",
+    )
+    got = {r.batch_id: r.watermark for r in batch_watermarks(spark, maxima, 48).collect()}
+    assert got == {"b1": None, "b2": dt.datetime(2024, 3, 1), "b3": dt.datetime(2024, 3, 1)}
