@@ -61,3 +61,40 @@ def test_summary_is_independent_of_partitions_and_time_zone(spark, sf0001):
 def test_top_spenders_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(analytics.top_spenders_per_day(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+# Queries whose result is whole by definition: their plans hold no row cap.
+UNCAPPED = [
+    analytics.user_hour_totals_once,
+    analytics.fanout_inflation,
+    analytics.daily_kpis,
+    analytics.user_lifetime_totals,
+    analytics.top_spenders_per_day,
+    analytics.cohort_retention,
+    analytics.hourly_active_users,
+    analytics.price_point_mix,
+    analytics.country_daily_points,
+    analytics.reused_transaction_ids,
+    analytics.orphan_purchases,
+    analytics.rapid_repeat_purchases,
+    analytics.purchase_conversion_by_hour_of_day,
+    feed_reports.reject_counts_by_batch,
+    feed_reports.quality_scorecard,
+    feed_reports.late_rows,
+    feed_reports.column_profile,
+    feed_reports.invalid_value_catalog,
+    summary.join_hour_bucket,
+    summary.daily_revenue,
+]
+
+
+@pytest.mark.parametrize("query", UNCAPPED, ids=[q.__name__ for q in UNCAPPED])
+def test_reports_have_no_row_cap(spark, sf0001, query):
+    plan = _plan(query(spark, sf0001))
+    for word in ("GlobalLimit", "CollectLimit", "TakeOrderedAndProject", "LocalLimit"):
+        assert word not in plan, word
+
+
+def test_preview_is_a_top_k_not_a_sort(spark, sf0001):
+    plan = _plan(analytics.preview_rows(spark, sf0001))
+    assert "TakeOrderedAndProject" in plan or "GlobalLimit" in plan
