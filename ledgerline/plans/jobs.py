@@ -333,6 +333,11 @@ def land_workbooks(
     return landed
 
 
+def has_eligible_workbook(sheets: DataFrame) -> bool:
+    """Whether any sheet belongs to a workbook that is read."""
+    return not sheets.filter(routing.is_eligible("file_path")).limit(1).isEmpty()
+
+
 def batch_id_of_exports(sheets: DataFrame) -> str:
     """A run's batch ID from its input: the latest modification time of an
     eligible workbook, so rerunning the same exports reuses the same ID."""

@@ -65,8 +65,9 @@ def extract_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data row of every routed sheet of an eligible workbook, unchanged
     but padded to its header, after landing each feed's rows per batch."""
     sheets, rows, contracts = _inputs(spark, tables_dir)
-    batch_id = jobs.batch_id_of_exports(sheets)
-    jobs.land_workbooks(spark, sheets, rows, contracts, jobs.run_zones(spark, "extract_workbooks"), batch_id)
+    if jobs.has_eligible_workbook(sheets):
+        batch_id = jobs.batch_id_of_exports(sheets)
+        jobs.land_workbooks(spark, sheets, rows, contracts, jobs.run_zones(spark, "extract_workbooks"), batch_id)
     return routing.extract(sheets, rows, contracts)
 
 
@@ -136,6 +137,8 @@ def validate_workbook_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     # reports and the returned rows share one pass over the sheet rows.
     findings = validation.sheet_findings(spark, sheets, rows, contracts).cache()
     findings.count()
+    if not jobs.has_eligible_workbook(sheets):
+        return findings
     batch_id = jobs.batch_id_of_exports(sheets)
     report = findings.select(
         F.lit(batch_id).alias("batch_id"),
