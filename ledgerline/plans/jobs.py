@@ -16,6 +16,7 @@ published rows.
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -138,10 +139,15 @@ def clean_feeds(
     copies are dropped within each batch and are not quarantined.
     ``batches`` lists the run's batch IDs when the caller already knows them.
     """
-    known = list(batches) if batches is not None else None
+    known: list[list[str]] = [list(batches)] if batches is not None else []
+    lock = threading.Lock()
 
     def run_batches() -> list[str]:
-        return known if known is not None else batch_ids(loyalty_raw, purchase_raw)
+        # Both quarantine writes need the batch list; the first computes it.
+        with lock:
+            if not known:
+                known.append(batch_ids(loyalty_raw, purchase_raw))
+            return known[0]
 
     concurrently(
         lambda: z.write_batches(
