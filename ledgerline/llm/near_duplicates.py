@@ -10,10 +10,12 @@ in a million.  The steps:
    the lists of its rarest values, just enough of them that two similar
    documents meet in one.  Values of common lines and passages rarely count
    among these, which keeps such lists short.
-3. In each list every document is compared with the most typical one.  Only
+3. Documents that meet any other are listed again by their full sets, where
+   fewer values are needed.  The place of a value in both sets bounds what they
+   can share, so hopeless pairs of a list are never made.
+4. In each list every document is compared with the most typical one.  Only
    documents that this leaves in different groups are compared with each
-   other.
-4. Pairs whose sketches overlap enough are confirmed on their full sets.
+   other.  Sketches filter the pairs, full sets confirm them.
 5. Linked documents form components, named by their smallest id.
 
 A document with fewer than five words has one shingle, all its words.  One
@@ -81,62 +83,69 @@ def required_overlap(n_shingles: Column) -> Column:
     ).cast("int")
 
 
-def _inverted_lists(leaders: DataFrame) -> DataFrame:
-    """Entries (value, doc, n, common) in the lists of each set's rarest values."""
-    values = leaders.select("doc", "n", F.explode("sketch").alias("value"))
-    shared = stored(values.groupBy("value").count().filter("count > 1"), "shared-values")
-    size = F.least("n", F.lit(SKETCH))
-    rare_first = F.sort_array("shared")
+def _inverted_lists(sets: DataFrame, size: Column, overlap: Column, name: str) -> DataFrame:
+    """Entries (value, doc, n, common, at) in the lists of each set's rarest
+    values.  ``sets`` has doc, n and ``size`` distinct values, of which similar
+    sets share at least ``overlap``; ``at`` is the value's place among them,
+    the rarest first, and ``common`` tells how typical the set is."""
+    values = sets.select("doc", "n", size.cast("int").alias("size"), overlap.alias("overlap"), F.explode("values").alias("value"))
+    shared = stored(values.groupBy("value").count().filter("count > 1"), f"{name}-shared-values")
     common = F.aggregate("shared", F.lit(0.0), lambda total, v: total + F.log2(v["count"].cast("double")))
     # Values of no other set are the rarest; they take up places without a list.
-    places = size - required_overlap(F.col("n")) + 1 - (size - F.size("shared"))
-    chosen = (
-        values.join(shared, "value").groupBy("doc", "n").agg(F.collect_list(F.struct("count", "value")).alias("shared"))
+    alone = F.col("size") - F.size("shared")
+    places = F.col("size") - F.col("overlap") + 1 - alone
+    return (
+        values.join(shared, "value").groupBy("doc", "n", "size", "overlap")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
         .filter(places > 0)
-        .select("doc", "n", common.alias("common"), F.explode(F.slice(rare_first, F.lit(1), places.cast("int"))).alias("entry"))
+        .select("doc", "n", common.alias("common"), alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), places)).alias("i", "entry"))
+        .select(F.col("entry.value").alias("value"), "doc", "n", "common", (F.col("alone") + F.col("i") + 1).alias("at"))
     )
-    return chosen.select(F.col("entry.value").alias("value"), "doc", "n", "common")
 
 
-def _similar_size(a: str, b: str) -> Column:
-    return F.greatest(a, b) * LEAST_PERCENT <= F.least(a, b) * 100
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether two sets can be similar if the value of this list is the rarest
+    one they share: no more than the values behind it can be common."""
+    most = F.least(F.col(f"n_{a}") - F.col(f"at_{a}"), F.col(f"n_{b}") - F.col(f"at_{b}")) + 1
+    return most * (100 + LEAST_PERCENT) >= (F.col(f"n_{a}") + F.col(f"n_{b}")) * LEAST_PERCENT
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc, shingles) of the wanted documents, as bytes of sorted 64-bit values."""
+    """(doc, n, values) of the wanted documents, with all shingles as values."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, part in pieces(batch["text"]):
-                sets = pa.array([s.tobytes() for s in shingle_sets(part)], pa.binary())
-                yield pa.record_batch({"doc": batch["doc_id"][begin : begin + len(part)], "shingles": sets})
+                sets = pa.array([s.view(np.int64) for s in shingle_sets(part)], pa.list_(pa.int64()))
+                yield pa.record_batch({"doc": batch["doc_id"][begin : begin + len(part)], "values": sets})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.join(wanted, documents["doc_id"] == wanted["doc"], "left_semi")
-    return texts.mapInArrow(collect, f"doc {kind}, shingles binary")
+    sets = texts.mapInArrow(collect, f"doc {kind}, values array<long>")
+    return sets.select("doc", F.size("values").cast("long").alias("n"), "values").dropDuplicates(["doc"])
 
 
 def _confirmed(pairs: DataFrame, leaders: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) that are similar on their full sets."""
     side = lambda frame, column, name: frame.select(F.col("doc").alias(name), F.col(column).alias(f"{column}_{name}"))
     likely = (
-        pairs.join(side(leaders, "sketch", "a"), "a").join(side(leaders, "sketch", "b"), "b")
-        .filter(F.size(F.array_intersect("sketch_a", "sketch_b")) >= F.least(*(required_overlap(F.col(n)) for n in ("n_a", "n_b"))))
+        pairs.join(side(leaders, "values", "a"), "a").join(side(leaders, "values", "b"), "b")
+        .filter(F.size(F.array_intersect("values_a", "values_b")) >= F.least(*(required_overlap(F.col(n)) for n in ("n_a", "n_b"))))
         .select("a", "b")
     )
-    both = likely.join(side(sets, "shingles", "a"), "a").join(side(sets, "shingles", "b"), "b")
+    both = likely.join(side(sets, "values", "a"), "a").join(side(sets, "values", "b"), "b")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
-            for a, b in zip(batch["shingles_a"], batch["shingles_b"]):
-                a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
+            for a, b in zip(batch["values_a"], batch["values_b"]):
+                a, b = a.values.to_numpy(), b.values.to_numpy()
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 similar.append(100 * shared >= LEAST_PERCENT * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return both.select("a", "b", "shingles_a", "shingles_b").mapInArrow(confirm, f"a {kind}, b {kind}")
+    return both.select("a", "b", "values_a", "values_b").mapInArrow(confirm, f"a {kind}, b {kind}")
 
 
 def _ordered(first: str, second: str) -> list[Column]:
@@ -157,17 +166,22 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     first = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("doc")), "distinct-sets")
     leaders = stored(
         filled.join(first.withColumnRenamed("set_key", "key"), (F.col("doc_id") == F.col("doc")) & (F.col("set_key") == F.col("key")))
-        .select("doc", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["doc"]),
+        .select("doc", F.col("n_shingles").alias("n"), F.col("sketch").alias("values")).dropDuplicates(["doc"]),
         "set-leaders",
     )
-    entries = stored(_inverted_lists(leaders), "inverted-lists")
-    typical = entries.groupBy("value").agg(F.max(F.struct("common", "doc", "n")).alias("top"), F.count("*").alias("size"))
+    retained = _inverted_lists(leaders, F.least("n", F.lit(SKETCH)), required_overlap(F.col("n")), "sketch")
+    met = retained.select("value", "doc").join(retained.groupBy("value").count().filter("count > 1"), "value")
+    sets = stored(_full_sets(documents, stored(met.select("doc").distinct(), "met-documents")), "shingle-sets")
+
+    least = F.ceil(F.col("n") * LEAST_PERCENT / 100).cast("int")
+    entries = stored(_inverted_lists(sets, F.col("n"), least, "full"), "inverted-lists")
+    typical = entries.groupBy("value").agg(F.max(F.struct("common", "doc", "n", "at")).alias("top"), F.count("*").alias("size"))
     tops = stored(
-        typical.filter("size > 1").select("value", F.col("top.doc").alias("top"), F.col("top.n").alias("n_top"), "size"), "list-tops"
+        typical.filter("size > 1").select("value", F.col("top.doc").alias("top"), F.col("top.n").alias("n_top"), F.col("top.at").alias("at_top"), "size"),
+        "list-tops",
     )
-    listed = entries.withColumnRenamed("n", "n_doc").join(tops, "value")
-    pairs = listed.filter((F.col("doc") != F.col("top")) & _similar_size("n_doc", "n_top")).select(*_ordered("doc", "top")).distinct()
-    sets = stored(_full_sets(documents, stored(listed.select("doc").distinct(), "listed-documents")), "shingle-sets")
+    listed = entries.select("value", "doc", F.col("n").alias("n_doc"), F.col("at").alias("at_doc")).join(tops, "value")
+    pairs = listed.filter((F.col("doc") != F.col("top")) & _may_be_similar("doc", "top")).select(*_ordered("doc", "top")).distinct()
     links = stored(_confirmed(pairs, leaders, sets), "links-with-typical")
 
     grouped = connected_components(links)
@@ -175,14 +189,14 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
         grouped.select(F.col("node").alias(column), F.col("component").alias(f"group_{column}")), column, "left"
     ).withColumn(f"group_{column}", F.coalesce(f"group_{column}", column))
     members = stored(
-        named(named(listed.filter("size > 2").select("value", "doc", "n_doc", "top"), "doc"), "top"), "list-members"
+        named(named(listed.filter("size > 2").select("value", "doc", "n_doc", "at_doc", "top"), "doc"), "top"), "list-members"
     )
     outside = members.filter("group_doc != group_top").select(
-        "value", F.col("doc").alias("other"), F.col("n_doc").alias("n_other"), F.col("group_doc").alias("group_other")
+        "value", F.col("doc").alias("other"), F.col("n_doc").alias("n_other"), F.col("at_doc").alias("at_other"), F.col("group_doc").alias("group_other")
     )
     rest = (
         members.filter("doc != top").join(outside, "value")
-        .filter((F.col("group_doc") != F.col("group_other")) & _similar_size("n_doc", "n_other"))
+        .filter((F.col("group_doc") != F.col("group_other")) & _may_be_similar("doc", "other"))
         .select(*_ordered("doc", "other")).distinct()
     )
     links = links.unionByName(stored(_confirmed(rest, leaders, sets), "links-between-groups"))
