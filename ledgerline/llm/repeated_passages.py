@@ -7,7 +7,7 @@ Candidates come from recompression.  In each round, runs of equal symbols and
 then pairs of neighbours get one name, made from the names of their parts by
 one global rule, so equal passages get equal names on every executor, except
 near their ends.  How far the names around a phrase depend on its
-surroundings is tracked, and each window is represented by the least-named
+surroundings is tracked, and each window is represented by the longest
 phrase that depends on nothing outside the window.  A window can only repeat if
 its phrase occurs twice in the corpus; just those windows are compared, by the
 fingerprint of all their words.  Windows without such a phrase, as in long runs
@@ -31,7 +31,7 @@ from ledgerline.llm.storage import stored, text_key
 from ledgerline.llm.words import Words, mixed, pieces, runs_of, split_words
 
 WINDOW = 35
-ROUNDS = 2
+ROUNDS = 3
 
 _FAR = 1 << 40
 _ALWAYS = 0  # stands for the phrase of windows that have none
@@ -79,16 +79,23 @@ def recompressed(words: Words, rounds: int = ROUNDS) -> Phrases:
 
 
 def window_phrases(phrases: Phrases, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Name and position of the phrase that represents each window."""
-    best, place = np.full(len(starts), ~np.uint64(0)), np.full(len(starts), -1)
-    at = np.searchsorted(phrases.first, starts)
-    for _ in range(WINDOW if len(starts) else 0):
-        here = np.minimum(at, len(phrases.names) - 1)
-        within = (phrases.since[here] >= starts) & (phrases.until[here] <= starts + WINDOW)
-        less = within & (phrases.names[here] < best)
-        best, place = np.where(less, phrases.names[here], best), np.where(less, here, place)
-        at = at + 1
-    return np.where(place < 0, np.uint64(_ALWAYS), best), place
+    """Name and position of the phrase that represents each window: of those
+    that depend on its words only, the longest, then the least by name."""
+    place = np.full(len(starts), -1)
+    if not len(starts):
+        return place.astype(np.uint64), place
+    length = np.minimum(np.diff(np.append(phrases.first, phrases.first[-1] + 1)), 63).astype(np.uint64)
+    names = ((np.uint64(63) - length) << np.uint64(58)) | (phrases.names >> np.uint64(6))
+    low = np.searchsorted(np.maximum.accumulate(phrases.since), starts)
+    high = np.searchsorted(np.minimum.accumulate(phrases.until[::-1])[::-1], starts + WINDOW, side="right")
+    # best[i] is the preferred one of ``step`` phrases from i on; two such stretches cover a range.
+    less = lambda one, other: np.where(names[other] < names[one], other, one)
+    best, step, span = np.arange(len(names)), 1, high - low
+    while (open_ := span >= step).any():
+        now = np.flatnonzero(open_ & (span < 2 * step))
+        place[now] = less(best[low[now]], best[high[now] - step])
+        best, step = less(best[:-step], best[step:]), 2 * step
+    return np.where(place < 0, np.uint64(_ALWAYS), names[place]), place
 
 
 def _windows(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
