@@ -86,6 +86,27 @@ def parse_number(c: Column | str) -> Column:
     return F.when(is_number_text(c), c.try_cast(NUMBER_TYPE))
 
 
+def is_negative(c: Column | str) -> Column:
+    """True when number text is below zero, whatever its size (never null).
+
+    The sign and the digits decide, so values that no number type holds are
+    judged like any other.
+    """
+    return is_number_text(c) & F.coalesce(_col(c).rlike(r"\A\s*-[0-9.]*[1-9]"), F.lit(False))
+
+
+def is_positive(c: Column | str) -> Column:
+    """True when number text is above zero, whatever its size (never null)."""
+    return is_number_text(c) & F.coalesce(_col(c).rlike(r"\A\s*\+?[0-9.]*[1-9]"), F.lit(False))
+
+
+def or_fail(value: Column, text: Column, name: str) -> Column:
+    """The value, failing the task when number text has none because it is
+    beyond what the column's type holds; the message names the value."""
+    lost = value.isNull() & is_number_text(text)
+    return F.when(lost, F.raise_error(F.format_string(f"{name} out of range: %s", text))).otherwise(value)
+
+
 def strip_price_label(c: Column | str) -> Column:
     """Removes every occurrence of the price label; other text is unchanged."""
     return F.replace(_col(c), F.lit(PRICE_LABEL), F.lit(""))
@@ -116,7 +137,7 @@ def is_valid_user_id(c: Column | str) -> Column:
 def round_to_integer(c: Column | str) -> Column:
     """Rounds an exact number half-up to a whole number, as bigint.
 
-    Values beyond the bigint range become null rather than failing the job.
+    Values beyond the bigint range become null; see :func:`or_fail`.
     """
     return F.round(_col(c), 0).try_cast("bigint")
 

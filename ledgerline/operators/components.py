@@ -46,7 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(neighbours.unionByName(centres))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node with at least one edge: (node, component),
     the component named by its smallest node.
 
@@ -54,14 +54,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     a checkpoint folder (``spark.checkpoint.dir``).
     """
     current = _normalise(edges).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         step = _small_star(_large_star(current)).checkpoint()
         changed = step.exceptAll(current).limit(1).count() + current.exceptAll(step).limit(1).count()
         current = step
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     sym = _both_ways(current)
     return sym.groupBy(F.col("u").alias("node")).agg(
         F.least(F.min("v"), F.col("u")).alias("component")

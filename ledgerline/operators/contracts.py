@@ -21,9 +21,6 @@ from ledgerline.functions.parsing import is_missing, is_number_text, is_valid_da
 # as loyalty.
 FEED_ORDER = ("loyalty", "purchases")
 
-# Largest contract table accepted; contracts are configuration, not data.
-MAX_CONTRACT_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class ContractColumn:
@@ -43,11 +40,8 @@ def load_contracts(contracts: DataFrame) -> dict[str, list[ContractColumn]]:
     rows = (
         contracts.dropDuplicates(["feed", "position"])
         .select("feed", "position", "column_name", "family", "check_name", "stored_type")
-        .limit(MAX_CONTRACT_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_CONTRACT_ROWS:
-        raise ValueError(f"contract table has more than {MAX_CONTRACT_ROWS} rows")
     result: dict[str, list[ContractColumn]] = {}
     for r in sorted(rows, key=lambda r: (r["feed"], r["position"])):
         result.setdefault(r["feed"], []).append(ContractColumn(**r.asDict()))

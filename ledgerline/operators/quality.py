@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from ledgerline.functions.parsing import (
     ALLOWED_COUNTRIES,
     is_missing,
+    is_negative,
+    is_positive,
     is_valid_date,
     is_valid_user_id,
+    or_fail,
     parse_date,
     parse_number,
     round_to_cents,
@@ -63,12 +66,11 @@ def any_missing(columns: Sequence[str], extra: Column | None = None) -> Column:
 
 def loyalty_rules(extra_missing: Column | None = None) -> list[Rule]:
     """The loyalty rules in order.  ``extra_missing`` flags other missing cells."""
-    points = parse_number("total_lp_earned")
     return [
         Rule("missing_value", any_missing(LOYALTY_COLUMNS, extra_missing)),
         Rule("invalid_user_id", ~is_valid_user_id("userId")),
         Rule("invalid_country", ~F.coalesce(F.col("country").isin(*ALLOWED_COUNTRIES), F.lit(False))),
-        Rule("negative_points", F.coalesce(points < 0, F.lit(False))),
+        Rule("negative_points", is_negative("total_lp_earned")),
         Rule("invalid_date", ~is_valid_date("date")),
     ]
 
@@ -84,7 +86,7 @@ def purchase_rules(extra_missing: Column | None = None) -> list[Rule]:
         Rule("missing_value", any_missing(PURCHASE_COLUMNS, extra_missing)),
         Rule("invalid_date", ~is_valid_date("date")),
         Rule("invalid_user_id", ~is_valid_user_id("userId")),
-        Rule("invalid_revenue", ~F.coalesce(purchase_amount() > 0, F.lit(False))),
+        Rule("invalid_revenue", ~is_positive(strip_price_label("revenue"))),
     ]
 
 
@@ -130,7 +132,9 @@ def clean_loyalty_rows(raw: DataFrame, extra_missing: Column | None = None) -> D
         parse_date("date").alias("date"),
         F.col("userId").alias("user_id"),
         "country",
-        round_to_integer(parse_number("total_lp_earned")).alias("total_lp_earned"),
+        or_fail(
+            round_to_integer(parse_number("total_lp_earned")), F.col("total_lp_earned"), "total_lp_earned"
+        ).alias("total_lp_earned"),
     )
 
 
@@ -146,7 +150,7 @@ def normalised_purchases(raw: DataFrame, extra_missing: Column | None = None) ->
         "source_file",
         parse_date("date").alias("date"),
         F.col("userId").alias("user_id"),
-        purchase_amount().alias("amount"),
+        or_fail(purchase_amount(), strip_price_label("revenue"), "revenue").alias("amount"),
         "transaction_id",
     )
 

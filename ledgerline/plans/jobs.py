@@ -107,6 +107,24 @@ def declared_types(contracts: ct.Contracts, feed: str) -> dict[str, str]:
     return {STAGED_NAMES.get(c.column_name, c.column_name): c.stored_type for c in contracts[feed]}
 
 
+def _data_schema(schema: str) -> str:
+    """A zone's schema without its partition column."""
+    columns = re.split(r",(?![^()]*\))", schema)
+    return ", ".join(c.strip() for c in columns if not c.strip().startswith("batch_id"))
+
+
+def replace_batches(
+    spark: SparkSession, rows: DataFrame, path: str, schema: str, batches: Sequence[str], fmt: str = "parquet"
+) -> None:
+    """Writes a run's rows so that they replace all its batches.
+
+    A batch that an earlier run wrote is emptied first; otherwise its old rows
+    would stay when the batch now has none.
+    """
+    z.write_empty_batches(spark, path, _data_schema(schema), sorted(_written_batches(spark, path, batches)), fmt)
+    z.write_batches(rows, path, fmt)
+
+
 # ---------------------------------------------------------------- steps
 
 
@@ -115,13 +133,19 @@ def write_quarantine(
 ) -> None:
     """Writes rejects per batch as CSV with a header, header-only when a
     batch has none, so every batch's quarantine exists and is readable."""
-    z.write_batches(rejects, path, "csv")
+    replace_batches(spark, rejects, path, schema, batches, "csv")
     written = _written_batches(spark, path, list(batches))
     empty = [b for b in batches if b not in written]
-    data_schema = ", ".join(
-        p.strip() for p in re.split(r",(?![^()]*\))", schema) if not p.strip().startswith("batch_id")
-    )
-    z.write_empty_batches(spark, path, data_schema, empty)
+    z.write_empty_batches(spark, path, _data_schema(schema), empty)
+
+
+def read_run(
+    spark: SparkSession, path: str, schema: str, batches: Sequence[str], fmt: str = "parquet"
+) -> DataFrame:
+    """A per-batch zone's rows of this run only; none if it wrote none."""
+    if not _written_batches(spark, path, batches):
+        return spark.createDataFrame([], schema)
+    return z.read_batches(spark, path, schema, fmt).filter(F.col("batch_id").isin(list(batches)))
 
 
 def clean_feeds(
@@ -135,7 +159,7 @@ def clean_feeds(
 ) -> tuple[DataFrame, DataFrame]:
     """Writes processed rows and quarantine per feed and batch.
 
-    Returns the processed loyalty and purchase rows, read back.  Purchase
+    Returns this run's processed loyalty and purchase rows, read back.  Purchase
     copies are dropped within each batch and are not quarantined.
     ``batches`` lists the run's batch IDs when the caller already knows them.
     """
@@ -150,11 +174,19 @@ def clean_feeds(
             return known[0]
 
     concurrently(
-        lambda: z.write_batches(
-            quality.clean_loyalty_rows(loyalty_raw, loyalty_extra), zones.processed(LOYALTY)
+        lambda: replace_batches(
+            spark,
+            quality.clean_loyalty_rows(loyalty_raw, loyalty_extra),
+            zones.processed(LOYALTY),
+            CLEAN_LOYALTY_SCHEMA,
+            run_batches(),
         ),
-        lambda: z.write_batches(
-            quality.clean_purchase_rows(purchase_raw, purchase_extra), zones.processed(PURCHASES)
+        lambda: replace_batches(
+            spark,
+            quality.clean_purchase_rows(purchase_raw, purchase_extra),
+            zones.processed(PURCHASES),
+            CLEAN_PURCHASES_SCHEMA,
+            run_batches(),
         ),
         lambda: write_quarantine(
             spark,
@@ -172,8 +204,8 @@ def clean_feeds(
         ),
     )
     return (
-        z.read_batches(spark, zones.processed(LOYALTY), CLEAN_LOYALTY_SCHEMA),
-        z.read_batches(spark, zones.processed(PURCHASES), CLEAN_PURCHASES_SCHEMA),
+        read_run(spark, zones.processed(LOYALTY), CLEAN_LOYALTY_SCHEMA, run_batches()),
+        read_run(spark, zones.processed(PURCHASES), CLEAN_PURCHASES_SCHEMA, run_batches()),
     )
 
 
@@ -229,12 +261,10 @@ def clean_one_feed(
         clean_schema, reject_schema = CLEAN_PURCHASES_SCHEMA, PURCHASES_QUARANTINE_SCHEMA
         staged = ("date", "user_id", "revenue", "transaction_id")
     concurrently(
-        lambda: z.write_batches(clean, zones.processed(feed)),
+        lambda: replace_batches(spark, clean, zones.processed(feed), clean_schema, batches),
         lambda: write_quarantine(spark, rejects, zones.quarantine(feed), reject_schema, batches),
     )
-    processed = z.read_batches(spark, zones.processed(feed), clean_schema).filter(
-        F.col("batch_id").isin(batches)
-    )
+    processed = read_run(spark, zones.processed(feed), clean_schema, batches)
     z.stage_table(processed.select(*staged), zones.staging(feed), declared_types(contracts, feed), feed)
     return processed
 
@@ -249,11 +279,11 @@ def quarantine_one_feed(spark: SparkSession, feed: str, raw: DataFrame, zones: z
 
 
 def write_reports(findings: DataFrame, zones: z.Zones, feeds: Sequence[str]) -> None:
-    """Writes findings per feed and batch as CSV; batches without findings get
-    no report."""
+    """Writes the errors per feed and batch as CSV with one column; batches
+    without findings get no report."""
     concurrently(
         *[
-            (lambda f=feed: z.write_batches(findings.filter(F.col("feed") == f).drop("feed"), zones.reports(f), "csv"))
+            (lambda f=feed: z.write_batches(findings.filter(F.col("feed") == f).select("error", "batch_id"), zones.reports(f), "csv"))
             for feed in feeds
         ]
     )
@@ -290,7 +320,7 @@ def _extra_cells(header: str, cells: str, names: Sequence[str]) -> Column:
     """Header cells outside the contract, as a JSON list of name and value."""
     wanted = F.array(*[F.lit(n) for n in names])
     pairs = F.arrays_zip(F.col(header).alias("name"), F.col(cells).alias("value"))
-    return F.to_json(F.filter(pairs, lambda e: ~F.array_contains(wanted, e["name"])))
+    return F.to_json(F.filter(pairs, lambda e: ~F.coalesce(F.array_contains(wanted, e["name"]), F.lit(False))))
 
 
 EXTRA_CELLS_TYPE = "array<struct<name:string,value:string>>"
@@ -332,10 +362,9 @@ def land_workbooks(
             *[routing.cell("cells", "header", n).alias(n) for n in names],
             _extra_cells("header", "cells", names).alias("extra_cells"),
         )
-        z.write_batches(rows_of_feed, zones.landing(feed), "csv")
-        landed[feed] = z.read_batches(
-            spark, f"{zones.landing(feed)}/batch_id={batch_id}", landing_schema(names), "csv"
-        ).withColumn("batch_id", F.lit(batch_id))
+        schema = landing_schema(names)
+        replace_batches(spark, rows_of_feed, zones.landing(feed), schema, [batch_id], "csv")
+        landed[feed] = read_run(spark, zones.landing(feed), schema, [batch_id], "csv")
     return landed
 
 
@@ -361,7 +390,11 @@ def run_workbooks(
     zones: z.Zones,
     batch_id: str | None = None,
 ) -> DataFrame:
-    """Whole run from spreadsheet exports to the published summary."""
+    """Whole run from spreadsheet exports to the published summary, which is
+    empty when no workbook is eligible."""
+    if batch_id is None and not has_eligible_workbook(sheets):
+        staged = (spark.createDataFrame([], s) for s in (STAGED_LOYALTY_SCHEMA, STAGED_PURCHASES_SCHEMA))
+        return publish_summary(spark, *staged, zones)
     batch_id = batch_id or batch_id_of_exports(sheets)
     findings = validation.sheet_findings(spark, sheets, rows, contracts).select(
         F.lit(batch_id).alias("batch_id"),
@@ -443,7 +476,7 @@ def completed_batches(spark: SparkSession, path: str) -> set[str]:
     try:
         done = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
         return {r[0] for r in done.distinct().collect()}
-    except Exception:
+    except AnalysisException:  # nothing is recorded before the first round ends
         return set()
 
 

@@ -57,8 +57,12 @@ class Zones:
 
 
 def write_batches(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Writes rows per ``batch_id``, replacing only the batches present."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Writes rows per ``batch_id``, replacing only the batches present.
+
+    Rows are gathered by batch first, so the number of files follows the data;
+    adaptive execution splits a batch that is too large for one task.
+    """
+    writer = df.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
     writer.partitionBy("batch_id").format(fmt).save(path)

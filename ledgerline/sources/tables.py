@@ -28,44 +28,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when the scan yields fewer splits than cores.
-
-    A table stored as a few unsplittable files (one row group each) would
-    otherwise be parsed by a few tasks while the rest of the cluster idles.
-    Large inputs already have at least as many splits as cores and are
-    returned unchanged, so no shuffle is added where the scan is parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def loyalty_feed(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
+def loyalty_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw landed loyalty rows: batch_id, source_file and four text columns."""
-    df = read_table(spark, tables_dir, LOYALTY_FEED)
-    return spread(df) if spread_rows else df
+    return read_table(spark, tables_dir, LOYALTY_FEED)
 
 
-def purchase_feed(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
+def purchase_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw landed purchase rows: batch_id, source_file and four text columns."""
-    df = read_table(spark, tables_dir, PURCHASE_FEED)
-    return spread(df) if spread_rows else df
+    return read_table(spark, tables_dir, PURCHASE_FEED)
 
 
 def loyalty_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed loyalty table: date, user_id, country, total_lp_earned."""
-    return spread(
-        read_table(spark, tables_dir, LOYALTY_STAGED).select("date", "user_id", "country", "total_lp_earned")
-    )
+    return read_table(spark, tables_dir, LOYALTY_STAGED).select("date", "user_id", "country", "total_lp_earned")
 
 
 def purchases_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed purchases table: date, user_id, revenue, transaction_id."""
-    return spread(
-        read_table(spark, tables_dir, PURCHASES_STAGED).select("date", "user_id", "revenue", "transaction_id")
-    )
+    return read_table(spark, tables_dir, PURCHASES_STAGED).select("date", "user_id", "revenue", "transaction_id")
 
 
 def workbook_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +55,7 @@ def workbook_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per data row of a sheet, cells in header order."""
-    return spread(read_table(spark, tables_dir, SHEET_ROWS))
+    return read_table(spark, tables_dir, SHEET_ROWS)
 
 
 def feed_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
