@@ -9,7 +9,8 @@ lowest cross-entropy per character.
 The models are fitted on a bounded sample of labelled documents per language.
 A second sample calibrates the largest cross-entropy that is usual for a
 language; texts beyond it are marked as rejected.  Nulls and texts without a
-letter are ``und`` with score 0; an empty table gives an empty result.
+letter are ``und`` with score 0, and so are all texts if no document has a
+language; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -167,7 +168,7 @@ def fit(
     limits on as many others."""
     known = _languages_known(labelled, lang_col)
     if not known:
-        raise ValueError("no document has both a text and a language")
+        return LanguageModels([], [], [], 0.0, np.zeros(0))
     languages = list(known)
     place = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) / (1 << 30)
     # Of a small language, half its documents serve each purpose.
@@ -230,6 +231,8 @@ def score_languages(
 
     kind = documents.schema[id_col].dataType.simpleString()
     rows = documents.selectExpr(f"`{id_col}` AS doc_id", f"`{text_col}` AS text")
+    if not models.languages:
+        return rows.selectExpr("doc_id", f"'{UNKNOWN}' AS lang_pred", "0D AS score", "0D AS entropy", "true AS rejected")
     return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, entropy double, rejected boolean")
 
 
