@@ -25,6 +25,7 @@ MOST_BROADCAST = 2_000_000
 CONTAMINATED_SHARE = 20  # at least one word in twenty is hit
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -33,6 +34,11 @@ def normal_words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), F.lit(_WORD), 0)
 
 
+def word_count(text: Column) -> Column:
+    """Number of :func:`normal_words`, without changing the text's case first."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_WORD_IN_ANY_CASE)).cast("long")
+
+
 def _block(length: Column) -> Column:
     """Words in a block, so that each window of this length covers an aligned one."""
     return ((length + 1) / 2).cast("int")
@@ -117,7 +123,7 @@ def contamination(documents: DataFrame, items: DataFrame, id_col: str = "doc_id"
     hits = benchmark_hits(documents, items, text_col)
     counted = documents.select(
         F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"),
-        F.size(normal_words(F.col(text_col))).cast("long").alias("n_words"),
+        word_count(F.col(text_col)).alias("n_words"),
     )
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return counted.join(hits, "text_key", "left").select(
@@ -130,7 +136,7 @@ def clean_of_benchmarks(documents: DataFrame, items: DataFrame, text_col: str =
     """The documents that are not contaminated, with all their columns."""
     hits = benchmark_hits(documents, items, text_col).select(F.col("text_key").alias("hit_key"), F.col("n_hit").alias("hit_words"))
     marked = documents.select(F.struct("*").alias("document"), text_key(F.col(text_col)).alias("key"))
-    n_words = F.size(normal_words(F.col("document")[text_col]))
+    n_words = word_count(F.col("document")[text_col])
     touched = (F.col("key") == F.col("hit_key")) & (CONTAMINATED_SHARE * F.col("hit_words") >= n_words)
     return marked.join(hits, touched, "left_anti").select("document.*")
 
