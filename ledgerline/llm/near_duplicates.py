@@ -90,15 +90,16 @@ def _inverted_lists(sets: DataFrame, size: Column, overlap: Column, name: str) -
     the rarest first, and ``common`` tells how typical the set is."""
     values = sets.select("doc", "n", size.cast("int").alias("size"), overlap.alias("overlap"), F.explode("values").alias("value"))
     shared = stored(values.groupBy("value").count().filter("count > 1"), f"{name}-shared-values")
-    common = F.aggregate("shared", F.lit(0.0), lambda total, v: total + F.log2(v["count"].cast("double")))
     # Values of no other set are the rarest; they take up places without a list.
-    alone = F.col("size") - F.size("shared")
-    places = F.col("size") - F.col("overlap") + 1 - alone
+    alone = (F.col("size") - F.count("*")).cast("int").alias("alone")
+    places = F.col("size") - F.col("overlap") + 1 - F.col("alone")
+    # What depends on all values of a set is aggregated with them: computed
+    # beside the explode, it would be computed again for every entry.
     return (
         values.join(shared, "value").groupBy("doc", "n", "size", "overlap")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"), F.sum(F.log2("count")).alias("common"), alone)
         .filter(places > 0)
-        .select("doc", "n", common.alias("common"), alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), places)).alias("i", "entry"))
+        .select("doc", "n", "common", "alone", F.posexplode(F.slice("shared", F.lit(1), places)).alias("i", "entry"))
         .select(F.col("entry.value").alias("value"), "doc", "n", "common", (F.col("alone") + F.col("i") + 1).alias("at"))
     )
 
