@@ -99,6 +99,31 @@ def hourly_daily_summary(
     )
 
 
+def summary_counted_once(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The summary without its fan-out: every point and purchase counts once.
+
+    An hour's purchases go to the user's loyalty row of that time, among
+    several countries to the smallest; without one they get a row of their own
+    with country null.  All totals add up to those of the two inputs.
+    """
+    earned = loyalty_groups(loyalty)
+    country = earned.groupBy("app_date", "user_id").agg(F.min("country").alias("country"))
+    bought = purchase_hours(purchases).join(country, ["app_date", "user_id"], "left")
+    revenue, n = F.coalesce(F.sum("hour_revenue"), zero_money()), F.coalesce(F.sum("hour_purchases"), F.lit(0))
+    hourly = (
+        earned.drop("loyalty_rows").unionByName(bought, allowMissingColumns=True)
+        .groupBy(*SUMMARY_KEY)
+        .agg(
+            F.sum("points").alias("user_total_lp_earned"),
+            revenue.cast(WIDE_MONEY).alias("user_total_revenue"),
+            n.alias("user_total_purchases"),
+        )
+        .withColumn("user_avg_revenue_per_purchase", ratio_to_cents("user_total_revenue", "user_total_purchases"))
+    )
+    day = Window.partitionBy("user_id", calendar_day("app_date"))
+    return hourly.withColumn("total_daily_revenue", F.sum("user_total_revenue").over(day).cast(WIDE_MONEY))
+
+
 def join_hour_bucket(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     """Every pairing of a loyalty row with a purchase of its user and hour.
 

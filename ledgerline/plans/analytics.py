@@ -80,6 +80,50 @@ FROM j"""
 # ---------------------------------------------------------------- per day
 
 
+def revenue_by_last_country(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per day and country: purchases, revenue and payers, each purchase taking
+    the country in which its user last earned points.
+
+    The last country is looked up within the user's hour first, then carried
+    over from earlier hours, so no window holds all rows of a busy user.
+    """
+    hour = floor_hour("date").alias("hour")
+    earned = loyalty.groupBy("user_id", "date").agg(F.min("country").alias("country"))
+    bought = purchases.groupBy("user_id", "date").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(widen("revenue")).alias("revenue")
+    )
+    events = earned.join(bought, ["user_id", "date"], "full").withColumn("hour", hour)
+    last = F.last("country", ignorenulls=True)
+    latest = F.max_by("country", F.when(F.col("country").isNotNull(), F.col("date")))
+    before = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("user_id", "hour").agg(latest.alias("country")).select("user_id", "hour", last.over(before).alias("carried"))
+    within = last.over(Window.partitionBy("user_id", "hour").orderBy("date"))
+    placed = events.withColumn("country", within).filter("purchases > 0").join(carried, ["user_id", "hour"])
+    return (
+        placed.groupBy(calendar_day("date").alias("day"), F.coalesce("country", "carried").alias("country"), "user_id")
+        .agg(F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
+        .groupBy("day", "country")
+        .agg(
+            F.sum("purchases").alias("purchases"),
+            F.sum("revenue").cast(WIDE_MONEY).alias("revenue"),
+            F.count(F.lit(1)).alias("payers"),
+        )
+    )
+
+
+def country_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per day and market, by where each user last earned points."""
+    return revenue_by_last_country(*_staged(spark, tables_dir))
+
+
+COUNTRY_DAILY_REVENUE_SQL = """
+WITH l AS (SELECT user_id, date, min(country) AS country FROM loyalty_staged GROUP BY 1, 2)
+SELECT CAST(p.date AS DATE) AS day, l.country, count(*) AS purchases,
+       CAST(sum(p.revenue) AS DECIMAL(38,2)) AS revenue, count(DISTINCT p.user_id) AS payers
+FROM purchases_staged p ASOF LEFT JOIN l ON p.user_id = l.user_id AND p.date >= l.date
+GROUP BY 1, 2"""
+
+
 def fanout(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per day: points and revenue recorded against what the summary reports."""
     earned = loyalty.groupBy(calendar_day("date").alias("day")).agg(

@@ -29,7 +29,7 @@ from ledgerline.functions.time import calendar_day
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import quality, routing, validation
 from ledgerline.operators import summary as summary_ops
-from ledgerline.session import new_run_dir
+from ledgerline.session import new_run_dir, output_root
 from ledgerline.sinks import zones as z
 from ledgerline.sinks.keyed import KeyedTable
 from ledgerline.streaming.landed import concurrently
@@ -312,6 +312,7 @@ def run_landed(
         lambda: write_reports(findings, zones, [LOYALTY, PURCHASES]),
         lambda: clean_feeds(spark, loyalty_raw, purchase_raw, zones),
     )
+    findings.unpersist()
     staged_l, staged_p = stage_feeds(spark, clean_l, clean_p, contracts, zones)
     return publish_summary(spark, staged_l, staged_p, zones)
 
@@ -451,22 +452,22 @@ BATCH_SUMMARY_SCHEMA = f"batch_id string, {SUMMARY_SCHEMA}"
 
 
 def summarise_batches(
-    spark: SparkSession, clean_l: DataFrame, clean_p: DataFrame, zones: z.Zones
+    spark: SparkSession, clean_l: DataFrame, clean_p: DataFrame, zones: z.Zones, batches: Sequence[str]
 ) -> DataFrame:
-    """Writes one summary per batch (batch_id partitions) and returns them."""
+    """Replaces the summaries of these batches and returns them, read back."""
     per_batch = summary_ops.hourly_daily_summary(clean_l, clean_p, by=["batch_id"])
-    z.write_batches(per_batch, zones.summary("by_batch"))
-    return z.read_batches(spark, zones.summary("by_batch"), BATCH_SUMMARY_SCHEMA).select(
-        "batch_id", *summary_ops.SUMMARY_COLUMNS
-    )
+    path = zones.summary("by_batch")
+    replace_batches(spark, per_batch, path, BATCH_SUMMARY_SCHEMA, batches)
+    return read_run(spark, path, BATCH_SUMMARY_SCHEMA, batches).select("batch_id", *summary_ops.SUMMARY_COLUMNS)
 
 
 def backfill(
     spark: SparkSession, loyalty_raw: DataFrame, purchase_raw: DataFrame, zones: z.Zones
 ) -> DataFrame:
     """Every landed batch processed on its own, all batches in one job."""
-    clean_l, clean_p = clean_feeds(spark, loyalty_raw, purchase_raw, zones)
-    return summarise_batches(spark, clean_l, clean_p, zones)
+    batches = batch_ids(loyalty_raw, purchase_raw)
+    clean_l, clean_p = clean_feeds(spark, loyalty_raw, purchase_raw, zones, batches=batches)
+    return summarise_batches(spark, clean_l, clean_p, zones, batches)
 
 
 PROGRESS_SCHEMA = "batch_id string"
@@ -499,7 +500,8 @@ def resumable_backfill(
     """
     progress = zones.progress("backfill")
     done = completed_batches(spark, progress)
-    pending = [b for b in batch_ids(loyalty_raw, purchase_raw) if b not in done]
+    batches = batch_ids(loyalty_raw, purchase_raw)
+    pending = [b for b in batches if b not in done]
     size = batches_per_round or max(len(pending), 1)
     for start in range(0, len(pending), size):
         chunk = pending[start : start + size]
@@ -507,17 +509,14 @@ def resumable_backfill(
         l_raw, p_raw = loyalty_raw.filter(in_chunk), purchase_raw.filter(in_chunk)
         findings = validation.landed_findings(spark, {LOYALTY: l_raw, PURCHASES: p_raw}, contracts)
         write_reports(findings, zones, [LOYALTY, PURCHASES])
-        clean_feeds(spark, l_raw, p_raw, zones, batches=chunk)
-        clean_l = z.read_batches(spark, zones.processed(LOYALTY), CLEAN_LOYALTY_SCHEMA).filter(in_chunk)
-        clean_p = z.read_batches(spark, zones.processed(PURCHASES), CLEAN_PURCHASES_SCHEMA).filter(in_chunk)
-        summary = summary_ops.hourly_daily_summary(clean_l, clean_p, by=["batch_id"])
-        z.write_batches(summary, zones.summary("by_batch"))
+        clean_l, clean_p = clean_feeds(spark, l_raw, p_raw, zones, batches=chunk)
+        summarise_batches(spark, clean_l, clean_p, zones, chunk)
         spark.createDataFrame([(b,) for b in chunk], PROGRESS_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(progress)
         if after_round:
             after_round(chunk)
-    return z.read_batches(spark, zones.summary("by_batch"), BATCH_SUMMARY_SCHEMA).select(
+    return read_run(spark, zones.summary("by_batch"), BATCH_SUMMARY_SCHEMA, batches).select(
         "batch_id", *summary_ops.SUMMARY_COLUMNS
     )
 
@@ -616,10 +615,10 @@ def store_quarantine_history(
     spark: SparkSession, loyalty_raw: DataFrame, purchase_raw: DataFrame, path: str
 ) -> DataFrame:
     """Stores rejects by feed and batch; rerunning a batch replaces only its rows."""
-    rows = quarantine_rows(loyalty_raw, purchase_raw)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "feed", "batch_id"
-    ).parquet(path)
+    rows, batches = quarantine_rows(loyalty_raw, purchase_raw), batch_ids(loyalty_raw, purchase_raw)
+    schema = QUARANTINE_HISTORY_SCHEMA.replace("feed string, ", "")
+    for feed in (LOYALTY, PURCHASES):
+        replace_batches(spark, rows.filter(F.col("feed") == feed).drop("feed"), f"{path}/feed={feed}", schema, batches)
     return spark.read.schema(QUARANTINE_HISTORY_SCHEMA).parquet(path).select(*QUARANTINE_HISTORY_COLUMNS)
 
 
@@ -637,10 +636,6 @@ def export_sorted(summary: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def _zones(spark: SparkSession, job: str) -> z.Zones:
-    return z.Zones(new_run_dir(spark, job))
-
-
 def run_landed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate, clean, stage and summarise all landed feed rows as one run."""
     return run_landed(
@@ -648,7 +643,22 @@ def run_landed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.loyalty_feed(spark, tables_dir),
         tables.purchase_feed(spark, tables_dir),
         ct.read_contracts(spark, tables_dir),
-        _zones(spark, "run_landed_batch"),
+        run_zones(spark, "run_landed_batch"),
+    )
+
+
+def run_newest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run: only the newest landed batch is loaded, and it replaces
+    the staging and summary tables of the run before, which have a fixed place."""
+    loyalty, purchases = tables.loyalty_feed(spark, tables_dir), tables.purchase_feed(spark, tables_dir)
+    newest = loyalty.select("batch_id").union(purchases.select("batch_id")).agg(F.max("batch_id")).first()[0]
+    in_batch = F.col("batch_id") == F.lit(newest)
+    return run_landed(
+        spark,
+        loyalty.filter(in_batch),
+        purchases.filter(in_batch),
+        ct.read_contracts(spark, tables_dir),
+        z.Zones(f"{output_root(spark)}/scheduled"),
     )
 
 
@@ -660,7 +670,7 @@ def run_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.workbook_sheets(spark, tables_dir),
         tables.sheet_rows(spark, tables_dir),
         ct.read_contracts(spark, tables_dir),
-        _zones(spark, "run_batch"),
+        run_zones(spark, "run_batch"),
     )
 
 
@@ -670,7 +680,7 @@ def backfill_batch_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables.loyalty_feed(spark, tables_dir),
         tables.purchase_feed(spark, tables_dir),
-        _zones(spark, "backfill_batch_summaries"),
+        run_zones(spark, "backfill_batch_summaries"),
     )
 
 
@@ -681,8 +691,7 @@ def resume_interrupted_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.loyalty_feed(spark, tables_dir),
         tables.purchase_feed(spark, tables_dir),
         ct.read_contracts(spark, tables_dir),
-        _zones(spark, "resume_interrupted_run"),
-        batches_per_round=2,
+        run_zones(spark, "resume_interrupted_run"),
     )
 
 
@@ -692,20 +701,20 @@ def merge_summary_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables.loyalty_feed(spark, tables_dir),
         tables.purchase_feed(spark, tables_dir),
-        _zones(spark, "merge_summary_by_batch"),
+        run_zones(spark, "merge_summary_by_batch"),
     )
 
 
 def upsert_purchases_by_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A purchases table keyed by transaction ID, later batches replacing earlier."""
     return upsert_purchases(
-        spark, tables.purchase_feed(spark, tables_dir), _zones(spark, "upsert_purchases_by_transaction")
+        spark, tables.purchase_feed(spark, tables_dir), run_zones(spark, "upsert_purchases_by_transaction")
     ).select("transaction_id", "date", "user_id", "revenue", "batch_id")
 
 
 def quarantine_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows of every batch and both feeds in one queryable store."""
-    zones = _zones(spark, "quarantine_history")
+    zones = run_zones(spark, "quarantine_history")
     return store_quarantine_history(
         spark,
         tables.loyalty_feed(spark, tables_dir),
@@ -716,7 +725,7 @@ def quarantine_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_summary_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly and daily summary as one ordered CSV file, and its rows in order."""
-    zones = _zones(spark, "export_summary_sorted")
+    zones = run_zones(spark, "export_summary_sorted")
     summary = summary_ops.hourly_daily_summary(
         tables.loyalty_staged(spark, tables_dir), tables.purchases_staged(spark, tables_dir)
     )
@@ -730,6 +739,12 @@ _CLEAN_P = f"({rs.clean_purchases_cte('purchase_feed', 'batch_id')})"
 
 RUN_LANDED_BATCH_SQL = rs.summary_cte(_CLEAN_L, _CLEAN_P)
 
+_NEWEST = "(SELECT max(batch_id) FROM (SELECT batch_id FROM loyalty_feed UNION ALL SELECT batch_id FROM purchase_feed))"
+
+RUN_NEWEST_BATCH_SQL = rs.summary_cte(
+    f"(SELECT * FROM {_CLEAN_L} WHERE batch_id = {_NEWEST})", f"(SELECT * FROM {_CLEAN_P} WHERE batch_id = {_NEWEST})"
+)
+
 BACKFILL_BATCH_SUMMARIES_SQL = rs.summary_cte(_CLEAN_L, _CLEAN_P, by_batch=True)
 
 RESUME_INTERRUPTED_RUN_SQL = BACKFILL_BATCH_SUMMARIES_SQL

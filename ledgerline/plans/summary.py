@@ -25,6 +25,14 @@ def hourly_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def summary_counted_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary with each point and purchase counted once, for totals that
+    must add up to what was recorded."""
+    return summary.summary_counted_once(
+        tables.loyalty_staged(spark, tables_dir), tables.purchases_staged(spark, tables_dir)
+    )
+
+
 def join_hour_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loyalty row paired with its user's purchases in that hour (left outer)."""
     return summary.join_hour_bucket(
@@ -48,6 +56,29 @@ def hourly_daily_summary_float(spark: SparkSession, tables_dir: str) -> DataFram
 
 HOURLY_DAILY_SUMMARY_SQL = rs.summary_cte("loyalty_staged", "purchases_staged")
 
+SUMMARY_COUNTED_ONCE_SQL = """
+WITH l AS (
+  SELECT date AS app_date, user_id, country, sum(total_lp_earned) AS points
+  FROM loyalty_staged GROUP BY 1, 2, 3),
+p AS (
+  SELECT date_trunc('hour', date) AS app_date, user_id, sum(revenue) AS revenue, count(*) AS n
+  FROM purchases_staged GROUP BY 1, 2),
+first AS (SELECT app_date, user_id, min(country) AS country FROM l GROUP BY 1, 2),
+rows AS (
+  SELECT l.app_date, l.user_id, l.country, l.points, p.revenue, p.n
+  FROM l JOIN first f ON l.app_date = f.app_date AND l.user_id = f.user_id
+  LEFT JOIN p ON p.app_date = l.app_date AND p.user_id = l.user_id AND l.country = f.country
+  UNION ALL
+  SELECT p.app_date, p.user_id, NULL, NULL, p.revenue, p.n
+  FROM p ANTI JOIN first f ON p.app_date = f.app_date AND p.user_id = f.user_id)
+SELECT app_date, user_id, country, CAST(points AS BIGINT) AS user_total_lp_earned,
+       CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS user_total_revenue, coalesce(n, 0) AS user_total_purchases,
+       CAST(CASE WHEN n > 0 THEN CAST((2 * CAST(revenue * 100 AS BIGINT) + n) // (2 * n) AS DECIMAL(38,0)) / 100
+            ELSE 0 END AS DECIMAL(10,2)) AS user_avg_revenue_per_purchase,
+       CAST(sum(coalesce(revenue, 0)) OVER (PARTITION BY user_id, CAST(app_date AS DATE)) AS DECIMAL(38,2))
+         AS total_daily_revenue
+FROM rows"""
+
 HOURLY_DAILY_SUMMARY_FLOAT_SQL = """
 WITH g AS (
   SELECT l.date AS app_date, l.user_id, l.country,

@@ -12,9 +12,10 @@ Merging a batch therefore touches only the partitions its rows fall in:
    (dynamic partition overwrite);
 5. log the batch as applied.
 
-A merge stopped before its log entry is redone from the start; redoing it is
-harmless because replacing rows by key twice gives the same rows.  A batch
-already in the log is skipped, so applying a batch again changes nothing.
+A merge stopped before its staged copy is complete has not touched the table
+and is redone from the start.  One stopped later may have left partitions half
+replaced, so it is finished from its staged copy, before any other merge.  A
+batch already in the log is skipped, so applying a batch again changes nothing.
 The staged copies stay as the record of what each merge wrote.
 """
 
@@ -51,34 +52,53 @@ class KeyedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], self._full_schema())
 
-    def applied_batches(self) -> set[str]:
-        """Batch IDs merged so far (one row per batch, a small set)."""
+    def _logged(self, log: str) -> set[str]:
+        """Batch IDs in one of the table's logs (one row per batch, a small set)."""
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{log}")
         except AnalysisException:
             return set()
-        return {r[0] for r in log.distinct().collect()}
+        return {r[0] for r in rows.distinct().collect()}
+
+    def _record(self, log: str, batch_id: str) -> None:
+        entry = self.spark.createDataFrame([(batch_id,)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{log}")
+
+    def applied_batches(self) -> set[str]:
+        """Batch IDs merged so far."""
+        return self._logged("_log")
+
+    def _publish(self, batch_id: str) -> None:
+        """Replaces the partitions that a batch touches by its staged copy."""
+        staged = self.spark.read.schema(self._full_schema()).parquet(self._staged_path(batch_id))
+        # Cluster rows by partition so each touched partition gets few files;
+        # adaptive execution splits a partition that is too large for a task.
+        staged.hint("rebalance", self.partition).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(self.partition).parquet(self.data_path)
+        self._record("_log", batch_id)
+
+    def _staged_path(self, batch_id: str) -> str:
+        return f"{self.root}/_staged/batch_id={batch_id}"
 
     def merge(self, rows: DataFrame, keys: Sequence[str], batch_id: str) -> bool:
         """Merges one batch's rows (table columns plus the partition column).
 
         Returns False when the batch was already applied.
         """
-        if batch_id in self.applied_batches():
+        applied = self.applied_batches()
+        interrupted = self._logged("_staged_log") - applied
+        for staged in interrupted:  # at most one, as merges run one at a time
+            self._publish(staged)
+        if batch_id in applied:
             return False
+        if batch_id in interrupted:
+            return True
         touched = [r[0] for r in rows.select(self.partition).distinct().collect()]
         current = self.read().filter(F.col(self.partition).isin(touched))
         kept = current.join(rows.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(rows.select(*current.columns))
-        staged_path = f"{self.root}/_staged/batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.schema(self._full_schema()).parquet(staged_path)
-        # Cluster rows by partition so each touched partition gets few files;
-        # adaptive execution splits a partition that is too large for a task.
-        staged.hint("rebalance", self.partition).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(self.partition).parquet(self.data_path)
-        self.spark.createDataFrame([(batch_id,)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_log"
-        )
+        merged.write.mode("overwrite").parquet(self._staged_path(batch_id))
+        self._record("_staged_log", batch_id)
+        self._publish(batch_id)
         return True

@@ -127,6 +127,38 @@ def test_merge_is_one_batch_at_a_time_and_skips_applied_batches(spark, tmp_path)
     assert table.applied_batches() == {"b1", "b2"}
 
 
+def test_merge_stopped_while_publishing_loses_no_rows(spark, tmp_path, monkeypatch):
+    from ledgerline.sinks.keyed import KeyedTable
+
+    schema = "k string, v string, batch_id string"
+    updates = spark.createDataFrame(
+        [("a", "1", "b1", 1), ("b", "1", "b1", 1), ("a", "2", "b2", 1)], f"{schema}, part int"
+    )
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, "part", "int")
+    jobs.merge_batches(table, updates, ["k"], ["b1"])
+
+    def stop_after_removing_old_rows(self, batch_id):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.data_path}/part=1")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(KeyedTable, "_publish", stop_after_removing_old_rows)
+        jobs.merge_batches(table, updates, ["k"], ["b2"])
+    state = jobs.merge_batches(table, updates, ["k"], ["b1", "b2"])
+    assert _rows(state) == [("a", "2", "b2"), ("b", "1", "b1")]
+
+
+def test_corrected_batch_leaves_no_old_history_or_summary(spark, tmp_path):
+    loyalty_schema = "batch_id string, source_file string, date string, userId string, country string, total_lp_earned string"
+    purchase_schema = "batch_id string, source_file string, date string, userId string, revenue string, transaction_id string"
+    rows = lambda points: spark.createDataFrame([("b1", "l", "2024-02-01 10:00:00", "ab12cde", "US", points)], loyalty_schema)
+    none = spark.createDataFrame([], purchase_schema)
+    history = lambda points: jobs.store_quarantine_history(spark, rows(points), none, str(tmp_path / "history")).count()
+    assert [history("-1"), history("1"), history("-2")] == [1, 0, 1]
+    summaries = lambda points: jobs.backfill(spark, rows(points), none, z.Zones(str(tmp_path))).count()
+    assert [summaries("1"), summaries("-1")] == [1, 0]
+
+
 def test_merged_summary_equals_latest_batch_per_key(spark, sf001, tmp_path):
     loyalty, purchases = tables.loyalty_feed(spark, sf001), tables.purchase_feed(spark, sf001)
     zones = z.Zones(str(tmp_path))
