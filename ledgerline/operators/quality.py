@@ -118,8 +118,10 @@ def purchase_quarantine(raw: DataFrame, extra_missing: Column | None = None) ->
     return rejected(tag_purchases(raw, extra_missing), PURCHASE_COLUMNS)
 
 
-def clean_loyalty_rows(raw: DataFrame, extra_missing: Column | None = None) -> DataFrame:
-    """Loyalty rows that pass every rule, typed.
+def clean_loyalty_rows(
+    raw: DataFrame, extra_missing: Column | None = None, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Loyalty rows that pass every rule, typed, with the columns ``also``.
 
     The date is parsed to the second, points are rounded half-up to a whole
     number (null when the text is not a number) and the other values are
@@ -135,14 +137,17 @@ def clean_loyalty_rows(raw: DataFrame, extra_missing: Column | None = None) -> D
         or_fail(
             round_to_integer(parse_number("total_lp_earned")), F.col("total_lp_earned"), "total_lp_earned"
         ).alias("total_lp_earned"),
+        *also,
     )
 
 
-def normalised_purchases(raw: DataFrame, extra_missing: Column | None = None) -> DataFrame:
+def normalised_purchases(
+    raw: DataFrame, extra_missing: Column | None = None, also: Sequence[Column] = ()
+) -> DataFrame:
     """Purchase rows that pass every rule, normalised but not yet de-duplicated.
 
     Columns: batch_id, source_file, date (whole second), user_id, amount (exact
-    number), transaction_id.
+    number), transaction_id, and those in ``also``.
     """
     tagged = tag_purchases(raw, extra_missing)
     return tagged.filter(F.col(REJECT_REASON).isNull()).select(
@@ -152,6 +157,7 @@ def normalised_purchases(raw: DataFrame, extra_missing: Column | None = None) ->
         F.col("userId").alias("user_id"),
         or_fail(purchase_amount(), strip_price_label("revenue"), "revenue").alias("amount"),
         "transaction_id",
+        *also,
     )
 
 

@@ -34,6 +34,7 @@ from ledgerline.sinks import zones as z
 from ledgerline.sinks.keyed import KeyedTable
 from ledgerline.streaming.landed import concurrently
 from ledgerline.sources import tables
+from ledgerline.sources.workbooks import folder_files, sheet_tables, store_workbooks
 
 LOYALTY, PURCHASES = "loyalty", "purchases"
 
@@ -433,19 +434,8 @@ def run_workbook_files(
     tables under the run's root, then the run continues as
     :func:`run_workbooks` on those stored tables.
     """
-    from ledgerline.sources.workbooks import scan_workbooks
-
-    sheets, rows = scan_workbooks(spark, inbox)
-    sheets.write.mode("overwrite").parquet(f"{zones.root}/decoded/workbook_sheets")
-    rows.write.mode("overwrite").parquet(f"{zones.root}/decoded/sheet_rows")
-    return run_workbooks(
-        spark,
-        spark.read.parquet(f"{zones.root}/decoded/workbook_sheets"),
-        spark.read.parquet(f"{zones.root}/decoded/sheet_rows"),
-        contracts,
-        zones,
-        batch_id,
-    )
+    decoded = store_workbooks(folder_files(spark, inbox), f"{zones.root}/decoded")
+    return run_workbooks(spark, *sheet_tables(decoded), contracts, zones, batch_id)
 
 
 BATCH_SUMMARY_SCHEMA = f"batch_id string, {SUMMARY_SCHEMA}"

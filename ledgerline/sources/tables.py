@@ -13,6 +13,7 @@ LOYALTY_FEED = "loyalty_feed"
 PURCHASE_FEED = "purchase_feed"
 WORKBOOK_SHEETS = "workbook_sheets"
 SHEET_ROWS = "sheet_rows"
+WORKBOOK_FILES = "workbook_files"
 LOYALTY_STAGED = "loyalty_staged"
 PURCHASES_STAGED = "purchases_staged"
 FEED_CONTRACTS = "feed_contracts"
@@ -58,6 +59,11 @@ def sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SHEET_ROWS)
 
 
+def workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spreadsheet export files with their bytes."""
+    return read_table(spark, tables_dir, WORKBOOK_FILES)
+
+
 def feed_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expected columns of each feed, with type family and stored type."""
     return read_table(spark, tables_dir, FEED_CONTRACTS)

@@ -1,170 +1,157 @@
-"""Scanning spreadsheet exports (``.xlsx``) into sheet and row tables.
+"""Read spreadsheet exports (``.xlsx``) into sheet and row tables.
 
-The files are listed with Spark's ``binaryFile`` source (case-sensitive
-``*.xlsx`` name filter; like every Spark file source it skips names that
-start with ``_`` or ``.``) and decoded on the executors, one workbook at a
-time, by a small reader of the Office Open XML parts: the workbook's sheet
-list, shared and inline strings, sparse cells and date serials (cells whose
-number format is a date).  Output matches the decoded export tables:
-
-* sheets: sheet_key, file_path, sheet_name, sheet_pos, header, file_modified
-* rows: sheet_key, row_num, cells (in column order; empty cells are null)
-
-so routing, validation and cleaning run unchanged on either.
+Spark spreads the files over the executors; each is decoded whole, since a
+workbook's texts and number formats lie apart from its cells.  A file that is no
+readable workbook gives one row that names the problem, and the others are still
+read.
 """
 
 from __future__ import annotations
 
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
+from decimal import Decimal
+from functools import reduce
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.routing import is_eligible
+
 DECODED_SCHEMA = (
-    "file_path string, sheet_name string, sheet_pos int, row_num int, cells array<string>, "
-    "file_modified timestamp"
+    "file_path string, file_modified timestamp_ntz, sheet_pos int, sheet_name string, row_num int, "
+    "cells array<string>, problem string"
 )
 
-
-def _workbook_decoder():
-    """The ``mapInPandas`` body: binary workbooks in, one row per sheet row out.
-
-    Built inside this factory so that it is shipped by value and needs only
-    the standard library and pandas on the executors.  Row 1 of each sheet
-    comes out too; it is the header.  A sheet without any row gives one row 1
-    with no cells.
-    """
-
-    def _decode(batches):
-        import datetime
-        import io
-        import re
-        import xml.etree.ElementTree as ET
-        import zipfile
-
-        import pandas as pd
-
-        main = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-        rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-        pkg_rel = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-        # Built-in number formats that show dates or times.
-        builtin_date_formats = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
-        epoch = datetime.datetime(1899, 12, 30)
-
-        def text_of(node):
-            return "".join(t.text or "" for t in node.iter(f"{main}t"))
-
-        def column_index(ref):
-            letters = re.match(r"[A-Z]+", ref).group(0)
-            n = 0
-            for ch in letters:
-                n = n * 26 + (ord(ch) - 64)
-            return n - 1
-
-        def date_styles(book):
-            if "xl/styles.xml" not in book.namelist():
-                return set()
-            styles = ET.fromstring(book.read("xl/styles.xml"))
-            custom = set()
-            formats = styles.find(f"{main}numFmts")
-            if formats is not None:
-                for f in formats:
-                    code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", f.get("formatCode", ""))
-                    if re.search(r"[dmyhs]", code, re.IGNORECASE):
-                        custom.add(int(f.get("numFmtId")))
-            xfs = styles.find(f"{main}cellXfs")
-            found = set()
-            if xfs is not None:
-                for i, xf in enumerate(xfs):
-                    fmt = int(xf.get("numFmtId", "0"))
-                    if fmt in builtin_date_formats or fmt in custom:
-                        found.add(i)
-            return found
-
-        def cell_text(c, shared, dates):
-            kind = c.get("t", "n")
-            if kind == "inlineStr":
-                node = c.find(f"{main}is")
-                return text_of(node) if node is not None else None
-            v = c.find(f"{main}v")
-            if v is None or v.text is None:
-                return None
-            if kind == "s":
-                return shared[int(v.text)]
-            if kind == "b":
-                return "TRUE" if v.text == "1" else "FALSE"
-            if kind == "n" and int(c.get("s", "0")) in dates:
-                moment = epoch + datetime.timedelta(days=float(v.text))
-                return moment.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
-            return v.text
-
-        def sheets_of(book):
-            workbook = ET.fromstring(book.read("xl/workbook.xml"))
-            rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-            targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{pkg_rel}Relationship")}
-            for pos, s in enumerate(workbook.iter(f"{main}sheet")):
-                target = targets[s.get(f"{rel_ns}id")].lstrip("/")
-                yield pos, s.get("name"), target if target.startswith("xl/") else f"xl/{target}"
-
-        for batch in batches:
-            out = []
-            for path, content, modified in zip(batch["path"], batch["content"], batch["modificationTime"]):
-                book = zipfile.ZipFile(io.BytesIO(content))
-                shared = []
-                if "xl/sharedStrings.xml" in book.namelist():
-                    strings = ET.fromstring(book.read("xl/sharedStrings.xml"))
-                    shared = [text_of(si) for si in strings.iter(f"{main}si")]
-                dates = date_styles(book)
-                for pos, name, part in sheets_of(book):
-                    sheet = ET.fromstring(book.read(part))
-                    seen_first = False
-                    for row in sheet.iter(f"{main}row"):
-                        values = {}
-                        for c in row.iter(f"{main}c"):
-                            values[column_index(c.get("r"))] = cell_text(c, shared, dates)
-                        width = max(values) + 1 if values else 0
-                        cells = [values.get(i) for i in range(width)]
-                        number = int(row.get("r"))
-                        seen_first = seen_first or number == 1
-                        out.append((path, name, pos, number, cells, modified))
-                    if not seen_first:
-                        out.append((path, name, pos, 1, [], modified))
-            yield pd.DataFrame(
-                out, columns=["file_path", "sheet_name", "sheet_pos", "row_num", "cells", "file_modified"]
-            )
-
-    return _decode
-
-
-def scan_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Every sheet of every ``*.xlsx`` workbook in ``folder``: (sheets, rows).
-
-    Workbooks are spread so that each task decodes a few of them; a
-    workbook is never split.  The header row's trailing empty cells are
-    dropped, as a spreadsheet reader does.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .load(folder)
-        .select("path", "content", "modificationTime")
-    )
-    files = files.repartition(max(spark.sparkContext.defaultParallelism, 1), "path")
-    decoded = files.mapInPandas(_workbook_decoder(), DECODED_SCHEMA)
-    keyed = decoded.withColumn("sheet_key", F.xxhash64("file_path", "sheet_name"))
-    headers = keyed.filter(F.col("row_num") == 1)
-    sheets = headers.select(
-        "sheet_key",
-        "file_path",
-        "sheet_name",
-        "sheet_pos",
-        F.col("cells").alias("header"),
-        F.col("file_modified").cast("timestamp_ntz").alias("file_modified"),
+# Number formats that every workbook knows and that show a date or time.
+BUILT_IN_TIMES = {*range(14, 23), *range(45, 48)}
+# Parts of a format that are shown as they are, colours and conditions.
+NOT_A_PLACEHOLDER = re.compile(r'"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]', re.IGNORECASE)
+
+
+def shows_time(number_format: str) -> bool:
+    """Whether a number format shows a date or time."""
+    return re.search("[dmyhs]", NOT_A_PLACEHOLDER.sub("", number_format), re.IGNORECASE) is not None
+
+
+def number_text(value: float) -> str:
+    """Shortest plain decimal of a number, whole numbers without a point."""
+    return format(Decimal(repr(value)), "f").removesuffix(".0")
+
+
+def time_text(days: float, from_1904: bool) -> str:
+    """Time of a day number, to the millisecond."""
+    first = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30 if days >= 60 else 31)
+    moment = first + timedelta(milliseconds=int(days * 86_400_000 + 0.5))
+    text = moment.strftime("%Y-%m-%d %H:%M:%S")
+    return f"{text}.{moment.microsecond // 1000:03d}" if moment.microsecond else text
+
+
+def _joined_text(item: ElementTree.Element) -> str:
+    return "".join(t.text or "" for t in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+
+
+def _cell_reader(book: zipfile.ZipFile, from_1904: bool) -> Callable[[ElementTree.Element], str | None]:
+    """Function that gives a cell's text."""
+    parts, shared, times = set(book.namelist()), [], set()
+    if "xl/sharedStrings.xml" in parts:
+        shared = [_joined_text(item) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
+    if "xl/styles.xml" in parts:
+        styles = ElementTree.fromstring(book.read("xl/styles.xml"))
+        own = {int(f.get("numFmtId")): shows_time(f.get("formatCode")) for f in styles.iterfind("{*}numFmts/{*}numFmt")}
+        used = [int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf")]
+        times = {k for k, f in enumerate(used) if own.get(f, f in BUILT_IN_TIMES)}
+
+    def text(cell: ElementTree.Element) -> str | None:
+        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+        if kind == "inlineStr":
+            return "".join(map(_joined_text, cell.findall("{*}is")))
+        if not value or kind not in ("s", "b", "n"):
+            return value
+        if kind == "s":
+            return shared[int(value)]
+        if kind == "b":
+            return "TRUE" if value == "1" else "FALSE"
+        return time_text(float(value), from_1904) if int(cell.get("s", 0)) in times else number_text(float(value))
+
+    return text
+
+
+def workbook_rows(content: bytes) -> Iterator[tuple[int, str, int, list[str | None]]]:
+    """(sheet_pos, sheet_name, row_num, cells) of each row with a filled cell,
+    and of row 1 of each sheet; cells end with the last filled one."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    links = {r.get("Id"): r.get("Target") for r in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
+    settings = workbook.find("{*}workbookPr")
+    text = _cell_reader(book, settings is not None and settings.get("date1904") in ("1", "true"))
+    for pos, sheet in enumerate(workbook.iterfind("{*}sheets/{*}sheet")):
+        link = next(value for name, value in sheet.items() if name.endswith("}id"))
+        part, number, has_header = posixpath.join("/xl", links[link])[1:], 0, False
+        for _, row in ElementTree.iterparse(book.open(part)):
+            if not row.tag.endswith("}row"):
+                continue
+            number, column, filled = int(row.get("r", number + 1)), 0, {}
+            for cell in row.iterfind("{*}c"):
+                letters = re.match("[A-Z]*", cell.get("r", ""))[0]
+                column = reduce(lambda n, c: 26 * n + ord(c) - 64, letters, 0) or column + 1
+                filled[column] = text(cell) or None
+            row.clear()
+            width = max((c for c, value in filled.items() if value), default=0)
+            if width or number == 1:
+                has_header |= number == 1
+                yield pos, sheet.get("name"), number, [filled.get(c) for c in range(1, width + 1)]
+        if not has_header:
+            yield pos, sheet.get("name"), 1, []
+
+
+def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["sheet_pos", "sheet_name", "row_num", "cells", "problem"]
+    for batch in batches:
+        for file in batch.itertuples():
+            try:
+                rows = [(*row, None) for row in workbook_rows(file.content)]
+            except Exception as error:  # whatever is wrong with a file is reported with it
+                rows = [(None, None, None, None, f"{type(error).__name__}: {error}")]
+            decoded = pd.DataFrame(rows, columns=columns, dtype=object)
+            decoded.insert(0, "file_path", file.file_path)
+            decoded.insert(1, "file_modified", file.file_modified)
+            yield decoded
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Rows of all sheets of the ``.xlsx`` files among (file_path,
+    file_modified, content), and the problem of each unreadable file."""
+    chosen = files.filter(is_eligible("file_path"))
+    return chosen.select("file_path", F.col("file_modified").cast("timestamp_ntz"), "content").mapInPandas(
+        _decode, DECODED_SCHEMA
     )
-    rows = keyed.filter(F.col("row_num") > 1).select("sheet_key", "row_num", "cells")
-    return sheets, rows
 
 
-def named_sheet_rows(sheets: DataFrame, rows: DataFrame, sheet_name: str) -> DataFrame:
-    """Rows of the sheets with an exact name, as (file_path, row_num, header,
-    cells): the read-by-name path used when a sheet is known by its title."""
-    chosen = sheets.filter(F.col("sheet_name") == sheet_name).select("sheet_key", "file_path", "header")
-    return rows.join(chosen, "sheet_key").select("file_path", "row_num", "header", "cells")
+def store_workbooks(files: DataFrame, path: str) -> DataFrame:
+    """Decode files once into a table with a folder each for ``kind`` sheet
+    (headers), row (data) and unreadable, and read it back."""
+    kind = F.when(F.col("problem").isNotNull(), "unreadable").when(F.col("row_num") == 1, "sheet").otherwise("row")
+    decode_workbooks(files).withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(path)
+    return files.sparkSession.read.schema(f"{DECODED_SCHEMA}, kind string").parquet(path)
+
+
+def folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of a folder.  Spark skips names that start with ``_`` or ``.``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    return files.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("file_modified"), "content")
+
+
+def sheet_tables(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sheets with their headers, and their data rows, joined by ``sheet_key``."""
+    keyed = decoded.withColumn("sheet_key", F.xxhash64("file_path", "sheet_name"))
+    sheets = keyed.filter("row_num = 1").select(
+        "sheet_key", "file_path", "sheet_name", "sheet_pos", F.col("cells").alias("header"), "file_modified"
+    )
+    return sheets, keyed.filter("row_num > 1").select("sheet_key", "row_num", "cells")

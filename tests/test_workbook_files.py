@@ -7,10 +7,10 @@ import zipfile
 from xml.sax.saxutils import escape
 
 from ledgerline.operators import contracts as ct
-from ledgerline.plans import jobs
+from ledgerline.plans import jobs, workbook_files
 from ledgerline.sinks import zones as z
 from ledgerline.sources import landed_files
-from ledgerline.sources.workbooks import scan_workbooks
+from ledgerline.sources.workbooks import decode_workbooks, folder_files, number_text, sheet_tables, shows_time, time_text
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -109,7 +109,7 @@ def _inbox(tmp_path):
 
 
 def test_workbooks_decode_to_sheets_and_rows(spark, tmp_path):
-    sheets, rows = scan_workbooks(spark, _inbox(tmp_path))
+    sheets, rows = sheet_tables(decode_workbooks(folder_files(spark, _inbox(tmp_path))))
     by_name = {r.sheet_name: r for r in sheets.collect()}
     assert set(by_name) == {"Loyalty Earned Hourly", "Purchases", "Notes", "Empty"}
     assert by_name["Loyalty Earned Hourly"].header == LOYALTY_HEADER
@@ -133,6 +133,38 @@ def test_run_from_workbook_files(spark, sf0001, tmp_path):
     assert got == {(dt.datetime(2024, 3, 1, 10), "US"): (200, "3.00", 2)}
 
 
+def test_numbers_and_times_of_cells():
+    assert [number_text(v) for v in (4.99, 12.0, 1e-7, 1e22)] == ["4.99", "12", "0.0000001", "10000000000000000000000"]
+    assert time_text(45336.4166666667, False) == "2024-02-14 10:00:00"
+    assert time_text(45336.5 + 0.25 / 86400, False) == "2024-02-14 12:00:00.250"
+    assert [shows_time(f) for f in ("yyyy\\-mm", "[h]:mm", '0.00" USD"', "[Red]0", "General")] == [True, True, False, False, False]
+
+
+def test_files_are_summarised_apart_and_unreadable_ones_reported(spark, sf0001, tmp_path):
+    # Made-up exports: two equal files, one without purchases, one cut off.
+    content = (tmp_path / "a.xlsx")
+    row = ["2024-03-01 10:00:00", "ab12cde", "US", 5]
+    _write_xlsx(content, {
+        "Purchases": [[*PURCHASE_HEADER, "note"], ["2024-03-01 10:05:00", "ab12cde", "2.5", "t1", "x"],
+                      ["2024-03-01 10:06:00", "ab12cde", "2.5", "t2"]],
+        "Loyalty Earned Hourly": [LOYALTY_HEADER[::-1], row[::-1]],
+    })
+    _write_xlsx(tmp_path / "b.xlsx", {"Loyalty Earned Hourly": [LOYALTY_HEADER, row]})
+    whole, half = content.read_bytes(), (tmp_path / "b.xlsx").read_bytes()
+    when = dt.datetime(2024, 3, 2)
+    names = {"x/1.xlsx": whole, "x/_2.xlsx": whole, "x/3.xlsx": half, "x/4.xlsx": whole[:300], "x/5.XLSX": whole}
+    files = spark.createDataFrame(
+        [(n, when, bytearray(c)) for n, c in names.items()], "file_path string, file_modified timestamp_ntz, content binary"
+    )
+    zones = z.Zones(str(tmp_path / "run"))
+    summary = workbook_files.summarise_files(spark, files, ct.read_contracts(spark, sf0001), zones)
+    got = sorted((r.file_path, r.user_total_lp_earned, str(r.user_total_revenue), r.user_total_purchases) for r in summary.collect())
+    assert got == [("x/1.xlsx", 5, "2.50", 1), ("x/_2.xlsx", 5, "2.50", 1)]
+    left_out = dict(map(tuple, spark.read.csv(f"{zones.root}/reports/left_out", header=True).collect()))
+    assert left_out["x/3.xlsx"] == "no sheet Purchases" and left_out["x/4.xlsx"].startswith("BadZipFile")
+    assert len(left_out) == 2
+
+
 def test_landed_csv_files_are_read_by_header(spark, tmp_path):
     a = tmp_path / "landing" / "loyalty" / "batch_id=b1"
     a.mkdir(parents=True)
