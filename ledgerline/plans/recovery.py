@@ -12,7 +12,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import duckdb_sql as rs
@@ -27,12 +27,14 @@ from ledgerline.streaming.landed import concurrently
 RECOVERED_COLUMNS = (
     "feed", "batch_id", "first_reason", "date", "user_id", "country", "total_lp_earned", "revenue", "transaction_id",
 )
-FIRST_REASON = F.col(f"rejected.{REJECT_REASON}").alias("first_reason")
-NOT_REJECTED = F.lit(None).cast("string").alias("first_reason")
-
 DAY_FIRST = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
 
 
+def first_reason(reason: Column) -> list[Column]:
+    """The reason a row was first rejected for, as an extra column."""
+    return [reason.cast("string").alias("first_reason")]
+
+
 def repaired(rejects: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rejected rows with repaired values; ``rejected`` holds them as they were."""
     values = {c: F.btrim(F.col(c), F.lit(" \t\r\n")) for c in columns}
@@ -49,15 +51,15 @@ def still_rejected(tagged: DataFrame) -> DataFrame:
 
 def loyalty_with_recovered(raw: DataFrame, repairs: DataFrame) -> DataFrame:
     """Clean loyalty rows; ``first_reason`` is null unless a row was recovered."""
-    clean = quality.clean_loyalty_rows(raw, also=[NOT_REJECTED])
-    return clean.unionByName(quality.clean_loyalty_rows(repairs, also=[FIRST_REASON]))
+    clean = quality.clean_loyalty_rows(raw, also=first_reason(F.lit(None)))
+    return clean.unionByName(quality.clean_loyalty_rows(repairs, also=first_reason(F.col(f"rejected.{REJECT_REASON}"))))
 
 
 def purchases_with_recovered(raw: DataFrame, repairs: DataFrame) -> DataFrame:
     """Clean purchases, one per batch and set of equal copies; ``first_reason``
     is null unless all copies were recovered, and then their smallest reason."""
-    copies = quality.normalised_purchases(raw, also=[NOT_REJECTED]).unionByName(
-        quality.normalised_purchases(repairs, also=[FIRST_REASON])
+    copies = quality.normalised_purchases(raw, also=first_reason(F.lit(None))).unionByName(
+        quality.normalised_purchases(repairs, also=first_reason(F.col(f"rejected.{REJECT_REASON}")))
     )
     only_recovered = F.bool_and(F.col("first_reason").isNotNull())
     return (
