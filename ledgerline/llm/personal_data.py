@@ -30,6 +30,7 @@ KINDS = (*BASE_KINDS, "iban", "national_id", "local_phone", "credential")
 LEAST_SCORE = 0.6
 CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.4
+SHORTEST_ACCOUNT = 12
 
 # A run that no pattern can start in is consumed at once, which keeps the scan linear.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
@@ -72,6 +73,20 @@ def passes_mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_spans(text: str, pattern: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass the mod-97 check.  A match may go on into the
+    words after the number, so its shorter ends at a space are tried too."""
+    at = 0
+    while m := pattern.search(text, at):
+        end = m.end()
+        while end - m.start() >= SHORTEST_ACCOUNT and not passes_mod97(text[m.start() : end]):
+            end = text.rfind(" ", m.start(), end)
+        found = end - m.start() >= SHORTEST_ACCOUNT
+        if found:
+            yield m.start(), end
+        at = end if found else m.start() + 1
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -105,13 +120,13 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, float]]:
         return found
     taken = [(start, end) for _, start, end, _ in found]
     for kind, pattern, score, context in _PROPOSALS:
-        for m in pattern.finditer(text):
-            if kind == "iban" and not passes_mod97(m[0]) or kind == "credential" and not _DIGIT.search(m[0]):
+        for begin, stop in account_spans(text, pattern) if kind == "iban" else (m.span() for m in pattern.finditer(text)):
+            if kind == "credential" and not _DIGIT.search(text, begin, stop):
                 continue
-            total = score + CONTEXT_GAIN * bool(context.search(text[max(0, m.start() - CONTEXT_CHARS) : m.start()]))
-            if total >= LEAST_SCORE and not any(start < m.end() and m.start() < end for start, end in taken):
-                found.append((kind, m.start(), m.end(), min(total, 1.0)))
-                taken.append(m.span())
+            total = score + CONTEXT_GAIN * bool(context.search(text[max(0, begin - CONTEXT_CHARS) : begin]))
+            if total >= LEAST_SCORE and not any(start < stop and begin < end for start, end in taken):
+                found.append((kind, begin, stop, min(total, 1.0)))
+                taken.append((begin, stop))
     return found
 
 

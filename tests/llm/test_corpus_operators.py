@@ -90,6 +90,15 @@ def test_checksums_and_context_decide_on_further_kinds():
     assert personal_data.masked('token = "0123456789abcdef01" to a@b.co') == 'token = "<CREDENTIAL>" to <EMAIL>'
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Published sample account numbers in made-up sentences.
+    spanish, swedish = "ES91 2100 0418 4502 0005 1332", "SE45 5000 0000 0583 9825 7466"
+    for text in ("IBAN {} EUR 50", "IBAN {} 2024 PAID", "to {}.", "REF AB12 CODE 1234 {} OK"):
+        for number in (spanish, swedish, spanish.replace(" ", "")):
+            assert personal_data.masked(text.format(number)) == text.format("<IBAN>")
+    assert personal_data.masked(f"{spanish} {swedish} EUR") == "<IBAN> <IBAN> EUR"
+
+
 def test_masking_keeps_columns_and_nulls(documents, empty):
     masked = personal_data.mask_personal_data(documents)
     assert masked.columns == documents.columns and masked.filter("text IS NULL").count() == 1
