@@ -56,7 +56,7 @@ _PROPOSALS = (
              re.compile(r"ssn|social security|national id|tax id", re.I)),
     Proposal("local_phone", re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"), 0.4,
              re.compile(r"phone|call|tel\b|mobile|fax|telefon|téléphone|teléfono", re.I)),
-    Proposal("credential", re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,256}(?![A-Za-z0-9_-])"), 0.3,
+    Proposal("credential", re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+"), 0.3,
              re.compile(r"(?:token|secret|password|passwd|api.?key|access.?key)\W{1,6}$", re.I)),
 )
 

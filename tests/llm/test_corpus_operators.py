@@ -99,6 +99,12 @@ def test_account_numbers_end_before_the_next_word():
     assert personal_data.masked(f"{spanish} {swedish} EUR") == "<IBAN> <IBAN> EUR"
 
 
+def test_credentials_have_no_greatest_length():
+    # Made-up keys of repeated characters.
+    for length in (16, 256, 257, 5000):
+        assert personal_data.masked(f"secret: {'k3' * length}"[: 8 + length] + " end") == "secret: <CREDENTIAL> end"
+
+
 def test_masking_keeps_columns_and_nulls(documents, empty):
     masked = personal_data.mask_personal_data(documents)
     assert masked.columns == documents.columns and masked.filter("text IS NULL").count() == 1
