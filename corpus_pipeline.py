@@ -21,6 +21,8 @@ from ledgerline.llm import (
 )
 from ledgerline.llm.storage import stored
 
+SIMILAR_PERCENT = 80  # least Jaccard similarity of near-duplicates
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules learned from the labels."""
@@ -30,7 +32,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, least_percent=SIMILAR_PERCENT)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Near-duplicate documents by bottom-k sketches from one hash function.
 
 A document's set holds the fingerprints of its five-word shingles; its sketch
-holds the 64 smallest.  Two sets with a Jaccard similarity of 0.85 share so
-many of these that missing the required overlap is a chance of less than one
-in a million.  The steps:
+holds the 64 smallest.  Sets are similar from a given Jaccard similarity on;
+they then share so many of these that missing the required overlap is a chance
+of less than one in five million.  The steps:
 
 1. Equal sets are joined to one representative.
 2. Inverted lists of the retained values are counted.  A document enters only
@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ from ledgerline.operators.components import connected_components
 SHINGLE = 5
 SKETCH = 64
 LEAST_PERCENT = 85
+MISSED = 2e-7  # highest chance that the sketches of similar sets share too little
 
 
 def shingle_sets(part: pa.Array) -> Iterator[np.ndarray]:
@@ -73,13 +75,24 @@ def _sketched(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_key binary, sketch array<long>")
 
 
-def required_overlap(n_shingles: Column) -> Column:
+def sketch_overlap(least_percent: int) -> int:
+    """Values that two full sketches of similar sets share but for a chance of
+    ``MISSED``: each of the smallest values of both sets together is common
+    with at least the chance of their similarity."""
+    least, chance = least_percent / 100, 0.0
+    for shared in range(SKETCH + 1):
+        chance += comb(SKETCH, shared) * least**shared * (1 - least) ** (SKETCH - shared)
+        if chance > MISSED:
+            return shared
+    return SKETCH
+
+
+def required_overlap(n_shingles: Column, least_percent: int) -> Column:
     """Values that a sketch shares with that of any similar set.  It is exact
-    while both sets fit into their sketches; beyond, 38 of 64 lies almost six
-    standard deviations below the mean for similar sets."""
-    exact = F.ceil(n_shingles * LEAST_PERCENT / 100)
-    return F.when(n_shingles * 100 <= SKETCH * LEAST_PERCENT, exact).otherwise(
-        F.floor(F.least(n_shingles, F.lit(SKETCH)) * 0.6)
+    while both sets fit into their sketches."""
+    exact = F.ceil(n_shingles * least_percent / 100)
+    return F.when(n_shingles * 100 <= SKETCH * least_percent, exact).otherwise(
+        F.floor(F.least(n_shingles, F.lit(SKETCH)) * sketch_overlap(least_percent) / SKETCH)
     ).cast("int")
 
 
@@ -104,11 +117,11 @@ def _inverted_lists(sets: DataFrame, size: Column, overlap: Column, name: str) -
     )
 
 
-def _may_be_similar(a: str, b: str) -> Column:
+def _may_be_similar(a: str, b: str, least_percent: int) -> Column:
     """Whether two sets can be similar if the value of this list is the rarest
     one they share: no more than the values behind it can be common."""
     most = F.least(F.col(f"n_{a}") - F.col(f"at_{a}"), F.col(f"n_{b}") - F.col(f"at_{b}")) + 1
-    return most * (100 + LEAST_PERCENT) >= (F.col(f"n_{a}") + F.col(f"n_{b}")) * LEAST_PERCENT
+    return most * (100 + least_percent) >= (F.col(f"n_{a}") + F.col(f"n_{b}")) * least_percent
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -126,12 +139,13 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return sets.select("doc", F.size("values").cast("long").alias("n"), "values").dropDuplicates(["doc"])
 
 
-def _confirmed(pairs: DataFrame, leaders: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, leaders: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (a, b) that are similar on their full sets."""
     side = lambda frame, column, name: frame.select(F.col("doc").alias(name), F.col(column).alias(f"{column}_{name}"))
+    required = F.least(*(required_overlap(F.col(n), least_percent) for n in ("n_a", "n_b")))
     likely = (
         pairs.join(side(leaders, "values", "a"), "a").join(side(leaders, "values", "b"), "b")
-        .filter(F.size(F.array_intersect("values_a", "values_b")) >= F.least(*(required_overlap(F.col(n)) for n in ("n_a", "n_b"))))
+        .filter(F.size(F.array_intersect("values_a", "values_b")) >= required)
         .select("a", "b")
     )
     both = likely.join(side(sets, "values", "a"), "a").join(side(sets, "values", "b"), "b")
@@ -142,7 +156,7 @@ def _confirmed(pairs: DataFrame, leaders: DataFrame, sets: DataFrame) -> DataFra
             for a, b in zip(batch["values_a"], batch["values_b"]):
                 a, b = a.values.to_numpy(), b.values.to_numpy()
                 shared = len(np.intersect1d(a, b, assume_unique=True))
-                similar.append(100 * shared >= LEAST_PERCENT * (len(a) + len(b) - shared))
+                similar.append(100 * shared >= least_percent * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
@@ -157,9 +171,12 @@ def _ordered(first: str, second: str) -> list[Column]:
     return [pick(first, second).alias("a"), pick(second, first).alias("b"), pick(*sizes).alias("n_a"), pick(*reversed(sizes)).alias("n_b")]
 
 
-def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_percent: int = LEAST_PERCENT
+) -> DataFrame:
     """Set size, component and verdict of every document: (doc_id, n_shingles,
-    component_id, kept).  One document of each component is kept."""
+    component_id, kept).  Documents with a similarity of ``least_percent`` or
+    more are linked; one document of each component is kept."""
     shared_folder(documents.sparkSession)
     documents = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = stored(_sketched(documents), "sketches")
@@ -170,11 +187,11 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
         .select("doc", F.col("n_shingles").alias("n"), F.col("sketch").alias("values")).dropDuplicates(["doc"]),
         "set-leaders",
     )
-    retained = _inverted_lists(leaders, F.least("n", F.lit(SKETCH)), required_overlap(F.col("n")), "sketch")
+    retained = _inverted_lists(leaders, F.least("n", F.lit(SKETCH)), required_overlap(F.col("n"), least_percent), "sketch")
     met = retained.select("value", "doc").join(retained.groupBy("value").count().filter("count > 1"), "value")
     sets = stored(_full_sets(documents, stored(met.select("doc").distinct(), "met-documents")), "shingle-sets")
 
-    least = F.ceil(F.col("n") * LEAST_PERCENT / 100).cast("int")
+    least = F.ceil(F.col("n") * least_percent / 100).cast("int")
     entries = stored(_inverted_lists(sets, F.col("n"), least, "full"), "inverted-lists")
     typical = entries.groupBy("value").agg(F.max(F.struct("common", "doc", "n", "at")).alias("top"), F.count("*").alias("size"))
     tops = stored(
@@ -182,8 +199,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
         "list-tops",
     )
     listed = entries.select("value", "doc", F.col("n").alias("n_doc"), F.col("at").alias("at_doc")).join(tops, "value")
-    pairs = listed.filter((F.col("doc") != F.col("top")) & _may_be_similar("doc", "top")).select(*_ordered("doc", "top")).distinct()
-    links = stored(_confirmed(pairs, leaders, sets), "links-with-typical")
+    pairs = listed.filter((F.col("doc") != F.col("top")) & _may_be_similar("doc", "top", least_percent)).select(*_ordered("doc", "top")).distinct()
+    links = stored(_confirmed(pairs, leaders, sets, least_percent), "links-with-typical")
 
     grouped = connected_components(links)
     named = lambda frame, column: frame.join(
@@ -197,10 +214,10 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     )
     rest = (
         members.filter("doc != top").join(outside, "value")
-        .filter((F.col("group_doc") != F.col("group_other")) & _may_be_similar("doc", "other"))
+        .filter((F.col("group_doc") != F.col("group_other")) & _may_be_similar("doc", "other", least_percent))
         .select(*_ordered("doc", "other")).distinct()
     )
-    links = links.unionByName(stored(_confirmed(rest, leaders, sets), "links-between-groups"))
+    links = links.unionByName(stored(_confirmed(rest, leaders, sets, least_percent), "links-between-groups"))
     components = connected_components(links).select(F.col("node").alias("doc"), "component")
     found = first.join(components, "doc", "left").select("set_key", F.coalesce("component", "doc").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -210,13 +227,15 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     )
 
 
-def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_duplicates(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_percent: int = LEAST_PERCENT
+) -> DataFrame:
     """One document of each component, with all its columns."""
-    dropped = near_duplicate_groups(documents, id_col, text_col).filter("NOT kept").select(F.col("doc_id").alias("dropped_id"))
+    dropped = near_duplicate_groups(documents, id_col, text_col, least_percent).filter("NOT kept").select(F.col("doc_id").alias("dropped_id"))
     rows = documents.select(F.struct("*").alias("document"))
     return rows.join(dropped, F.col("document")[id_col] == F.col("dropped_id"), "left_anti").select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
-    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), least_percent=LEAST_PERCENT)
