@@ -6,11 +6,12 @@ all languages share sorted arrays of fingerprints, one per order, with one
 column of log probabilities per language.  A text gets the language with the
 lowest cross-entropy per character.
 
-The models are fitted on a bounded sample of labelled documents per language.
-A second sample calibrates the largest cross-entropy that is usual for a
-language; texts beyond it are marked as rejected.  Nulls and texts without a
-letter are ``und`` with score 0, and so are all texts if no document has a
-language; an empty table gives an empty result.
+The models are fitted on all labelled documents.  A sample calibrates the
+largest cross-entropy that is usual for a language, by models that lack the
+sample; texts beyond it are marked as rejected.  A language with too few
+documents for that has no limit.  Nulls and texts without a letter are ``und``
+with score 0, and so are all texts if no document has a language; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import mixed, pieces, split_words
 
 ORDER = 5
-TRAINING_ROWS = 2000
+CHECKED_ROWS = 2000
+LEAST_CHECKED = 100  # fewer texts don't show what is usual
 UNKNOWN = "und"
 USUAL_SHARE = 0.999  # of a language's own texts, which are not rejected
 DISCOUNT = 0.75
-SCORED_BYTES = 4 << 20
+SCORED_BYTES = 1 << 20
 
 _ORDER_SEEDS = np.random.default_rng(9).integers(1, 1 << 63, ORDER + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -121,38 +123,62 @@ def _distinct_words(part: pa.Array) -> tuple[object, list[str], np.ndarray]:
     return words, [data[a:b].decode() for a, b in zip(words.starts[first], words.ends[first])], inverse
 
 
-def _build(words: list[list[str]], counts: list[np.ndarray], languages: list[str]) -> LanguageModels:
-    """Models from each language's distinct words and their counts."""
-    grams = [character_grams(w) for w in words]
+def _words_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of each language with their count in all texts, and in those that
+    aren't set aside."""
+    for batch in batches:
+        codes = batch["code"].to_numpy()
+        for lang in np.unique(codes):
+            rows = batch.filter(pa.array(codes == lang))
+            learned = ~rows["aside"].to_numpy(zero_copy_only=False)
+            for begin, part in pieces(rows["text"]):
+                words, distinct, inverse = _distinct_words(part)
+                counts = [np.bincount(inverse, w, len(distinct)).astype(np.int64) for w in (None, learned[begin + words.text_of_word()])]
+                yield pa.record_batch([np.full(len(distinct), lang), pa.array(distinct, pa.string()), *counts], ["code", "word", "n", "n_learned"])
+
+
+def _grams_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-grams of distinct words with their context and their shorter n-gram.
+    Below the highest order only those that begin a word are counted, as the
+    others count by the distinct characters before them."""
+    for batch in batches:
+        codes = batch["code"].to_numpy()
+        for lang in np.unique(codes):
+            rows = batch.filter(pa.array(codes == lang))
+            grams = character_grams(rows["word"].to_pylist())
+            for order in range(ORDER):
+                ends = np.flatnonzero((grams.place > 0) & (grams.place >= order))
+                keys, first, inverse = np.unique(grams.names[order][ends], return_index=True, return_inverse=True)
+                total = lambda weight: np.bincount(inverse, weight, len(keys)).astype(np.int64)
+                counts = (grams.place[ends] == order) | (order == ORDER - 1)
+                n, learned = (rows[c].to_numpy()[grams.word[ends]] for c in ("n", "n_learned"))
+                before, shorter = (grams.names[order - 1][ends[first] - k] if order else np.zeros(len(keys), np.uint64) for k in (1, 0))
+                columns = {
+                    "code": np.full(len(keys), lang), "length": np.full(len(keys), order, np.int32),
+                    "gram": keys.view(np.int64), "before": before.view(np.int64), "shorter": shorter.view(np.int64),
+                    "n": total(n * counts), "n_learned": total(learned * counts), "learned": total(learned) > 0,
+                }
+                yield pa.record_batch({k: pa.array(v) for k, v in columns.items()})
+
+
+def _build(counted: pa.Table, weight: str, languages: list[str]) -> LanguageModels:
+    """Models from the n-grams of all languages, counted by ``weight``."""
+    length, code, counts = (counted[c].to_numpy() for c in ("length", "code", weight))
+    gram, before, shorter = (counted[c].to_numpy().view(np.uint64) for c in ("gram", "before", "shorter"))
     n = len(languages)
     tables, backoff = [], [Table(np.zeros(0, np.uint64), np.zeros((0, n), np.float32))]
-    alphabet = len(np.unique(np.concatenate([g.names[0] for g in grams]))) + 1
+    alphabet = len(np.unique(gram[length == 0])) + 1
     lower = None
     for order in range(ORDER):
-        found = []
-        for g, c in zip(grams, counts):
-            ends = np.flatnonzero((g.place > 0) & (g.place >= order))
-            at_start, weight = g.place[ends] == order, c[g.word[ends]].astype(np.float64)
-            keys, first, inverse = np.unique(g.names[order][ends], return_index=True, return_inverse=True)
-            total = np.bincount(inverse, weight, len(keys))
-            if order < ORDER - 1:  # count distinct characters before it, unless it begins the word
-                inner = ends[~at_start]
-                _, once = np.unique(g.names[order + 1][inner], return_index=True)
-                total = np.bincount(inverse[at_start], weight[at_start], len(keys)) + np.bincount(
-                    np.searchsorted(keys, g.names[order][inner[once]]), minlength=len(keys)
-                )
-            before = g.names[order - 1][ends[first] - 1] if order else np.zeros(len(keys), np.uint64)
-            shorter = g.names[order - 1][ends[first]] if order else before
-            found.append((keys, total, before, shorter))
-        keys, first = np.unique(np.concatenate([f[0] for f in found]), return_index=True)
-        before, shorter = (np.concatenate([f[k] for f in found])[first] for k in (2, 3))
-        seen = np.zeros((len(keys), n))
-        for k, f in enumerate(found):
-            seen[np.searchsorted(keys, f[0]), k] = f[1]
-        contexts, of = np.unique(before, return_inverse=True)
+        now, longer = np.flatnonzero(length == order), np.flatnonzero(length == order + 1)
+        keys, first, inverse = np.unique(gram[now], return_index=True, return_inverse=True)
+        seen = np.bincount(inverse * n + code[now], counts[now], len(keys) * n)
+        seen += np.bincount(np.searchsorted(keys, shorter[longer]) * n + code[longer], minlength=len(keys) * n)
+        seen = seen.reshape(-1, n)
+        contexts, of = np.unique(before[now[first]], return_inverse=True)
         sums, kinds = (np.stack([np.bincount(of, v[:, k], len(contexts)) for k in range(n)], axis=1) for v in (seen, seen > 0))
         rest = np.where(sums > 0, DISCOUNT * kinds / np.maximum(sums, 1e-9), 1.0)
-        below = 1 / alphabet if order == 0 else lower.values[lower.find(shorter)[0]]
+        below = 1 / alphabet if order == 0 else lower.values[lower.find(shorter[now[first]])[0]]
         chance = np.maximum(seen - DISCOUNT, 0) / np.maximum(sums, 1e-9)[of] + rest[of] * below
         lower = Table(keys, chance)
         tables.append(Table(keys, np.log(chance).astype(np.float32)))
@@ -162,40 +188,38 @@ def _build(words: list[list[str]], counts: list[np.ndarray], languages: list[str
 
 
 def fit(
-    labelled: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    labelled: DataFrame, rows: int = CHECKED_ROWS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModels:
-    """Fit on about ``rows`` documents of each language and calibrate the
-    limits on as many others."""
+    """Fit on all documents that have a language.  The limits are calibrated
+    on about ``rows`` documents of each language, at most half of them."""
     known = _languages_known(labelled, lang_col)
+    languages = list(known)
     if not known:
         return LanguageModels([], [], [], 0.0, np.zeros(0))
-    languages = list(known)
     place = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) / (1 << 30)
-    # Of a small language, half its documents serve each purpose.
     share = F.create_map(*[F.lit(x) for k, v in known.items() for x in (k, min(0.5, rows / v))])[F.col(lang_col)]
     code = F.array_position(F.array(*map(F.lit, languages)), F.col(lang_col)).cast("int") - 1
     chosen = labelled.filter(F.col(lang_col).isNotNull()).select(
-        F.col(text_col).alias("text"), code.alias("code"), (place < share).alias("fits"), (place >= 1 - share).alias("checks")
+        F.col(text_col).alias("text"), code.alias("code"), (place < share).alias("aside")
     )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch["code"].to_numpy()
-            for lang in np.unique(codes):
-                for _, part in pieces(batch["text"].filter(pa.array(codes == lang))):
-                    _, words, inverse = _distinct_words(part)
-                    columns = [pa.array(np.full(len(words), lang)), pa.array(words, pa.string()), pa.array(np.bincount(inverse, minlength=len(words)))]
-                    yield pa.record_batch(columns, ["code", "word", "n"])
-
-    counted = chosen.filter("fits").select("text", "code").mapInArrow(count, "code int, word string, n long")
-    counted = counted.groupBy("code", "word").agg(F.sum("n").alias("n")).toArrow().sort_by([("code", "ascending"), ("word", "ascending")])
-    codes = counted["code"].to_numpy()
-    parts = [counted.filter(pa.array(codes == k)) for k in range(len(languages))]
-    models = _build([p["word"].to_pylist() for p in parts], [p["n"].to_numpy() for p in parts], languages)
+    words = chosen.mapInArrow(_words_counted, "code int, word string, n long, n_learned long")
+    words = words.groupBy("code", "word").agg(F.sum("n").alias("n"), F.sum("n_learned").alias("n_learned"))
+    grams = words.mapInArrow(
+        _grams_counted, "code int, length int, gram long, before long, shorter long, n long, n_learned long, learned boolean"
+    )
+    counted = grams.groupBy("code", "length", "gram").agg(
+        *[f(c).alias(c) for f, c in ((F.min, "before"), (F.min, "shorter"), (F.sum, "n"), (F.sum, "n_learned"), (F.max, "learned"))]
+    ).toArrow()
+    if not len(counted):
+        return LanguageModels([], [], [], 0.0, np.zeros(0))
+    models, without = _build(counted, "n", languages), counted.filter(counted["learned"])
+    if not len(without):
+        return models
     usual = (
-        score_languages(chosen.filter("checks").withColumn("id", F.col("code")), models, "id", "text")
+        score_languages(chosen.filter("aside").withColumn("id", F.col("code")), _build(without, "n_learned", languages), "id", "text")
         .filter(F.col("lang_pred") == F.array(*map(F.lit, languages))[F.col("doc_id")])
-        .groupBy("lang_pred").agg(F.percentile_approx("entropy", USUAL_SHARE)).collect()
+        .groupBy("lang_pred").agg(F.percentile_approx("entropy", USUAL_SHARE), F.count("*").alias("checked"))
+        .filter(F.col("checked") >= LEAST_CHECKED).drop("checked").collect()
     )
     return models._replace(limits=np.array([dict(map(tuple, usual)).get(k, np.inf) for k in languages]))
 

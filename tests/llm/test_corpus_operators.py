@@ -137,6 +137,20 @@ def test_languages_of_held_out_texts(spark, empty):
     assert {r.lang_pred for r in language_id.score_languages(odd, language_id.fit(empty)).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_every_labelled_document(spark, empty):
+    alphabets = [chr(0x3B1 + 2 * k) + chr(0x430 + 3 * k) + "aeiou"[k % 5] + "st" for k in range(10)]
+    rows = [(k, made_up_words(60, k, a), f"rare{k}", "") for k, a in enumerate(alphabets)]
+    rows += [(i, made_up_words(30, i), "common", "") for i in range(100, 400)]
+    models = language_id.fit(spark.createDataFrame(rows, empty.schema))
+    longest = language_id.ORDER - 1
+    for _, text, _, _ in rows:
+        grams = language_id.character_grams(text.split())
+        assert models.grams[longest].find(grams.names[longest][grams.place >= longest])[1].all()
+    fresh = spark.createDataFrame([(k, made_up_words(60, 50 + k, a), None, "") for k, a in enumerate(alphabets)], empty.schema)
+    found = by_id(language_id.score_languages(fresh, models))
+    assert [(found[k].lang_pred, found[k].rejected) for k in range(10)] == [(f"rare{k}", False) for k in range(10)]
+
+
 def test_shards_are_even_and_follow_the_curve(spark, documents, empty):
     cells = F.array(*[F.shiftright("id", 3 * i).bitwiseAND(F.lit(7)).cast("int") for i in range(3)])
     curve = spark.range(512).select(cells.alias("c"), hilbert_shards.curve_index(cells, 3, 3).alias("k")).orderBy("k").collect()
