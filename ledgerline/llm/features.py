@@ -1,17 +1,23 @@
 """Text features for the quality models, computed on whole Arrow batches.
 
 A piece of texts becomes one matrix: relative frequencies of hashed words and
-of hashed byte trigrams, and a few structure statistics between 0 and 1.
+of hashed byte trigrams, and a few structure statistics between 0 and 1.  The
+matrix is dense, so a piece also ends after ``PIECE_ROWS`` texts; a batch of
+many short texts needs no more memory than one of a few long ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from ledgerline.llm.words import Words, mixed, runs_of, spans_hashed
+from ledgerline.llm.words import Words, mixed, pieces, runs_of, spans_hashed
 
+PIECE_BYTES = 1 << 20
+PIECE_ROWS = 256
 SYMBOLS = "#*$%&|<>"
 _IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 _IS_UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -19,6 +25,11 @@ _IS_DIGIT = (np.arange(256) >= 48) & (np.arange(256) <= 57)
 _IS_MARK = np.isin(np.arange(256), [ord(c) for c in "!?.,;:"])
 
 
+def feature_pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Slices of a text column that are small enough for a feature matrix."""
+    return pieces(texts, PIECE_BYTES, PIECE_ROWS)
+
+
 class Structure(NamedTuple):
     """Counts per text."""
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import features
 from ledgerline.llm.training import calibration, labelled_features, logistic
-from ledgerline.llm.words import Words, pieces, split_words
+from ledgerline.llm.words import Words, split_words
 
 WORD_BUCKETS = 4096
 FACTORS = 8
@@ -105,7 +105,7 @@ def quality_scores(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, part in pieces(batch["text"]):
+            for begin, part in features.feature_pieces(batch["text"]):
                 found = model.score(_matrix(split_words(part)))
                 yield pa.record_batch({"doc_id": batch["doc_id"][begin : begin + len(part)], "score": pa.array(found)})
 

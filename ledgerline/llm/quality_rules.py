@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm import features
 from ledgerline.llm.training import calibration, labelled_features, logistic
-from ledgerline.llm.words import Words, pieces, split_words
+from ledgerline.llm.words import Words, split_words
 
 WORD_BUCKETS = 2048
 TRIGRAM_BUCKETS = 4096
@@ -76,7 +76,7 @@ def fit(
 
 def judged(texts: pa.Array, model: QualityModel | None, threshold: float = LEAST_PROBABILITY) -> Iterator[dict]:
     """Counts and verdicts of a text column, in consecutive parts."""
-    for _, part in pieces(texts):
+    for _, part in features.feature_pieces(texts):
         words = split_words(part)
         counts = features.structure(words)
         failed = (counts.n_words < LEAST_WORDS) | (

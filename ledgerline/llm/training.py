@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import pieces, split_words
+from ledgerline.llm.features import feature_pieces
+from ledgerline.llm.words import split_words
 
 
 def sampled(frame: DataFrame, id_col: str, rows: int, seed: int = 1) -> DataFrame:
@@ -46,7 +47,7 @@ def labelled_features(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, part in pieces(batch["text"]):
+            for begin, part in feature_pieces(batch["text"]):
                 matrix = features(split_words(part)).astype(np.float16)
                 yield pa.record_batch(
                     {"row": pa.array([r.tobytes() for r in matrix], pa.binary()), "label": batch["label"][begin : begin + len(part)]}

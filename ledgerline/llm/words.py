@@ -78,16 +78,19 @@ def runs_of(names: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarr
     return spans_hashed(names, at, at + length), at
 
 
-def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of a text column with about ``most`` bytes each, and
-    the row each begins at.  Nulls become empty texts."""
+def pieces(
+    texts: pa.Array, most: int = PIECE_BYTES, most_rows: int | None = None
+) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of a text column with about ``most`` bytes and at
+    most ``most_rows`` rows each, and the row each begins at.  Nulls become
+    empty texts."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     sizes = np.asarray(pc.binary_length(texts), dtype=np.int64)
     begin, total = 0, 0
     for row, size in enumerate(sizes):
-        if total and total + size > most:
+        if (total and total + size > most) or row - begin == most_rows:
             yield begin, texts[begin:row]
             begin, total = row, 0
         total += size

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (
     byte_pairs,
     decontamination,
+    features,
     hilbert_shards,
     language_id,
     near_duplicates,
@@ -254,3 +255,10 @@ def test_quality_classifier_on_held_out_texts(documents, empty, judged):
     assert all(0 <= odd[i].score <= 1 for i in range(len(ODD_TEXTS)))
     untrained = quality_classifier.fit(empty, labels)
     assert {r.score for r in quality_classifier.quality_scores(documents, untrained).collect()} == {0.5}
+
+
+def test_feature_matrices_stay_small_for_many_short_texts():
+    texts = pa.array([f"made-up text {i}" for i in range(1000)])
+    begins, parts = zip(*features.feature_pieces(texts))
+    assert max(map(len, parts)) <= features.PIECE_ROWS and pa.concat_arrays(parts).to_pylist() == texts.to_pylist()
+    assert list(begins) == [sum(map(len, parts[:k])) for k in range(len(parts))]
