@@ -23,8 +23,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
+FOLD_CASE = np.arange(256, dtype=np.uint8)
+FOLD_CASE[65:91] += 32
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -98,21 +98,53 @@ def pieces(
         yield begin, texts[begin:]
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of a slice given by :func:`pieces`.
-
-    With ``fold_case``, A-Z and a-z get equal fingerprints; ``data`` keeps the
-    text as it is.
-    """
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a slice given by :func:`pieces`, and the bounds of its
+    texts in them."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw else np.zeros(0, np.uint8)
-    bounds = offsets - offsets[0]
+    return data, offsets - offsets[0]
+
+
+def word_bounds(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of word bytes within each text."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = is_word[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
-    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
-    values = (_BYTE_VALUES[_FOLD] if fold_case else _BYTE_VALUES)[data]
+    return starts, np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
+
+
+def word_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprints of words with the given bounds."""
+    return spans_hashed(_BYTE_VALUES[data], starts, ends)
+
+
+def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans of ``data`` as binary values.  They must be in order and not
+    overlap: the gaps between them become values too, which are left out."""
+    if not len(starts):
+        return pa.array([], pa.large_binary())
+    offsets = np.stack([starts, ends], axis=1).astype(np.int64).ravel()
+    values = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+    return values.take(pa.array(np.arange(0, len(offsets), 2)))
+
+
+def byte_values_hashed(data: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprint of every ``length`` consecutive bytes."""
+    at = np.arange(max(len(data) - length + 1, 0))
+    return spans_hashed(_BYTE_VALUES[data], at, at + length)
+
+
+def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
+    """Words of a slice given by :func:`pieces`.
+
+    With ``fold_case``, A-Z and a-z get equal fingerprints; ``data`` keeps the
+    text as it is.
+    """
+    data, bounds = text_bytes(texts)
+    starts, ends = word_bounds(data, bounds)
+    values = (_BYTE_VALUES[FOLD_CASE] if fold_case else _BYTE_VALUES)[data]
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), spans_hashed(values, starts, ends))
