@@ -73,7 +73,7 @@ def purchase_reason(prefix: str = "", extra_missing: str = "false") -> str:
         f"CASE WHEN {any_missing} THEN 'missing_value' "
         f"WHEN {parsed_date(p + 'date')} IS NULL THEN 'invalid_date' "
         f"WHEN NOT {valid_user(p + 'userId')} THEN 'invalid_user_id' "
-        f"WHEN NOT coalesce({amount(p + 'revenue')} > 0, false) THEN 'invalid_revenue' END"
+        f"WHEN NOT coalesce({amount(p + 'revenue')} > 0 AND {amount(p + 'revenue')} < 99999999.995, false) THEN 'invalid_revenue' END"
     )
 
 

@@ -100,6 +100,12 @@ def is_positive(c: Column | str) -> Column:
     return is_number_text(c) & F.coalesce(_col(c).rlike(r"\A\s*\+?[0-9.]*[1-9]"), F.lit(False))
 
 
+def rounds_below(c: Column | str, limit: int) -> Column:
+    """True when number text, rounded half-up to cents, stays below ``limit``.
+    Numbers too large for the exact number type don't (never null)."""
+    return F.coalesce(parse_number(c) < F.lit(f"{limit - 1}.995").cast(NUMBER_TYPE), F.lit(False))
+
+
 def or_fail(value: Column, text: Column, name: str) -> Column:
     """The value, failing the task when number text has none because it is
     beyond what the column's type holds; the message names the value."""

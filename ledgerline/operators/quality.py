@@ -3,8 +3,8 @@
 Loyalty rows are checked, in order, for a missing value, a malformed user ID,
 a country outside the served markets, negative points and an unparsable
 date.  Purchase rows are checked for a missing value, an unparsable date, a
-malformed user ID and a price that is not a positive number.  The first
-failure rejects the row into quarantine with its raw text; survivors are
+malformed user ID and a price that is not a positive number below 100 million.
+The first failure rejects the row into quarantine with its raw text; survivors are
 parsed into typed columns.
 
 Purchases that survive are normalised (time to the whole second, price to its
@@ -32,6 +32,7 @@ from ledgerline.functions.parsing import (
     parse_number,
     round_to_cents,
     round_to_integer,
+    rounds_below,
     strip_price_label,
 )
 from ledgerline.operators.rules import REJECT_REASON, Rule, first_failure
@@ -50,6 +51,9 @@ PURCHASE_REASONS = ("missing_value", "invalid_date", "invalid_user_id", "invalid
 CLEAN_LOYALTY_COLUMNS = ("batch_id", "source_file", "date", "user_id", "country", "total_lp_earned")
 CLEAN_PURCHASE_COLUMNS = ("batch_id", "date", "user_id", "revenue", "transaction_id")
 
+# Prices that round to this or more don't fit the typed column, decimal(10,2).
+PRICE_LIMIT = 100_000_000
+
 # Columns of a normalised purchase that decide whether two copies are equal.
 PURCHASE_IDENTITY = ("batch_id", "date", "user_id", "amount", "transaction_id")
 
@@ -82,11 +86,12 @@ def purchase_amount(revenue: Column | str = "revenue") -> Column:
 
 def purchase_rules(extra_missing: Column | None = None) -> list[Rule]:
     """The purchase rules in order.  ``extra_missing`` flags other missing cells."""
+    price = strip_price_label("revenue")
     return [
         Rule("missing_value", any_missing(PURCHASE_COLUMNS, extra_missing)),
         Rule("invalid_date", ~is_valid_date("date")),
         Rule("invalid_user_id", ~is_valid_user_id("userId")),
-        Rule("invalid_revenue", ~is_positive(strip_price_label("revenue"))),
+        Rule("invalid_revenue", ~(is_positive(price) & rounds_below(price, PRICE_LIMIT))),
     ]
 
 

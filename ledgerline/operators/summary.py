@@ -77,10 +77,13 @@ def hourly_daily_summary(
     With ``by`` (for example ``["batch_id"]``) each value of those columns
     gets its own summary, computed in the same job.
     """
+    return _summary_of_groups(loyalty_groups(loyalty, by), purchase_hours(purchases, by), by)
+
+
+def _summary_of_groups(earned: DataFrame, bought: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The summary from :func:`loyalty_groups` and :func:`purchase_hours`."""
     by = list(by)
-    joined = loyalty_groups(loyalty, by).join(
-        purchase_hours(purchases, by), [*by, "app_date", "user_id"], "left"
-    )
+    joined = earned.join(bought, [*by, "app_date", "user_id"], "left")
     n = F.coalesce(F.col("hour_purchases"), F.lit(0))
     revenue = F.coalesce(F.col("hour_revenue"), zero_money())
     hourly = joined.select(
@@ -99,6 +102,34 @@ def hourly_daily_summary(
     )
 
 
+PARTIAL_SCHEMA = (
+    "app_date timestamp_ntz, user_id string, country string, points bigint, loyalty_rows bigint, "
+    "hour_revenue decimal(38,2), hour_purchases bigint, day date"
+)
+
+
+def hour_partials(loyalty: DataFrame, purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What some rows add to the summary: points and rows per loyalty hour,
+    user and country, and revenue and purchases per hour and user.
+
+    Partial sums of different rows can be added up, so the summary of a day
+    follows from them without reading its rows again.
+    """
+    both = loyalty_groups(loyalty, by).unionByName(purchase_hours(purchases, by), allowMissingColumns=True)
+    return both.withColumn("day", calendar_day("app_date"))
+
+
+def summary_of_partials(partials: DataFrame) -> DataFrame:
+    """The hourly and daily summary of all rows behind some partial sums."""
+    earned = partials.filter("loyalty_rows IS NOT NULL").groupBy(*SUMMARY_KEY).agg(
+        F.sum("points").alias("points"), F.sum("loyalty_rows").alias("loyalty_rows")
+    )
+    bought = partials.filter("hour_purchases IS NOT NULL").groupBy("app_date", "user_id").agg(
+        F.sum("hour_revenue").cast(WIDE_MONEY).alias("hour_revenue"), F.sum("hour_purchases").alias("hour_purchases")
+    )
+    return _summary_of_groups(earned, bought, ())
+
+
 def summary_counted_once(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     """The summary without its fan-out: every point and purchase counts once.
 

@@ -9,8 +9,8 @@ back, instead of reusing the DataFrame that produced it, also cuts the
 lineage between steps, so a lost executor recomputes one step, not the run.
 
 The ``(spark, tables_dir)`` functions at the end run a job over the given
-tables into a fresh folder below the session's output root and return its
-published rows.
+tables into a fresh folder below the session's output root, make its tables the
+current ones of the session catalog and return its published rows.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from ledgerline.functions.time import calendar_day
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import quality, routing, validation
 from ledgerline.operators import summary as summary_ops
-from ledgerline.session import new_run_dir, output_root
+from ledgerline.session import DATABASE, lasting_run_dir, new_run_dir
 from ledgerline.sinks import zones as z
 from ledgerline.sinks.keyed import KeyedTable
 from ledgerline.streaming.landed import concurrently
@@ -68,10 +68,16 @@ STAGED_NAMES = {"userId": "user_id"}
 def run_zones(spark: SparkSession, job: str) -> z.Zones:
     """Zones in a fresh folder for one run of a job, under the output root.
 
-    What a run publishes there is never replaced by a later run, so a
-    DataFrame read back from it stays valid however long it is kept.
+    The staging tables and the summary that the run writes there replace the
+    current ones in the catalog: ``ledgerline.staged_loyalty``,
+    ``ledgerline.staged_purchases`` and ``ledgerline.hourly_daily_summary``.
     """
-    return z.Zones(new_run_dir(spark, job))
+    return z.Zones(new_run_dir(spark, job), DATABASE)
+
+
+def lasting_zones(spark: SparkSession, job: str, tables_dir: str, names: Sequence[str]) -> z.Zones:
+    """Zones in which a job over these tables goes on where it stopped."""
+    return z.Zones(lasting_run_dir(spark, job, [tables.table_path(tables_dir, n) for n in names]))
 
 
 def batch_ids(*frames: DataFrame) -> list[str]:
@@ -232,10 +238,13 @@ def stage_feeds(
             "purchases",
         ),
     )
-    return (
-        spark.read.schema(STAGED_LOYALTY_SCHEMA).parquet(zones.staging(LOYALTY)),
-        spark.read.schema(STAGED_PURCHASES_SCHEMA).parquet(zones.staging(PURCHASES)),
-    )
+    return show_staged(spark, LOYALTY, zones), show_staged(spark, PURCHASES, zones)
+
+
+def show_staged(spark: SparkSession, feed: str, zones: z.Zones) -> DataFrame:
+    """A feed's staging table once it is written."""
+    schema = STAGED_LOYALTY_SCHEMA if feed == LOYALTY else STAGED_PURCHASES_SCHEMA
+    return z.shown(spark, zones, f"staged_{feed}", zones.staging(feed), schema)
 
 
 def publish_summary(
@@ -243,7 +252,7 @@ def publish_summary(
 ) -> DataFrame:
     """Replaces the summary table with this run's rows and returns it."""
     summary_ops.hourly_daily_summary(loyalty, purchases).write.mode("overwrite").parquet(zones.summary())
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(zones.summary())
+    return z.shown(spark, zones, "hourly_daily_summary", zones.summary(), SUMMARY_SCHEMA)
 
 
 def clean_one_feed(
@@ -267,6 +276,7 @@ def clean_one_feed(
     )
     processed = read_run(spark, zones.processed(feed), clean_schema, batches)
     z.stage_table(processed.select(*staged), zones.staging(feed), declared_types(contracts, feed), feed)
+    show_staged(spark, feed, zones)
     return processed
 
 
@@ -639,7 +649,7 @@ def run_landed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_newest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled run: only the newest landed batch is loaded, and it replaces
-    the staging and summary tables of the run before, which have a fixed place."""
+    the current staging and summary tables."""
     loyalty, purchases = tables.loyalty_feed(spark, tables_dir), tables.purchase_feed(spark, tables_dir)
     newest = loyalty.select("batch_id").union(purchases.select("batch_id")).agg(F.max("batch_id")).first()[0]
     in_batch = F.col("batch_id") == F.lit(newest)
@@ -648,7 +658,7 @@ def run_newest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         loyalty.filter(in_batch),
         purchases.filter(in_batch),
         ct.read_contracts(spark, tables_dir),
-        z.Zones(f"{output_root(spark)}/scheduled"),
+        run_zones(spark, "run_newest_batch"),
     )
 
 
@@ -675,13 +685,15 @@ def backfill_batch_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_interrupted_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-batch processing that gives the same outputs after any stop and restart."""
+    """Per-batch processing that gives the same outputs after any stop and restart.
+
+    Called again over the same files, it goes on with the batches not yet recorded."""
     return resumable_backfill(
         spark,
         tables.loyalty_feed(spark, tables_dir),
         tables.purchase_feed(spark, tables_dir),
         ct.read_contracts(spark, tables_dir),
-        run_zones(spark, "resume_interrupted_run"),
+        lasting_zones(spark, "resume_interrupted_run", tables_dir, [tables.LOYALTY_FEED, tables.PURCHASE_FEED, tables.FEED_CONTRACTS]),
     )
 
 

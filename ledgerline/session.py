@@ -11,19 +11,26 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+DATABASE = "ledgerline"  # catalog database of the current tables
 OUTPUT_ROOT_KEY = "spark.ledgerline.outputRoot"
 
 # Settings for a session that runs these jobs: adaptive execution re-plans
-# joins and partition counts from runtime sizes and splits skewed partitions.
+# joins and partition counts from runtime sizes and splits skewed partitions;
+# streams keep their state in RocksDB, which may outgrow the memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -51,6 +58,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_run_dir(spark: SparkSession, job: str, inputs: Sequence[str]) -> str:
+    """The folder in which a job over these input files keeps its progress.
+
+    Calling the job again with the same files gives the same folder, so it goes
+    on where it stopped.  Files that are added or changed give a new one.
+    """
+    files = spark.read.format("binaryFile").load(list(inputs)).select("path", "length", "modificationTime")
+    seen = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{output_root(spark)}/jobs/{job}/{seen[0]}-{(seen[1] or 0) & (1 << 64) - 1:016x}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """The session's checkpoint folder; sets ``fallback`` only when none is set."""
     current = spark.sparkContext.getCheckpointDir()

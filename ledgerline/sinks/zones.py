@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sinks.current import show_files
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -30,9 +32,14 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "multiLine": "true"}
 
 @dataclass(frozen=True)
 class Zones:
-    """Folder layout of one deployment (or one test run)."""
+    """Folder layout of one deployment (or one run).
+
+    With a ``database``, staging tables and summaries are also shown there as
+    the current tables; the root must then be new for each run.
+    """
 
     root: str
+    database: str | None = None
 
     def landing(self, feed: str) -> str:
         return f"{self.root}/landing/{feed}"
@@ -56,6 +63,13 @@ class Zones:
         return f"{self.root}/_progress/{job}"
 
 
+def shown(spark: SparkSession, zones: Zones, name: str, path: str, schema: str) -> DataFrame:
+    """A table written at ``path``, as its readers find it from now on."""
+    if zones.database is None:
+        return spark.read.schema(schema).parquet(path)
+    return show_files(spark, f"{zones.database}.{name}", path, schema)
+
+
 def write_batches(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes rows per ``batch_id``, replacing only the batches present.
 

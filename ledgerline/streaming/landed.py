@@ -11,7 +11,7 @@ exactly once whatever the stops and restarts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +64,9 @@ def concurrently(*steps: Callable[[], object]) -> list:
         return [f.result() for f in futures]
 
 
-def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+def drain(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> None:
     """Processes everything available now, one micro-batch at a time, then stops.
 
     Progress lives in ``checkpoint``; a later call resumes after the last
@@ -72,6 +74,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     """
     query = (
         stream.writeStream.foreachBatch(handle)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -91,6 +94,13 @@ def write_epoch(df: DataFrame, folder: str, epoch: int, partition_by: tuple[str,
     writer.parquet(f"{folder}/epoch={epoch}")
 
 
+def read_days(spark: SparkSession, folder: str, days: Sequence[object], schema: str) -> DataFrame:
+    """Rows of some days of a table that is kept in ``day=`` folders.  Only
+    these folders are listed, however many there are; each must exist."""
+    reader = spark.read.schema(schema).option("basePath", folder)
+    return reader.parquet(*[f"{folder}/day={day}" for day in days])
+
+
 def read_epochs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All micro-batch outputs of a folder (with their ``epoch`` column), or
     an empty frame when nothing was written yet."""

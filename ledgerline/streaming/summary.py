@@ -3,13 +3,16 @@ revenue behind a lateness watermark.
 
 The hourly and daily summary is local to a calendar day: a loyalty row pairs
 only with purchases of its own hour, and the daily total adds up one user's
-day.  Each micro-batch therefore cleans its rows, stores them by day, and
-recomputes the summary for exactly the days it touched (late rows included)
-with dynamic partition overwrite; other days are not read or written.
+day.  Each micro-batch therefore cleans its rows, adds their partial sums to
+those stored by day, and recomputes the summary from them for exactly the days
+it touched (late rows included).  Neither the rows of these days nor any other
+day are read again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +20,9 @@ from ledgerline.functions.money import WIDE_MONEY, widen
 from ledgerline.functions.time import batch_watermarks, calendar_day, floor_hour
 from ledgerline.operators import quality
 from ledgerline.operators import summary as summary_ops
-from ledgerline.streaming.cleaning import (
-    IDENTITY,
-    KEPT_SCHEMA,
-    kept_purchases,
-    new_purchases,
-    touched_days,
-)
-from ledgerline.streaming.landed import concurrently, drain, read_epochs, write_epoch
+from ledgerline.streaming.cleaning import touched_days, without_copies
+from ledgerline.streaming.landed import drain, read_days, read_epochs, write_epoch
 
-LOYALTY_KEPT_SCHEMA = (
-    "batch_id string, date timestamp_ntz, user_id string, country string, total_lp_earned bigint, "
-    "epoch long, day date"
-)
 SUMMARY_TABLE_SCHEMA = (
     "app_date timestamp_ntz, user_id string, country string, user_total_lp_earned bigint, "
     "user_total_revenue decimal(38,2), user_total_purchases bigint, "
@@ -44,44 +37,33 @@ def hourly_summary_stream(spark: SparkSession, stream: DataFrame, out: str, chec
     :func:`ledgerline.streaming.landed.as_common`).
     """
 
+    loyalty = quality.clean_loyalty_rows(stream.filter(F.col("feed") == "loyalty"))
+    purchases = without_copies(quality.normalised_purchases(stream.filter(F.col("feed") == "purchases")))
+    rows = loyalty.drop("batch_id", "source_file").unionByName(
+        purchases.select("date", "user_id", F.round("amount", 2).cast("decimal(10,2)").alias("revenue")), allowMissingColumns=True
+    )
+
     def handle(batch: DataFrame, epoch: int) -> None:
+        bought = F.col("revenue").isNotNull()
         batch = batch.persist()
-        loyalty = quality.clean_loyalty_rows(batch.filter(F.col("feed") == "loyalty")).select(
-            "batch_id", "date", "user_id", "country", "total_lp_earned", calendar_day("date").alias("day")
-        )
-        purchases = new_purchases(
-            spark,
-            quality.normalised_purchases(batch.filter(F.col("feed") == "purchases")),
-            f"{out}/kept",
-            epoch,
-            ("batch_id",),
-        )
-        concurrently(
-            lambda: write_epoch(loyalty, f"{out}/loyalty", epoch, ("day",)),
-            lambda: write_epoch(purchases.select("batch_id", *IDENTITY, "day"), f"{out}/kept", epoch, ("day",)),
-        )
+        partials = summary_ops.hour_partials(batch.filter(~bought), batch.filter(bought)).persist()
+        write_days(partials.withColumn("epoch", F.lit(epoch)), f"{out}/partials", ("day", "epoch"))
+        days = touched_days(partials)
+        if days:
+            # A micro-batch that is repeated after a stop must not see later sums; there are none.
+            stored = read_days(spark, f"{out}/partials", days, f"{summary_ops.PARTIAL_SCHEMA}, epoch long")
+            summary = summary_ops.summary_of_partials(stored).withColumn("day", calendar_day("app_date"))
+            write_days(summary, f"{out}/summary", ("day",))
+        partials.unpersist()
         batch.unpersist()
 
-        loyalty_days, purchase_days = concurrently(
-            lambda: touched_days(
-                read_epochs(spark, f"{out}/loyalty", LOYALTY_KEPT_SCHEMA).filter(F.col("epoch") == epoch)
-            ),
-            lambda: touched_days(read_epochs(spark, f"{out}/kept", KEPT_SCHEMA).filter(F.col("epoch") == epoch)),
-        )
-        days = sorted(set(loyalty_days) | set(purchase_days))
-        if not days:
-            return
-        in_days = F.col("day").isin(days) & (F.col("epoch") <= epoch)
-        day_loyalty = read_epochs(spark, f"{out}/loyalty", LOYALTY_KEPT_SCHEMA).filter(in_days)
-        day_purchases = kept_purchases(spark, out, in_days)
-        summary = summary_ops.hourly_daily_summary(day_loyalty, day_purchases).withColumn(
-            "day", calendar_day("app_date")
-        )
-        summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day"
-        ).parquet(f"{out}/summary")
+    drain(rows, checkpoint, handle)
+
 
-    drain(stream, checkpoint, handle)
+def write_days(rows: DataFrame, folder: str, partitions: Sequence[str]) -> None:
+    """Replaces just the partitions that the rows fall in."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(folder)
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
@@ -91,7 +73,7 @@ def current_summary(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lateness watermark
 
-BATCH_MAX_SCHEMA = "batch_id string, max_date timestamp_ntz, epoch long"
+BATCH_MAX_SCHEMA = "batch_id string, max_date timestamp_ntz"
 HOURLY_PARTIAL_SCHEMA = "user_id string, hour timestamp_ntz, purchases long, revenue decimal(38,2), epoch long"
 DROPPED_SCHEMA = "batch_id string, dropped long, watermark timestamp_ntz, epoch long"
 
@@ -103,18 +85,17 @@ def revenue_watermark_stream(
     the watermark of their batch: the largest purchase time of all earlier
     batches minus ``delay_hours``.
 
-    Each batch's largest time is kept in a small table (one row per batch and
-    micro-batch); kept rows are added up as partial totals per micro-batch and
-    dropped rows are counted per batch.
+    Each micro-batch stores the largest time of every batch so far (one row per
+    batch), for the next one to go on from; kept rows are added up as partial
+    totals per micro-batch and dropped rows are counted per batch.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        kept = new_purchases(spark, quality.normalised_purchases(batch), f"{out}/kept", epoch, ("batch_id",))
-        kept = kept.select("batch_id", *IDENTITY, "day").persist()
-        write_epoch(kept, f"{out}/kept", epoch, ("day",))
-        write_epoch(kept.groupBy("batch_id").agg(F.max("date").alias("max_date")), f"{out}/batch_max", epoch)
-        maxima = read_epochs(spark, f"{out}/batch_max", BATCH_MAX_SCHEMA).filter(F.col("epoch") <= epoch)
-        per_batch = maxima.groupBy("batch_id").agg(F.max("max_date").alias("max_date"))
+        kept = batch.persist()
+        earlier = read_epochs(spark, f"{out}/batch_max/epoch={epoch - 1}", BATCH_MAX_SCHEMA)
+        newest = kept.select("batch_id", F.col("date").alias("max_date")).unionByName(earlier.select("batch_id", "max_date"))
+        write_epoch(newest.groupBy("batch_id").agg(F.max("max_date").alias("max_date")), f"{out}/batch_max", epoch)
+        per_batch = read_epochs(spark, f"{out}/batch_max/epoch={epoch}", BATCH_MAX_SCHEMA)
         watermarks = batch_watermarks(spark, per_batch, delay_hours)
         judged = kept.join(F.broadcast(watermarks), "batch_id", "left")
         late = F.col("watermark").isNotNull() & (F.col("date") < F.col("watermark"))
@@ -130,7 +111,7 @@ def revenue_watermark_stream(
         write_epoch(dropped, f"{out}/dropped", epoch)
         kept.unpersist()
 
-    drain(stream, checkpoint, handle)
+    drain(without_copies(quality.normalised_purchases(stream)), checkpoint, handle)
 
 
 def hourly_revenue(spark: SparkSession, out: str) -> DataFrame:

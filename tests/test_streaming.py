@@ -71,7 +71,7 @@ def test_global_dedup_keeps_first_batch(spark, feeds, tmp_path):
     _land(purchases, land, 2)
     out = str(tmp_path / "out")
     sc.clean_purchases_stream(spark, _stream(spark, land, PURCHASE_FEED_SCHEMA, 1), out, str(tmp_path / "c"), scope=())
-    kept = sc.kept_purchases(spark, out)
+    kept = sc.kept_purchases(spark, out, scope=())
     expected = (
         quality.normalised_purchases(purchases)
         .groupBy("date", "user_id", "amount", "transaction_id")
