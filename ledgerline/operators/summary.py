@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import WIDE_MONEY, ratio_to_cents, widen, zero_money
 from ledgerline.functions.time import calendar_day, floor_hour
+from ledgerline.operators.heavy_keys import join_spread
 
 SUMMARY_COLUMNS = (
     "app_date",
@@ -80,22 +81,24 @@ def hourly_daily_summary(
     return _summary_of_groups(loyalty_groups(loyalty, by), purchase_hours(purchases, by), by)
 
 
-def _summary_of_groups(earned: DataFrame, bought: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The summary from :func:`loyalty_groups` and :func:`purchase_hours`."""
-    by = list(by)
-    joined = earned.join(bought, [*by, "app_date", "user_id"], "left")
+def figures() -> list[Column]:
+    """An hour's figures from its points, loyalty_rows, hour_revenue and
+    hour_purchases, the last two null without purchases."""
     n = F.coalesce(F.col("hour_purchases"), F.lit(0))
     revenue = F.coalesce(F.col("hour_revenue"), zero_money())
-    hourly = joined.select(
-        *by,
-        "app_date",
-        "user_id",
-        "country",
+    return [
         (F.col("points") * F.greatest(n, F.lit(1))).alias("user_total_lp_earned"),
         (revenue * F.col("loyalty_rows")).cast(WIDE_MONEY).alias("user_total_revenue"),
         (n * F.col("loyalty_rows")).alias("user_total_purchases"),
         ratio_to_cents(revenue, n).alias("user_avg_revenue_per_purchase"),
-    )
+    ]
+
+
+def _summary_of_groups(earned: DataFrame, bought: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The summary from :func:`loyalty_groups` and :func:`purchase_hours`."""
+    by = list(by)
+    joined = earned.join(bought, [*by, "app_date", "user_id"], "left")
+    hourly = joined.select(*by, *SUMMARY_KEY, *figures())
     day = Window.partitionBy(*by, "user_id", calendar_day("app_date"))
     return hourly.withColumn(
         "total_daily_revenue", F.sum("user_total_revenue").over(day).cast(WIDE_MONEY)
@@ -161,10 +164,11 @@ def join_hour_bucket(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     Left outer: an unmatched loyalty row gives one row with null purchase
     columns.  Repeated input rows multiply the output; this is the pairing
     itself, so its size is the sum over user-hours of loyalty rows times
-    purchases.
+    purchases.  The loyalty rows of a user and hour that hold more than a
+    thousandth of all are spread over several tasks.
     """
     left = loyalty.select(
-        F.col("date").alias("app_date"), "user_id", "country", "total_lp_earned"
+        F.col("date").alias("app_date"), "user_id", "country", "total_lp_earned", F.monotonically_increasing_id().alias("row")
     )
     right = purchases.select(
         floor_hour("date").alias("app_date"),
@@ -173,7 +177,7 @@ def join_hour_bucket(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
         "revenue",
         "transaction_id",
     )
-    return left.join(right, ["app_date", "user_id"], "left").select(
+    return join_spread(left, right, ["app_date", "user_id"], ["row"], "left").select(
         "app_date",
         "user_id",
         "country",

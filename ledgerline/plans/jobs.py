@@ -32,6 +32,7 @@ from ledgerline.operators import summary as summary_ops
 from ledgerline.session import DATABASE, lasting_run_dir, new_run_dir
 from ledgerline.sinks import zones as z
 from ledgerline.sinks.keyed import KeyedTable
+from ledgerline.sinks.single_file import write_ordered_csv
 from ledgerline.streaming.landed import concurrently
 from ledgerline.sources import tables
 from ledgerline.sources.workbooks import folder_files, sheet_tables, store_workbooks
@@ -623,14 +624,9 @@ def store_quarantine_history(
 
 
 def export_sorted(summary: DataFrame, path: str) -> DataFrame:
-    """Writes the summary as one CSV file with a header, ordered by key.
-
-    The sort runs in parallel over range partitions; ``coalesce(1)`` then
-    concatenates them in order into the single file people asked for.
-    """
-    ordered = summary.orderBy(*summary_ops.SUMMARY_KEY)
-    ordered.coalesce(1).write.mode("overwrite").options(**z.CSV_OPTIONS).csv(path)
-    return ordered
+    """Writes the summary as one CSV file, ordered by key, and returns it in order."""
+    write_ordered_csv(summary, list(summary_ops.SUMMARY_KEY), path)
+    return summary.orderBy(*summary_ops.SUMMARY_KEY)
 
 
 # ---------------------------------------------------------------- queries
@@ -731,7 +727,7 @@ def export_summary_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = summary_ops.hourly_daily_summary(
         tables.loyalty_staged(spark, tables_dir), tables.purchases_staged(spark, tables_dir)
     )
-    return export_sorted(summary, f"{zones.root}/export/hourly_daily_summary")
+    return export_sorted(summary, f"{zones.root}/export/hourly_daily_summary.csv")
 
 
 # ---------------------------------------------------------------- DuckDB SQL

@@ -87,7 +87,7 @@ def summarise_files(spark: SparkSession, files: DataFrame, contracts: ct.Contrac
     )
     summary.withColumnRenamed("batch_id", "file_path").write.parquet(zones.summary())
     published = spark.read.schema(FILE_SUMMARY_SCHEMA).parquet(zones.summary())
-    jobs.export_sorted(published, f"{zones.root}/export/hourly_daily_summary")
+    jobs.export_sorted(published, f"{zones.root}/export/hourly_daily_summary.csv")
     return published
 
 
