@@ -42,8 +42,8 @@ from ledgerline.operators.heavy_keys import join_spread
 WINDOW = 400
 SEED = 100
 STEP = 1 << 19  # windows listed at a time
-BLOCK = 2 << 20  # bytes per suffix array, but for larger groups
-MOST_STRETCHES = 4096  # different stretches of a seed that one suffix array takes
+BLOCK = 1 << 18  # bytes per suffix array, but for larger groups
+MOST_STRETCHES = 1024  # different stretches of a seed that one suffix array takes
 
 SPANS = "array<struct<since:int,until:int>>"
 _SPANS = pa.list_(pa.struct([("since", pa.int32()), ("until", pa.int32())]))
