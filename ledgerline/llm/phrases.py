@@ -6,10 +6,11 @@ therefore give equal chunks, wherever they lie, and each chunk needs to be
 looked into only once: its phrases count as often as the chunk occurs.  A phrase
 belongs to the chunk in which it begins before the overlap, so it counts once.
 
-A phrase can only be frequent if its parts are.  After each length, a bitmap of
-fixed size marks the frequent phrases, and longer ones are counted only where
-both of their parts are marked.  Phrases marked by chance are counted too, so
-the bitmap never changes a result.
+A phrase can only be frequent if its parts are.  So fingerprints are counted
+first, one length after the other.  A bitmap of fixed size marks the frequent
+ones, and longer phrases are counted only where both of their parts are marked.
+The phrases themselves are counted at last, where all is marked.  Phrases that
+are marked by chance are counted too, so fingerprints never change a result.
 
 A phrase's score is that of its weakest cut: how often the phrase occurs,
 against how often the two parts do.  A phrase that mostly occurs inside a longer
@@ -23,6 +24,7 @@ texts are parsed whole.  An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,8 @@ WITHIN_PERCENT = 80
 BEST = 2000
 OVERLAP = LONGEST - 1
 CHUNK_WORDS = 64  # average distance of chunk borders
-FILTER_BITS = 1 << 27
-BLOCK_BYTES = 8 << 20
+FILTER_BITS = 1 << 26
+BLOCK_BYTES = 4 << 20
 
 _BITMAP_BITS = 32768  # bits of one value of bitmap_construct_agg
 _SPACE, _BREAK = 32, 10
@@ -102,56 +104,95 @@ def marked(names: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (bitmap[(bits >> np.uint64(3)).astype(np.int64)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def phrases_of(data: np.ndarray, bounds: np.ndarray, owned: np.ndarray, length: int, parts: np.ndarray | None):
-    """Phrases of so many words that begin in the owned words of chunks, whose
-    parts are marked: values, fingerprints and chunks."""
+class Words(NamedTuple):
+    """Words of chunks: their bounds, fingerprints and chunks, which of them a
+    phrase may begin with, and how many line breaks come before each byte."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    names: np.ndarray
+    chunk: np.ndarray
+    last: np.ndarray
+    owned: np.ndarray
+
+    def phrases(self, length: int, marks: list[np.ndarray]) -> np.ndarray:
+        """First words of the phrases of so many words.  ``marks`` has a bitmap
+        for each length; a phrase is left out where one of its parts or the
+        phrase itself is not marked."""
+        at = self.owned[self.owned + length <= self.last[self.owned]]
+        for part, bitmap in enumerate(marks[:length], 1):
+            if part >= length - 1:
+                for skip in range(length - part + 1):
+                    at = at[marked(spans_hashed(self.names, at + skip, at + skip + part), bitmap)]
+        return at
+
+
+def chunk_words(data: np.ndarray, bounds: np.ndarray, owned: np.ndarray) -> Words:
     starts, ends = word_bounds(data, bounds, _IS_WORD)
     first = np.searchsorted(starts, bounds)
     chunk = np.repeat(np.arange(len(owned)), np.diff(first))
-    at = np.flatnonzero(np.arange(len(starts)) - first[chunk] < owned[chunk])
-    at = at[at + length <= first[chunk[at] + 1]]
-    breaks = np.append(0, np.cumsum(data == _BREAK))
-    at = at[breaks[ends[at + length - 1]] == breaks[starts[at]]]
-    names = word_names(data, starts, ends)
-    if parts is not None:
-        shorter = lambda i: spans_hashed(names, i, i + length - 1)
-        at = at[marked(shorter(at), parts)]
-        at = at[marked(shorter(at + 1), parts)]
-    # Phrases that begin ``length`` words apart don't overlap.
-    groups = [at[at % length == k] for k in range(length)]
-    at = np.concatenate(groups)
-    values = pa.concat_arrays([cut_out(data, starts[g], ends[g + length - 1]) for g in groups])
-    return values, spans_hashed(names, at, at + length), chunk[at]
-
-
-def _phrase_rows(length: int, parts: np.ndarray | None):
-    def count(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    place = np.arange(len(starts))
+    # A piece ends where a line break follows, or with its chunk.
+    closed = np.flatnonzero(np.append(data, np.uint8(_BREAK))[ends] == _BREAK) + 1
+    stops = np.union1d(closed, first)
+    last = stops[np.searchsorted(stops, place, side="right")] if len(place) else place
+    return Words(data, starts, ends, word_names(data, starts, ends), chunk, last, np.flatnonzero(place - first[chunk] < owned[chunk]))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Words]]:
+    """Batches of chunks joined to blocks of some megabytes, with their words."""
+    rows, size = [], 0
+
+    def block() -> tuple[pa.Table, Words]:
         table = pa.Table.from_batches(rows).combine_chunks()
-        column = lambda name: table[name].chunk(0)
-        data, bounds = text_bytes(column("chunk").cast(pa.large_binary()))
-        values, names, chunk = phrases_of(data, bounds, column("owned").to_numpy(), length, parts)
-        found = pa.table(
-            {
-                "lang": column("lang").dictionary_encode().take(pa.array(chunk)).cast(pa.string()),
-                "phrase": values.cast(pa.binary()),
-                "name": pa.array(names.view(np.int64)),
-                "n": column("copies").take(pa.array(chunk)),
-            }
-        )
-        total = found.group_by(["lang", "phrase", "name"], use_threads=False).aggregate([("n", "sum")]).combine_chunks()
-        return pa.record_batch([total[c].combine_chunks() if total.num_rows else pa.array([], total[c].type) for c in ("lang", "phrase", "name", "n_sum")], ["lang", "phrase", "name", "n"])
+        data, bounds = text_bytes(table["chunk"].chunk(0).cast(pa.large_binary()))
+        return table, chunk_words(data, bounds, table["owned"].to_numpy())
+
+    for batch in batches:
+        if batch.num_rows:
+            rows.append(batch)
+            size += batch["chunk"].nbytes
+        if size > BLOCK_BYTES:
+            yield block()
+            rows, size = [], 0
+    if rows:
+        yield block()
+
+
+def _name_counts(length: int, marks: list[np.ndarray]):
+    """How often the fingerprint of each phrase occurs in a block."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            if batch.num_rows:
-                rows.append(batch)
-                size += batch["chunk"].nbytes
-            if size > BLOCK_BYTES:
-                yield count(rows)
-                rows, size = [], 0
-        if rows:
-            yield count(rows)
+        for table, words in _blocks(batches):
+            at = words.phrases(length, marks)
+            names = spans_hashed(words.names, at, at + length)
+            order = np.argsort(names)
+            names, copies = names[order], table["copies"].to_numpy()[words.chunk[at]][order]
+            heads = np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)])
+            counts = np.add.reduceat(copies, heads) if len(heads) else copies
+            yield pa.record_batch([pa.array(names[heads].view(np.int64)), pa.array(counts)], ["name", "n"])
+
+    return counted
+
+
+def _phrase_counts(marks: list[np.ndarray]):
+    """How often each marked phrase occurs in a block."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, words in _blocks(batches):
+            langs, copies = table["lang"].combine_chunks().dictionary_encode(), table["copies"].combine_chunks()
+            for length in range(1, LONGEST + 1):
+                at = words.phrases(length, marks)
+                # Phrases that begin ``length`` words apart don't overlap.
+                groups = [at[at % length == k] for k in range(length)]
+                values = pa.concat_arrays([cut_out(words.data, words.starts[g], words.ends[g + length - 1]) for g in groups])
+                chunk = pa.array(words.chunk[np.concatenate(groups)])
+                found = pa.table({"lang": langs.take(chunk), "phrase": values, "n": copies.take(chunk)})
+                total = found.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+                columns = [total["lang"].cast(pa.string()), total["phrase"].cast(pa.binary()), total["n_sum"]]
+                table_ = pa.table([*columns, pa.array(np.full(total.num_rows, length, np.int32))], ["lang", "phrase", "n", "words"])
+                yield from table_.combine_chunks().to_batches()
 
     return counted
 
@@ -175,18 +216,14 @@ def phrase_counts(
     texts = documents.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     parsed = texts.mapInArrow(_chunk_rows(distance), "lang string, chunk binary, owned int")
     dictionary = stored(parsed.groupBy("lang", "chunk", "owned").agg(F.count(F.lit(1)).alias("copies")), "chunks")
-    found, parts, totals = None, None, None
+    marks: list[np.ndarray] = []
     for length in range(1, LONGEST + 1):
-        rows = dictionary.mapInArrow(_phrase_rows(length, parts), "lang string, phrase binary, name long, n long")
-        counted = rows.groupBy("lang", "phrase", "name").agg(F.sum("n").alias("a"))
-        if length == 1:
-            counted = stored(counted, "words")
-            totals = counted.groupBy("lang").agg(F.sum("a").alias("n"))
-        frequent = stored(counted.filter(F.col("a") >= least), f"phrases-of-{length}")
-        parts = _bitmap(frequent, filter_bits)
-        frequent = frequent.select("lang", F.lit(length).alias("words"), F.col("phrase").cast("string").alias("phrase"), "a")
-        found = frequent if found is None else found.unionByName(frequent)
-    return found, totals
+        names = dictionary.select("chunk", "owned", "copies").mapInArrow(_name_counts(length, marks), "name long, n long")
+        marks.append(_bitmap(names.groupBy("name").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), filter_bits))
+    counted = dictionary.mapInArrow(_phrase_counts(marks), "lang string, phrase binary, n long, words int")
+    frequent = counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
+    totals = dictionary.groupBy("lang").agg(F.sum(F.col("owned") * F.col("copies")).alias("n"))
+    return stored(frequent.withColumn("phrase", F.col("phrase").cast("string")), "frequent-phrases"), totals
 
 
 def _cuts(phrases: DataFrame) -> DataFrame:
