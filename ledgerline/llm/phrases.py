@@ -41,7 +41,7 @@ BEST = 2000
 OVERLAP = LONGEST - 1
 CHUNK_WORDS = 64  # average distance of chunk borders
 FILTER_BITS = 1 << 26
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20  # texts or chunks that a task looks into at a time
 
 _BITMAP_BITS = 32768  # bits of one value of bitmap_construct_agg
 _SPACE, _BREAK = 32, 10
@@ -89,7 +89,7 @@ def chunks(part: pa.Array, distance: int = CHUNK_WORDS) -> tuple[pa.Array, np.nd
 def _chunk_rows(distance: int):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, part in pieces(batch["text"]):
+            for begin, part in pieces(batch["text"], BLOCK_BYTES):
                 found, text, owned = chunks(part, distance)
                 yield pa.record_batch(
                     [batch["lang"].take(pa.array(begin + text)), found.cast(pa.binary()), pa.array(owned.astype(np.int32))], ["lang", "chunk", "owned"]
@@ -141,7 +141,7 @@ def chunk_words(data: np.ndarray, bounds: np.ndarray, owned: np.ndarray) -> Word
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Words]]:
-    """Batches of chunks joined to blocks of some megabytes, with their words."""
+    """Batches of chunks joined to blocks of ``BLOCK_BYTES``, with their words."""
     rows, size = [], 0
 
     def block() -> tuple[pa.Table, Words]:
