@@ -227,13 +227,16 @@ def near_duplicate_groups(
     )
 
 
-def without_near_duplicates(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_percent: int = LEAST_PERCENT
-) -> DataFrame:
-    """One document of each component, with all its columns."""
-    dropped = near_duplicate_groups(documents, id_col, text_col, least_percent).filter("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    rows = documents.select(F.struct("*").alias("document"))
-    return rows.join(dropped, F.col("document")[id_col] == F.col("dropped_id"), "left_anti").select("document.*")
+def without_near_duplicates(documents: DataFrame, text_col: str = "text", least_percent: int = LEAST_PERCENT) -> DataFrame:
+    """One row of each component, the first one, with all its columns.
+
+    Rows are told apart by their place, not by id: repeated rows are copies of
+    each other, and a text stays if only another row with its id has a copy.
+    """
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "documents")
+    texts = rows.select("row", F.col("document")[text_col].alias("text"))
+    dropped = near_duplicate_groups(texts, "row", "text", least_percent).filter("NOT kept").select(F.col("doc_id").alias("row"))
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,7 +213,7 @@ def test_near_duplicates_match_brute_force(spark, documents, empty, texts):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
     without_id = spark.createDataFrame([(None, "a b c d e f", None, None)] * 2, documents.schema)
-    assert near_duplicates.without_near_duplicates(documents.unionByName(without_id)).count() == len(set(group)) + 2
+    assert near_duplicates.without_near_duplicates(documents.unionByName(without_id)).count() == len(set(group)) + 1
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
@@ -262,3 +262,11 @@ def test_feature_matrices_stay_small_for_many_short_texts():
     begins, parts = zip(*features.feature_pieces(texts))
     assert max(map(len, parts)) <= features.PIECE_ROWS and pa.concat_arrays(parts).to_pylist() == texts.to_pylist()
     assert list(begins) == [sum(map(len, parts[:k])) for k in range(len(parts))]
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, other = made_up_words(40, 1), made_up_words(40, 2)
+    rows = [(1, one, "a"), (2, one, "b"), (2, other, "c"), (1, one, "a"), (None, other + " end", "d"), (None, None, "e"), (3, "", "f")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, row string").coalesce(1)
+    kept = near_duplicates.without_near_duplicates(frame, least_percent=80)
+    assert kept.columns == frame.columns and sorted(map(tuple, kept.collect()), key=lambda r: r[2]) == [rows[0], rows[2], rows[5], rows[6]]
