@@ -15,8 +15,11 @@ of less than one in five million.  The steps:
    can share, so hopeless pairs of a list are never made.
 4. In each list every document is compared with the most typical one.  Only
    documents that this leaves in different groups are compared with each
-   other.  Sketches filter the pairs, full sets confirm them.
-5. Linked documents form components, named by their smallest id.
+   other, and only those whose sizes and places allow it: the join key holds
+   the set size, so texts that merely share boilerplate never meet.
+5. The sketch of a pair's union estimates its similarity.  Pairs that pass are
+   confirmed on their full sets.
+6. Linked documents form components, named by their smallest id.
 
 A document with fewer than five words has one shingle, all its words.  One
 without words, or null, has an empty set and is linked with nothing.  A row
@@ -42,6 +45,7 @@ from ledgerline.operators.components import connected_components
 SHINGLE = 5
 SKETCH = 64
 LEAST_PERCENT = 85
+SIZE_STEPS = 16  # size classes for each growth by a factor of e
 MISSED = 2e-7  # highest chance that the sketches of similar sets share too little
 
 
@@ -53,9 +57,9 @@ def shingle_sets(part: pa.Array) -> Iterator[np.ndarray]:
     sizes = np.diff(words.first)
     for n in range(len(part)):
         if 0 < sizes[n] < SHINGLE:
-            yield spans_hashed(words.names, words.first[n : n + 1], words.first[n + 1 : n + 2])
+            yield spans_hashed(words.names, words.first[n : n + 1], words.first[n + 1 : n + 2]).view(np.int64)
         else:
-            yield np.unique(names[bounds[n] : bounds[n + 1]])
+            yield np.unique(names[bounds[n] : bounds[n + 1]].view(np.int64))
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def _sketched(documents: DataFrame) -> DataFrame:
                     batch["doc_id"][begin : begin + len(part)],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())),
                 ]
                 yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "sketch"])
 
@@ -124,13 +128,38 @@ def _may_be_similar(a: str, b: str, least_percent: int) -> Column:
     return most * (100 + least_percent) >= (F.col(f"n_{a}") + F.col(f"n_{b}")) * least_percent
 
 
+def _size_places(size: str, at: str, smaller_is: int, least_percent: int) -> Column:
+    """Join keys of a set in the list of one value: as the larger one of a pair
+    it has one for its own size, as the smaller one those of all sizes that
+    its partner can have.  ``smaller_is`` tells the two sides of a join apart: a key
+    is odd where the side with 1 has the smaller set."""
+    size, at = F.col(size), F.col(at)
+    place = lambda n: 2 * F.floor(F.log(n) * SIZE_STEPS)
+    largest = F.floor((size - at + 1) * (100 + least_percent) / least_percent) - size
+    partners = F.when(
+        largest >= size, F.sequence(place(size) + smaller_is, place(F.greatest(largest, size)) + smaller_is, F.lit(2).cast("long"))
+    ).otherwise(F.array().cast("array<long>"))
+    return F.concat(partners, F.array(place(size) + 1 - smaller_is))
+
+
+def _sketches_agree(a: str, b: str, least_percent: int) -> Column:
+    """Whether two sets can be similar by the sketch of their union, which holds
+    the smallest values of both sketches: the share of these that both sets
+    have estimates the similarity.  It is exact while the union fits into it."""
+    common = F.array_intersect(a, b)
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
+    size = F.size(a) + F.size(b) - F.size(common)
+    required = F.when(size <= SKETCH, F.ceil(size * least_percent / 100)).otherwise(sketch_overlap(least_percent))
+    return (F.size(common) >= required) & (F.size(F.array_intersect(common, union)) >= required)
+
+
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc, n, values) of the wanted documents, with all shingles as values."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, part in pieces(batch["text"]):
-                sets = pa.array([s.view(np.int64) for s in shingle_sets(part)], pa.list_(pa.int64()))
+                sets = pa.array(list(shingle_sets(part)), pa.list_(pa.int64()))
                 yield pa.record_batch({"doc": batch["doc_id"][begin : begin + len(part)], "values": sets})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -142,10 +171,9 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, leaders: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (a, b) that are similar on their full sets."""
     side = lambda frame, column, name: frame.select(F.col("doc").alias(name), F.col(column).alias(f"{column}_{name}"))
-    required = F.least(*(required_overlap(F.col(n), least_percent) for n in ("n_a", "n_b")))
     likely = (
         pairs.join(side(leaders, "values", "a"), "a").join(side(leaders, "values", "b"), "b")
-        .filter(F.size(F.array_intersect("values_a", "values_b")) >= required)
+        .filter(_sketches_agree("values_a", "values_b", least_percent))
         .select("a", "b")
     )
     both = likely.join(side(sets, "values", "a"), "a").join(side(sets, "values", "b"), "b")
@@ -210,10 +238,12 @@ def near_duplicate_groups(
         named(named(listed.filter("size > 2").select("value", "doc", "n_doc", "at_doc", "top"), "doc"), "top"), "list-members"
     )
     outside = members.filter("group_doc != group_top").select(
-        "value", F.col("doc").alias("other"), F.col("n_doc").alias("n_other"), F.col("at_doc").alias("at_other"), F.col("group_doc").alias("group_other")
+        "value", F.col("doc").alias("other"), F.col("n_doc").alias("n_other"), F.col("at_doc").alias("at_other"),
+        F.col("group_doc").alias("group_other"), F.explode(_size_places("n_doc", "at_doc", 0, least_percent)).alias("place"),
     )
     rest = (
-        members.filter("doc != top").join(outside, "value")
+        members.filter("doc != top").withColumn("place", F.explode(_size_places("n_doc", "at_doc", 1, least_percent)))
+        .join(outside, ["value", "place"])
         .filter((F.col("group_doc") != F.col("group_other")) & _may_be_similar("doc", "other", least_percent))
         .select(*_ordered("doc", "other")).distinct()
     )
