@@ -14,7 +14,7 @@ fingerprint of all their words.  Windows without such a phrase, as in long runs
 of one word, are always compared.
 
 Nulls count as texts without words.  Equal texts get equal results.  An empty
-table gives an empty result.  Fingerprints have 64 bits.
+table gives an empty result.  Windows are compared by 128 bits.
 """
 
 from __future__ import annotations
@@ -98,20 +98,21 @@ def window_phrases(phrases: Phrases, starts: np.ndarray) -> tuple[np.ndarray, np
     return np.where(place < 0, np.uint64(_ALWAYS), names[place]), place
 
 
-def _windows(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprint, start in its text, phrase and the phrase's position of
-    every window, and the bounds of each text's windows."""
+def _windows(part: pa.Array) -> tuple[np.ndarray, ...]:
+    """Both halves of the fingerprint, start in its text, phrase and the phrase's
+    position of every window, and the bounds of each text's windows."""
     words = split_words(part)
     names, at = runs_of(words.names, words.first, WINDOW)
+    checks, _ = runs_of(mixed(words.names ^ _RUN), words.first, WINDOW)
     bounds = np.searchsorted(at, words.first)
-    return names, at - np.repeat(words.first[:-1], np.diff(bounds)), *window_phrases(recompressed(words), at), bounds
+    return names, checks, at - np.repeat(words.first[:-1], np.diff(bounds)), *window_phrases(recompressed(words), at), bounds
 
 
 def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases that represent windows: once per text, with 2 if more often."""
     for batch in batches:
         for begin, part in pieces(batch["text"]):
-            _, _, phrase, place, bounds = _windows(part)
+            _, _, _, phrase, place, bounds = _windows(part)
             text = np.repeat(np.arange(len(part)), np.diff(bounds))
             # Neighbouring windows mostly share one occurrence of their phrase.
             new = np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]))[: len(phrase)]
@@ -128,24 +129,24 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     that repeat within the text, and fingerprints and starts of the others."""
     for batch in batches:
         for begin, part in pieces(batch["text"]):
-            names, starts, phrase, _, bounds = _windows(part)
+            names, checks, starts, phrase, _, bounds = _windows(part)
             rows = []
             for n in range(len(part)):
-                mine = slice(bounds[n], bounds[n + 1])
                 wanted = np.array(batch["phrases"][begin + n].as_py(), np.int64).view(np.uint64)
-                chosen = np.flatnonzero(np.isin(phrase[mine], wanted))
-                found, first, inverse, times = np.unique(
-                    names[mine][chosen], return_index=True, return_inverse=True, return_counts=True
-                )
-                here = starts[mine][chosen]
-                rows.append((here[times[inverse] > 1], found.view(np.int64), here[first], times > 1))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (_INTS, pa.list_(pa.int64()), _INTS, pa.list_(pa.bool_())))]
+                chosen = bounds[n] + np.flatnonzero(np.isin(phrase[bounds[n] : bounds[n + 1]], wanted))
+                chosen = chosen[np.lexsort((checks[chosen], names[chosen]))]
+                same = (names[chosen[1:]] == names[chosen[:-1]]) & (checks[chosen[1:]] == checks[chosen[:-1]])
+                heads = np.flatnonzero(np.append(True, ~same)[: len(chosen)])
+                times, first = np.diff(np.append(heads, len(chosen))), chosen[heads]
+                own = starts[chosen][np.repeat(times, times) > 1]
+                rows.append((own, names[first].view(np.int64), checks[first].view(np.int64), starts[first], times > 1))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (_INTS, _LONGS, _LONGS, _INTS, pa.list_(pa.bool_())))]
             yield pa.record_batch(
-                [batch["text_key"][begin : begin + len(part)], *columns], ["text_key", "own", "windows", "starts", "twice"]
+                [batch["text_key"][begin : begin + len(part)], *columns], ["text_key", "own", "windows", "checks", "starts", "twice"]
             )
 
 
-_INTS = pa.list_(pa.int32())
+_INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
 
 
 def repeated_windows(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -162,15 +163,15 @@ def repeated_windows(documents: DataFrame, text_col: str = "text") -> DataFrame:
     )
     windows = stored(
         texts.join(suspects, "text_key").select("text_key", "text", "phrases")
-        .mapInArrow(_window_rows, "text_key binary, own array<int>, windows array<long>, starts array<int>, twice array<boolean>")
+        .mapInArrow(_window_rows, "text_key binary, own array<int>, windows array<long>, checks array<long>, starts array<int>, twice array<boolean>")
         .withColumn("row", F.monotonically_increasing_id()),
         "suspect-windows",
     )
-    each = windows.select("row", F.explode(F.arrays_zip("windows", "starts", "twice")).alias("w")).select(
-        "row", F.col("w.windows").alias("name"), F.col("w.starts").alias("start"), F.when(F.col("w.twice"), 2).otherwise(1).alias("times")
+    each = windows.select("row", F.explode(F.arrays_zip("windows", "checks", "starts", "twice")).alias("w")).select(
+        "row", F.col("w.windows").alias("name"), F.col("w.checks").alias("check"), F.col("w.starts").alias("start"), F.when(F.col("w.twice"), 2).otherwise(1).alias("times")
     )
-    known = stored(each.groupBy("name").agg(F.sum("times").alias("times")).filter("times > 1").select("name"), "repeated-windows")
-    hits = stored(each.filter("times = 1").join(known, "name").groupBy("row").agg(F.collect_list("start").alias("hits")), "window-hits")
+    known = stored(each.groupBy("name", "check").agg(F.sum("times").alias("times")).filter("times > 1").select("name", "check"), "repeated-windows")
+    hits = stored(each.filter("times = 1").join(known, ["name", "check"]).groupBy("row").agg(F.collect_list("start").alias("hits")), "window-hits")
     # Equal texts have equal windows, so any one row speaks for all of them.
     return (
         windows.select("row", "text_key", "own").join(hits, "row", "left")
