@@ -12,12 +12,13 @@ span raises it, and spans below the threshold are dropped:
 * ``credential``: long tokens and keys, which need a context word.
 
 Offsets count code points, the end is exclusive.  Nulls count as empty texts
-and give no spans.  All patterns take time in proportion to the text.
+and give no spans; repeated rows get equal ones, an empty table none.  All patterns take time in proportion to the text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -118,15 +119,21 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     found = base_spans(text)
     if not _DIGIT.search(text):
         return found
-    taken = [(start, end) for _, start, end, _ in found]
+    taken: list[tuple[int, int]] = []  # in order and apart, so one neighbour tells of an overlap
+    for start, end in sorted(span[1:3] for span in found):
+        if taken and start < taken[-1][1]:
+            taken[-1] = (taken[-1][0], max(end, taken[-1][1]))
+        else:
+            taken.append((start, end))
     for kind, pattern, score, context in _PROPOSALS:
         for begin, stop in account_spans(text, pattern) if kind == "iban" else (m.span() for m in pattern.finditer(text)):
             if kind == "credential" and not _DIGIT.search(text, begin, stop):
                 continue
             total = score + CONTEXT_GAIN * bool(context.search(text[max(0, begin - CONTEXT_CHARS) : begin]))
-            if total >= LEAST_SCORE and not any(start < stop and begin < end for start, end in taken):
+            before = bisect_left(taken, (stop,)) - 1
+            if total >= LEAST_SCORE and (before < 0 or taken[before][1] <= begin):
                 found.append((kind, begin, stop, min(total, 1.0)))
-                taken.append((begin, stop))
+                insort(taken, (begin, stop))
     return found
 
 
