@@ -14,6 +14,8 @@ records.
 Of pages with equal payloads the one with the largest id is written in full as
 a response; the others revisit it.  Null payloads count as empty.  Equal rows
 are all responses if theirs is the largest id.  A null id ranks below others.
+An empty table gives no packages and no records.  A payload of any length forms
+one record, which a single task holds in memory.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -38,6 +41,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import new_folder, stored
 
 RANGE_BYTES = 4 << 20
+RANGES_PER_TASK = 32
 DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/records.idx"
 
 RECORDS = (
@@ -105,6 +109,7 @@ def _record(row: dict) -> bytes:
     fields = {
         "WARC-Type": row["record_type"],
         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Date": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": "".join((row["url"] or "").split()),
         "WARC-Payload-Digest": f"sha1:{row['payload_digest']}",
         "X-Payload-Length": row["payload_bytes"],
@@ -203,7 +208,11 @@ def read_archives(archives: DataFrame, id_type: str = "bigint") -> DataFrame:
                 yield pa.record_batch([pa.array(c, t) for t, c in zip(_RECORD_TYPES, zip(*rows))], names)
 
     plain = schema.replace(f"page_id {id_type}", "page_id string").replace(f"refers_to {id_type}", "refers_to string")
-    records = record_ranges(archives).repartition("path", "start").mapInArrow(read, plain)
+    ranges = stored(record_ranges(archives), "record-ranges")
+    count = ranges.count()
+    # The list is small but stands for all data, so its size can't decide on the number of tasks.
+    tasks = max(min(count, archives.sparkSession.sparkContext.defaultParallelism), -(-count // RANGES_PER_TASK), 1)
+    records = ranges.repartitionByRange(tasks, "path", "start").mapInArrow(read, plain)
     return records.withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")})
 
 
