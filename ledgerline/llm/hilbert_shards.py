@@ -2,12 +2,15 @@
 columns at once.
 
 Each dimension is cut into equal steps between its least and greatest value.
+Strings first become the place of their rows in sorted order, so each frequent
+value has a step of its own, however alike the values begin.
 Rows are ordered by the place of their cell on a Hilbert curve, on which near
 places are near in every dimension, and the order is cut into shards whose row
 counts differ by one at most.  Only DataFrame functions are used; the order is
 made by range partitioning, so no task sees more than its share of rows.
 
-Nulls come first in their dimension.  Rows that are equal in all respects may
+Nulls come first in their dimension.  Columns of the input that are named like
+a result (``curve``, ``shard``, ``slot``) are replaced by it.  Rows that are equal in all respects may
 stand in either order.  An empty table gives an empty result.
 """
 
@@ -24,10 +27,25 @@ SHARDS = 24
 BITS = 5
 
 
-def text_dimension(column: Column) -> Column:
-    """Order-preserving number for the first seven bytes of a string."""
-    head = F.rpad(F.substring(F.hex(F.encode(column, "UTF-8")), 1, 14), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def value_places(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of a column with the middle of its rows' places when
+    all are sorted by it: (value, place)."""
+    counts = rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    ranged = stored(counts.repartitionByRange("value").withColumn("task", F.spark_partition_id()), "value-counts")
+    earlier = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tasks = ranged.groupBy("task").agg(F.sum("n").alias("n"))  # one row per partition
+    starts = tasks.select("task", earlier(Window.orderBy("task")).alias("before"))
+    within = earlier(Window.partitionBy("task").orderBy("value"))
+    placed = ranged.select("task", "value", (within + F.col("n") / 2).alias("within"))
+    return placed.join(F.broadcast(starts), "task").select("value", (F.col("before") + F.col("within")).alias("place"))
+
+
+def with_places(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows with a column ``<name>_place`` for each of the string columns."""
+    for column in columns:
+        places = value_places(rows, column).select(F.col("value").alias("_value"), F.col("place").alias(f"{column}_place"))
+        rows = rows.join(places, F.col(column) == F.col("_value"), "left").drop("_value")
+    return rows
 
 
 def size_dimension(column: Column) -> Column:
@@ -108,7 +126,8 @@ def sharded(rows: DataFrame, dimensions: list[Column], ties: list[Column], shard
     ranked = ordered.join(F.broadcast(starts), task == F.col("task")).select("row", "curve", "total", rank.alias("rank"))
     shard = F.expr(f"(rank * {shards}) div total")
     slot = F.col("rank") - F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard).select("row.*", "curve", F.col("shard").cast("int").alias("shard"), slot.alias("slot"))
+    own = [F.col("row")[c].alias(c) for c in rows.columns if c not in ("curve", "shard", "slot")]
+    return ranked.withColumn("shard", shard).select(*own, "curve", F.col("shard").cast("int").alias("shard"), slot.alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,8 +138,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source"
     )
     rows = stored(facts, "document-facts")  # read several times, without the texts
-    dimensions = [text_dimension(F.col("lang")), text_dimension(F.col("source")), size_dimension(F.col("size"))]
-    return sharded(rows, dimensions, [F.col("text_crc32"), F.col("doc_id")]).select(
+    dimensions = [F.col("lang_place"), F.col("source_place"), size_dimension(F.col("size"))]
+    return sharded(with_places(rows, ["lang", "source"]), dimensions, [F.col("text_crc32"), F.col("doc_id")]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve",
     )

@@ -8,6 +8,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -100,6 +101,16 @@ def test_account_numbers_end_before_the_next_word():
     assert personal_data.masked(f"{spanish} {swedish} EUR") == "<IBAN> <IBAN> EUR"
 
 
+def test_overlapping_spans_are_left_out():
+    # Made-up numbers; later kinds give way to earlier ones wherever they touch.
+    chance = random.Random(5)
+    parts = ["token: ", "+49 30 1234567 ", "phone 555-123-4567 ", "ssn 123-45-6789", "GB82 WEST 1234 5698 7654 32", "k3k3k3k3k3k3k3k3", " ", "-", "a@b.co"]
+    for _ in range(2000):
+        spans = personal_data.personal_spans("".join(chance.choices(parts, k=chance.randint(1, 12))))
+        further = [s for s in spans if s[0] not in personal_data.BASE_KINDS]
+        assert not any(a is not b and a[1] < b[2] and b[1] < a[2] for a in further for b in spans)
+
+
 def test_credentials_have_no_greatest_length():
     # Made-up keys of repeated characters.
     for length in (16, 256, 257, 5000):
@@ -157,14 +168,31 @@ def test_shards_are_even_and_follow_the_curve(spark, documents, empty):
     curve = spark.range(512).select(cells.alias("c"), hilbert_shards.curve_index(cells, 3, 3).alias("k")).orderBy("k").collect()
     assert [r.k for r in curve] == list(range(512))
     assert all(sum(abs(a - b) for a, b in zip(x.c, y.c)) == 1 for x, y in zip(curve, curve[1:]))
-    dimensions = [hilbert_shards.text_dimension(F.col("lang")), hilbert_shards.size_dimension(F.length("text"))]
-    found = hilbert_shards.sharded(documents, dimensions, [F.col("doc_id")], 7).collect()
+    dimensions = [F.col("lang_place"), hilbert_shards.size_dimension(F.length("text"))]
+    placed = lambda frame: hilbert_shards.with_places(frame, ["lang"])
+    found = hilbert_shards.sharded(placed(documents.withColumn("slot", F.lit("own"))), dimensions, [F.col("doc_id")], 7).collect()
+    assert sorted(r.doc_id for r in found) == sorted(r.doc_id for r in documents.collect())
     slots = collections.defaultdict(list)
     for r in found:
         slots[r.shard].append(r.slot)
     assert sorted(slots) == list(range(7)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
-    assert hilbert_shards.sharded(empty, dimensions, [F.col("doc_id")]).count() == 0
+    assert hilbert_shards.sharded(placed(empty), dimensions, [F.col("doc_id")]).count() == 0
+
+
+def test_shards_can_be_skipped_by_each_column(spark):
+    # Made-up sources that begin alike; one holds a third of all rows.
+    source = F.when(F.col("id") % 3 == 0, "https://example/hot").otherwise(F.concat(F.lit("https://example/"), F.col("id") % 11))
+    rows = spark.range(6000).select("id", source.alias("source"), F.pmod(F.xxhash64("id"), F.lit(1000)).alias("size"))
+    places = {r.value: r.place for r in hilbert_shards.value_places(rows, "source").collect()}
+    counts = collections.Counter(r.source for r in rows.collect())
+    assert places == {s: sum(n for t, n in counts.items() if t < s) + counts[s] / 2 for s in counts}
+    dimensions = [F.col("source_place"), F.col("size").cast("double")]
+    shards = hilbert_shards.sharded(hilbert_shards.with_places(rows, ["source"]), dimensions, [F.col("id")])
+    ends = shards.groupBy("shard").agg(*[f(c).alias(f"{n}_{c}") for c in ("source", "size") for n, f in (("least", F.min), ("most", F.max))]).collect()
+    read = lambda column, value: sum(r[f"least_{column}"] <= value <= r[f"most_{column}"] for r in ends)
+    assert len(ends) == 24 and sum(read("source", s) for s in counts) <= 8 * len(counts)
+    assert sum(read("size", s) for s in range(0, 1000, 50)) <= 10 * 20
 
 
 def test_repeated_passages_match_brute_force(documents, empty, texts):
@@ -177,6 +205,16 @@ def test_repeated_passages_match_brute_force(documents, empty, texts):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_windows_are_told_apart_by_both_halves_of_their_fingerprint(monkeypatch):
+    windows = repeated_passages._windows
+    monkeypatch.setattr(repeated_passages, "_windows", lambda part: (np.zeros_like(windows(part)[0]), *windows(part)[1:]))
+    text = made_up_words(50, 1)
+    phrases = repeated_passages._windows(pa.array([text], pa.large_string()))[3].view(np.int64).tolist()
+    batch = pa.record_batch({"text_key": [b"1"], "text": [text], "phrases": [phrases]})
+    (found,) = repeated_passages._window_rows(iter([batch]))
+    assert found["own"].to_pylist() == [[]] and sorted(found["starts"][0].as_py()) == list(range(16))
+
+
 def test_contamination_matches_brute_force(spark, documents, empty, texts):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [texts[-1], texts[20], "one two", "X", None, "", texts[-1]]
@@ -217,6 +255,22 @@ def test_near_duplicates_match_brute_force(spark, documents, empty, texts):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_of_many_sizes_with_one_core(spark, empty):
+    # Two texts with i and j words of their own share 96 of 96 + i + j shingles.
+    core, own = made_up_words(100, 7), [k % 31 for k in range(150)]
+    texts = [f"{core} {made_up_words(k, 1000 + n)}" for n, k in enumerate(own)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame([(n, t, None, None) for n, t in enumerate(texts)], empty.schema)
+    found = by_id(near_duplicates.near_duplicate_groups(rows, least_percent=90))
+    assert [found[n].component_id for n in range(len(texts))] == group and 50 < len(set(group)) < 120
+
+
 @pytest.fixture(scope="module")
 def judged(spark, empty):
     """Made-up good texts, and bad ones full of marks."""
