@@ -5,12 +5,13 @@ case.  A test item's windows are its 13 consecutive words; a shorter item is
 one window.  Any such window covers an aligned block of about half its length,
 so of each document only every seventh block is looked up in the hash set of
 blocks from the test items.  The few hits carry their surroundings along, and
-these are compared word by word with the items' windows.
+these are compared word by word with the items' windows.  One pass over the
+documents serves windows of all lengths.
 
-The set is broadcast while it has at most ``MOST_BROADCAST`` blocks; a larger
-one is joined by shuffling.  Documents are judged by text, so equal texts share
-one result, whatever their ids.  Nulls have no words.  Without test items no
-document is hit.
+What is looked up is broadcast while it takes at most ``MOST_BROADCAST`` bytes
+and joined by shuffling beyond that.  Documents are judged by text, so equal
+texts share one result, whatever their ids.  Nulls have no words.  Without test
+items no document is hit, and an empty documents table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import stored, text_key
 
 WINDOW = 13
-MOST_BROADCAST = 2_000_000
+_STEP = (WINDOW + 1) // 2
+MOST_BROADCAST = 128 << 20
+ROW_BYTES = 64  # what a broadcast row takes besides its values
 CONTAMINATED_SHARE = 20  # at least one word in twenty is hit
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -53,8 +56,21 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
     return windows.groupBy("length", "window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
-def _beside(small: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(small) if rows <= MOST_BROADCAST else small
+def _beside(small: DataFrame) -> DataFrame:
+    """A frame to look rows up in, broadcast if it is small enough."""
+    taken = small.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_BYTES)).first()[0] or 0
+    return F.broadcast(small) if taken <= MOST_BROADCAST else small
+
+
+def _aligned_blocks(words: Column, steps: list[int]) -> Column:
+    """(step, at) of every block of ``step`` words that begins at a multiple of it."""
+    def of(step: int) -> Column:
+        starts = F.when(F.size(words) >= step, F.sequence(F.lit(1), F.size(words) - step + 1, F.lit(step)))
+        return F.transform(
+            F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.struct(F.lit(step).alias("step"), at.alias("at"))
+        )
+
+    return F.concat(*map(of, steps))
 
 
 def benchmark_hits(
@@ -65,42 +81,33 @@ def benchmark_hits(
     ``text_key`` is the key of the document's text, ``n_hit`` the
     number of its words that lie in such windows."""
     windows = stored(item_windows(items, item_id_col, item_text_col), "item-windows")
-    lengths = [r[0] for r in windows.select("length").distinct().collect()]  # 13 values at most
-    if not lengths:
-        lengths = [WINDOW]
-    block = _block(F.col("length"))
-    blocks = (
-        windows.select("length", F.split("window", " ").alias("words"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.col("length") - block + 1)))
-        .select("length", F.xxhash64(F.slice("words", F.col("at"), block)).alias("name"))
-        .distinct()
+    blocks = stored(
+        windows.select("length", _block(F.col("length")).alias("step"), F.split("window", " ").alias("words"))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.col("length") - F.col("step") + 1)))
+        .select("length", "step", F.xxhash64(F.slice("words", F.col("at"), F.col("step"))).alias("name"))
+        .distinct(),
+        "item-blocks",
     )
+    steps = sorted(r[0] for r in blocks.select("step").distinct().collect())  # 7 values at most
     words = documents.select(text_key(F.col(text_col)).alias("text_key"), normal_words(F.col(text_col)).alias("words"))
-    found = []
-    for length in lengths:
-        step = (length + 1) // 2
-        known = blocks.filter(F.col("length") == length).select("name")
-        looked_up = (
-            words.filter(F.size("words") >= length)
-            .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("words") - step + 1, F.lit(step))))
-            .withColumn("name", F.xxhash64(F.slice("words", F.col("at"), step)))
-            .join(_beside(known, known.count()), "name")
-        )
-        first = F.greatest(F.col("at") - (length - step), F.lit(1))
-        around = looked_up.select("text_key", first.alias("first"), F.slice("words", first, 2 * length - step).alias("near"))
-        starts = around.filter(F.size("near") >= length).withColumn(
-            "k", F.explode(F.sequence(F.lit(0), F.size("near") - length))
-        )
-        found.append(
-            starts.select(
-                "text_key", F.lit(length).alias("length"), (F.col("first") + F.col("k")).alias("start"),
-                F.array_join(F.slice("near", F.col("k") + 1, length), " ").alias("window"),
-            )
+    looked_up = (
+        words.withColumn("block", F.explode(_aligned_blocks(F.col("words"), steps or [_STEP])))
+        .select("text_key", "words", "block.*")
+        .withColumn("name", F.xxhash64(F.slice("words", F.col("at"), F.col("step"))))
+        .withColumn("first", F.greatest(F.col("at") - F.col("step"), F.lit(1)))
+        .withColumn("near", F.slice("words", F.col("first"), F.col("at") - F.col("first") + 2 * F.col("step")))
+        .drop("words", "at")
+        .join(_beside(blocks), ["step", "name"])
+    )
+    candidates = (
+        looked_up.filter(F.size("near") >= F.col("length"))
+        .withColumn("k", F.explode(F.sequence(F.lit(0), F.size("near") - F.col("length"))))
+        .select(
+            "text_key", "length", (F.col("first") + F.col("k")).alias("start"),
+            F.array_join(F.slice("near", F.col("k") + 1, F.col("length")), " ").alias("window"),
         )
-    candidates = found[0]
-    for more in found[1:]:
-        candidates = candidates.unionByName(more)
-    exact = candidates.join(_beside(windows, windows.count()), ["length", "window"])
+    )
+    exact = candidates.join(_beside(windows), ["length", "window"])
     places = exact.groupBy("text_key").agg(
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("places"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -117,28 +124,32 @@ def benchmark_hits(
     return places.select("text_key", covered.cast("long").alias("n_hit"), "item_ids")
 
 
+def _with_hits(documents: DataFrame, items: DataFrame, text_col: str) -> DataFrame:
+    """Every document as a struct with its ``n_words``, ``n_hit`` and ``item_ids``."""
+    hits = _beside(stored(benchmark_hits(documents, items, text_col), "benchmark-hits"))
+    text = F.col(text_col)
+    marked = documents.select(F.struct("*").alias("document"), text_key(text).alias("text_key"), word_count(text).alias("n_words"))
+    return marked.join(hits, "text_key", "left").select(
+        "document", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+    )
+
+
+def _is_contaminated() -> Column:
+    return (F.col("n_hit") > 0) & (CONTAMINATED_SHARE * F.col("n_hit") >= F.col("n_words"))
+
+
 def contamination(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its words, the words hit, the items they come from, and
     whether the hit share makes it contaminated."""
-    hits = benchmark_hits(documents, items, text_col)
-    counted = documents.select(
-        F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"),
-        word_count(F.col(text_col)).alias("n_words"),
-    )
-    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return counted.join(hits, "text_key", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-        ((n_hit > 0) & (CONTAMINATED_SHARE * n_hit >= F.col("n_words"))).alias("contaminated"),
+    return _with_hits(documents, items, text_col).select(
+        F.col("document")[id_col].alias("doc_id"), "n_words", "n_hit", "item_ids", _is_contaminated().alias("contaminated")
     )
 
 
 def clean_of_benchmarks(documents: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    hits = benchmark_hits(documents, items, text_col).select(F.col("text_key").alias("hit_key"), F.col("n_hit").alias("hit_words"))
-    marked = documents.select(F.struct("*").alias("document"), text_key(F.col(text_col)).alias("key"))
-    n_words = word_count(F.col("document")[text_col])
-    touched = (F.col("key") == F.col("hit_key")) & (CONTAMINATED_SHARE * F.col("hit_words") >= n_words)
-    return marked.join(hits, touched, "left_anti").select("document.*")
+    return _with_hits(documents, items, text_col).filter(~_is_contaminated()).select("document.*")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -215,7 +215,7 @@ def test_windows_are_told_apart_by_both_halves_of_their_fingerprint(monkeypatch)
     assert found["own"].to_pylist() == [[]] and sorted(found["starts"][0].as_py()) == list(range(16))
 
 
-def test_contamination_matches_brute_force(spark, documents, empty, texts):
+def test_contamination_matches_brute_force(spark, documents, empty, texts, monkeypatch):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [texts[-1], texts[20], "one two", "X", None, "", texts[-1]]
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
@@ -235,6 +235,8 @@ def test_contamination_matches_brute_force(spark, documents, empty, texts):
     assert {r.doc_id for r in clean.collect()} == {i for i, r in found.items() if not r.contaminated}
     assert decontamination.contamination(documents, table.limit(0)).filter("contaminated").count() == 0
     assert decontamination.contamination(empty, table).count() == 0
+    monkeypatch.setattr(decontamination, "MOST_BROADCAST", -1)
+    assert by_id(decontamination.contamination(documents, table)) == found
 
 
 def test_near_duplicates_match_brute_force(spark, documents, empty, texts):
