@@ -9,18 +9,23 @@ routed sheet followed by grouped aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import duckdb_sql as rs
+from ledgerline.functions.parsing import is_missing
 from ledgerline.operators import contracts as ct
 from ledgerline.operators import routing, validation
 from ledgerline.plans import jobs
-from ledgerline.sources import tables
+from ledgerline.sinks import zones as z
+from ledgerline.sources import landed_files, tables
 
 # Sheets that are read by name rather than routed by header, and their feed.
 NAMED_SHEETS = {"Loyalty Earned Hourly": "loyalty", "Purchases": "purchases"}
 
+# Columns of the union of both feeds.
+FEED_COLUMNS = ("date", "userId", "country", "total_lp_earned", "revenue", "transaction_id")
+
 
 def _inputs(spark: SparkSession, tables_dir: str):
     return (
@@ -80,6 +85,66 @@ SELECT s.header_feed AS feed, s.file_path, s.sheet_name, r.row_num, s.header,
 FROM sheet_rows r JOIN routed s USING (sheet_key)"""
 
 
+def land_sheet_files(sheets: DataFrame, rows: DataFrame, contracts: ct.Contracts, zones: z.Zones) -> None:
+    """Lands every routed sheet as one CSV file of its feed, in the sheet's own layout."""
+    routed = routing.routed_sheets(sheets, contracts).filter(F.col("feed").isNotNull())
+
+    def land(feed: str) -> None:
+        of_feed = routed.filter(F.col("feed") == feed).select("sheet_key", "header")
+        header_lines = of_feed.select("sheet_key", F.lit(None).cast("int").alias("line_num"), F.col("header").alias("fields"))
+        data_lines = rows.join(of_feed, "sheet_key").select(
+            "sheet_key",
+            F.coalesce("row_num", F.lit(0)).alias("line_num"),
+            landed_files.cells_of_header("cells", "header").alias("fields"),
+        )
+        landed_files.write_files(header_lines.unionByName(data_lines), zones.landing(feed), "sheet_key")
+
+    jobs.concurrently(*[lambda f=feed: land(f) for feed in ct.ordered_feeds(contracts)])
+
+
+def union_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed files of both feeds as one table, ready for cleaning.
+
+    Exports of one feed differ in their columns and column order.  Each routed
+    sheet is landed as a CSV file, and all files are read back together, each
+    by its own header.  Missing text becomes null, and ``has_missing`` marks
+    lines where any field is missing, also in columns outside the contract.
+    """
+    sheets, rows, contracts = _inputs(spark, tables_dir)
+    zones = jobs.run_zones(spark, "union_landed_files")
+    land_sheet_files(sheets, rows, contracts, zones)
+
+    feeds = {feed: ct.column_names(contracts, feed) for feed in ct.ordered_feeds(contracts)}
+    lines = landed_files.read_lines(spark, [zones.landing(feed) for feed in feeds])
+    feed = F.coalesce(*[F.when(F.contains("source_file", F.lit(f"/{f}/sheet_key=")), F.lit(f)) for f in feeds])
+
+    def value(name: str) -> Column:
+        text = routing.cell("cells", "header", name)
+        in_contract = F.col("feed").isin([f for f, names in feeds.items() if name in names])
+        return F.when(in_contract & ~is_missing(text), text).alias(name)
+
+    return lines.withColumn("feed", feed).select(
+        "feed",
+        F.regexp_extract("source_file", r"/sheet_key=(-?[0-9]+)/", 1).cast("bigint").alias("sheet_key"),
+        *[value(name) for name in FEED_COLUMNS],
+        F.exists("cells", is_missing).alias("has_missing"),
+    )
+
+
+def _landed_value_sql(name: str) -> str:
+    cell = f"r.cells[list_position(s.header, '{name}')]"
+    known = f"(SELECT list_contains(names, '{name}') FROM cols WHERE feed = s.header_feed)"
+    return f"CASE WHEN {known} AND NOT {rs.missing(cell)} THEN {cell} END AS {name}"
+
+
+UNION_LANDED_FILES_SQL = f"""
+WITH {rs.ROUTED_SHEETS_CTE.strip()}
+SELECT s.header_feed AS feed, s.sheet_key, {", ".join(_landed_value_sql(c) for c in FEED_COLUMNS)},
+       list_contains(list_transform(list_resize(coalesce(r.cells, []), len(s.header)), lambda x: {rs.missing("x")}), true)
+         AS has_missing
+FROM sheet_rows r JOIN routed s USING (sheet_key)"""
+
+
 def check_column_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed sheets whose number of header columns differs from their contract's."""
     sheets, _, contracts = _inputs(spark, tables_dir)

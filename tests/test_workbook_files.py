@@ -170,10 +170,29 @@ def test_landed_csv_files_are_read_by_header(spark, tmp_path):
     a.mkdir(parents=True)
     (a / "one.csv").write_text('date,userId,country,total_lp_earned\n2024-03-01 10:00:00,ab12cde,US,""\n')
     (a / "two.csv").write_text("userId,date,total_lp_earned,country,campaign\nab12cde,2024-03-01 11:00:00,NA,CA,\n")
-    rows = landed_files.read_feed_files(spark, [str(a / "one.csv"), str(a / "two.csv")], LOYALTY_HEADER)
+    rows = landed_files.read_feed_files(spark, [str(a / "one.csv"), str(a / "two.csv")], [*LOYALTY_HEADER, "campaign"])
     got = sorted((r.batch_id, r.date, r.userId, r.country, r.total_lp_earned, r.campaign) for r in rows.collect())
     assert got == [
         ("b1", "2024-03-01 10:00:00", "ab12cde", "US", "", None),
         ("b1", "2024-03-01 11:00:00", "ab12cde", "CA", "NA", None),
     ]
     assert {r.source_file.rsplit("/", 1)[-1] for r in rows.collect()} == {"one.csv", "two.csv"}
+
+
+def test_files_of_many_layouts_are_written_and_read_back(spark, tmp_path):
+    headers = {1: ["b", "a"], 2: ["a", 'x,"\n', "a", ""], 3: ["only"], 4: ["a", "b"]}
+    odd = [' "q" ', "x\r\ny,", "", None, "\\", "Ä\t"]
+    lines = [(k, -1, h) for k, h in headers.items()]
+    lines += [(k, n, [odd[(n + i) % 6] for i in range(len(headers[k]))]) for k in (1, 2) for n in range(3000)]
+    lines += [(3, 0, ["v"])]
+    frame = spark.createDataFrame(lines, "k int, line_num int, fields array<string>")
+    landed_files.write_files(frame.repartition(7), str(tmp_path / "files"), "k")
+    assert all(len(list((tmp_path / "files" / f"k={k}").glob("*.txt"))) == 1 for k in headers)
+    back = landed_files.read_lines(spark, [str(tmp_path / "files")]).collect()
+    got = [(tuple(r.header), tuple(r.cells)) for r in back]
+    wanted = [(tuple(headers[k]), tuple(f)) for k, n, f in lines if n >= 0]
+    assert sorted(got, key=repr) == sorted(wanted, key=repr)
+
+
+def test_folder_without_files_gives_no_lines(spark, tmp_path):
+    assert landed_files.read_lines(spark, [str(tmp_path)]).collect() == []
