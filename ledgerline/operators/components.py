@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PARTS = 1024  # of the neighbours of one node
+
 
 def _normalise(edges: DataFrame) -> DataFrame:
     """Undirected edges as (a, b) with a < b, without duplicates or loops."""
@@ -29,21 +31,36 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
+def with_least_neighbour(edges: DataFrame) -> DataFrame:
+    """The edges (u, v) with ``m``, the smallest neighbour of u.
+
+    A node may have a large share of all edges.  Its neighbours are dealt into
+    ``PARTS`` parts, each with a minimum of its own, so neither the minimum nor
+    the join brings all edges of a node to one task.
+    """
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(PARTS)))
+    minima = dealt.groupBy("u", "part").agg(F.min("v").alias("m"))
+    least = minima.groupBy("u").agg(F.min("m").alias("m"))
+    return dealt.join(minima.select("u", "part").join(least, "u"), ["u", "part"]).select("u", "v", "m")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
-    sym = _both_ways(edges)
-    least = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    rewired = sym.join(least, "u").filter(F.col("v") > F.col("u"))
-    return _normalise(rewired.select(F.col("v").alias("a"), F.col("m").alias("b")))
+    rewired = with_least_neighbour(_both_ways(edges)).filter(F.col("v") > F.col("u"))
+    return _normalise(rewired.select(F.col("v").alias("a"), F.least("m", "u").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    sym = _both_ways(edges).filter(F.col("v") < F.col("u"))
-    least = sym.groupBy("u").agg(F.min("v").alias("m"))
-    neighbours = sym.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centres = least.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return _normalise(neighbours.unionByName(centres))
+    smaller = with_least_neighbour(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    ends = F.explode(F.array("u", "v")).alias("a")
+    return _normalise(smaller.select(ends, F.col("m").alias("b")))
+
+
+def _checksum(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges: their number and two sums over hashes."""
+    sums = [F.sum(F.xxhash64(*pair).cast("decimal(38,0)")) for pair in (("a", "b"), ("b", "a"))]
+    return tuple(edges.agg(F.count(F.lit(1)), *sums).first())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,11 +71,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a checkpoint folder (``spark.checkpoint.dir``).
     """
     current = _normalise(edges).checkpoint()
-    changed = 1
-    while changed:
-        step = _small_star(_large_star(current)).checkpoint()
-        changed = step.exceptAll(current).limit(1).count() + current.exceptAll(step).limit(1).count()
-        current = step
+    before, now = None, _checksum(current)
+    while now != before:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, now = now, _checksum(current)
     sym = _both_ways(current)
     return sym.groupBy(F.col("u").alias("node")).agg(
         F.least(F.min("v"), F.col("u")).alias("component")

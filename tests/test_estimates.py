@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import calendar_day
-from ledgerline.operators.components import connected_components
+from ledgerline.operators.components import connected_components, with_least_neighbour
 from ledgerline.operators.sketches import heavy_hitters
 from ledgerline.plans import analytics, estimates
 from ledgerline.sources import tables
@@ -111,3 +111,18 @@ def test_rapid_repeats_across_an_hour_boundary(spark):
     df = spark.createDataFrame(rows, "date timestamp_ntz, user_id string, revenue decimal(10,2), transaction_id string")
     got = sorted((r.first_transaction_id, r.second_transaction_id, r.gap_seconds) for r in analytics.repeat_purchases(df).collect())
     assert got == [("t1", "t2", 45)]
+
+
+def test_components_of_a_hub_and_a_chain(spark):
+    hub = [(5_000, leaf) for leaf in range(1_000, 9_000) if leaf != 5_000]
+    chain = [(n, n + 1) for n in range(20_000, 20_050)]
+    edges = spark.createDataFrame(hub + chain + hub[:10] + [(7, 7)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {n: 1_000 for n in range(1_000, 9_000)} | {n: 20_000 for n in range(20_000, 20_051)}
+
+
+def test_least_neighbour_of_every_edge(spark):
+    pairs = [(1, v) for v in range(5, 3_000)] + [(2, 9), (2, 8), (3, 3)]
+    got = with_least_neighbour(spark.createDataFrame(pairs, "u long, v long")).collect()
+    least = {1: 5, 2: 8, 3: 3}
+    assert sorted(map(tuple, got)) == sorted((u, v, least[u]) for u, v in pairs)
