@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.time import calendar_day
 from ledgerline.operators.components import connected_components, with_least_neighbour
 from ledgerline.operators.sketches import heavy_hitters
-from ledgerline.plans import analytics, estimates
+from ledgerline.plans import analytics, estimates, jobs
 from ledgerline.sources import tables
 
 
@@ -90,7 +90,9 @@ def test_components_match_brute_force(spark, tmp_path):
 def test_review_sample_sizes_and_determinism(spark, sf001):
     first = estimates.sample_quarantine_for_review(spark, sf001)
     sizes = {(r.feed, r.reject_reason): r["count"] for r in first.groupBy("feed", "reject_reason").count().collect()}
-    assert sizes and all(v <= 20 for v in sizes.values())
+    rejects = jobs.quarantine_rows(tables.loyalty_feed(spark, sf001), tables.purchase_feed(spark, sf001))
+    rejected = {(r.feed, r.reject_reason): r["count"] for r in rejects.groupBy("feed", "reject_reason").count().collect()}
+    assert sizes and sizes == {group: min(20, n) for group, n in rejected.items()}
     assert sorted(map(repr, first.collect())) == sorted(
         map(repr, estimates.sample_quarantine_for_review(spark, sf001).collect())
     )

@@ -17,7 +17,10 @@ def test_propensity_scores_last_days_with_signal(spark, sf001):
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(
         scored.select("probability", F.col("label").cast("double").alias("label"))
     )
-    assert auc > 0.5
+    positive = scored.filter("label = 1").count()
+    negative = scored.count() - positive
+    sampling_error = ((positive + negative + 1) / (12 * positive * negative)) ** 0.5
+    assert auc > max(0.5, 0.55 - 2 * sampling_error)
 
 
 def test_forecast_covers_next_week_per_country(spark, sf001):
