@@ -53,6 +53,15 @@ def test_texts_that_repeat_themselves_and_nearly_equal_ones(spark):
     compare(frame, texts, 40, seed=12, most_stretches=3)
 
 
+def test_windows_that_repeat_only_within_one_stretch(spark):
+    # Made-up texts: each has a short run with a period of its own, and no other text shares it.
+    runs = ["-" * 41, "ab" * 22, made_up_words(3, 5)[:13] * 5, "xyz" * 13 + "x", "0123456789" * 4]
+    texts = [f"{made_up_words(9, i)}{run}{made_up_words(7, 50 + i)}" for i, run in enumerate(runs)]
+    expected = [removed for _, removed, _, _ in removed_by_brute_force(texts, 40)]
+    assert min(expected[:3]) > 40
+    compare(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts, 40, seed=12)
+
+
 def test_windows_are_listed_alike_in_parts(monkeypatch):
     data = np.random.default_rng(1).integers(97, 100, 5000).astype(np.uint8)
     bounds = np.array([0, 1000, 1000, 1030, 5000])
