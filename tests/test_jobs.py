@@ -220,3 +220,19 @@ def test_workbook_run_reads_columns_by_name(spark, tmp_path):
     assert reports and "Column count mismatch. Expected 4, found 5." in open(reports[0]).read()
     rerun = jobs.run_workbooks(spark, sheets, rows, contracts, zones).collect()
     assert sorted(map(tuple, rerun)) == sorted(map(tuple, summary))
+
+
+def test_merge_rewrites_each_part_once_for_many_batches(spark, tmp_path, monkeypatch):
+    from ledgerline.sinks.keyed import KeyedTable
+
+    schema = "k string, v string, batch_id string"
+    updates = spark.createDataFrame(
+        [(k, str(b), f"b{b}", 1) for b in range(6) for k in ("a", f"only-{b}")], f"{schema}, part int"
+    )
+    published, publish = [], KeyedTable._publish
+    monkeypatch.setattr(KeyedTable, "_publish", lambda self, rows: published.append(1) or publish(self, rows))
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, "part", "int")
+    jobs.merge_batches(table, updates, ["k"], [f"b{b}" for b in range(5)])
+    state = jobs.merge_batches(table, updates, ["k"], [f"b{b}" for b in range(6)])
+    assert _rows(state) == [("a", "5", "b5"), *((f"only-{b}", str(b), f"b{b}") for b in range(6))]
+    assert len(published) == 2
