@@ -236,3 +236,21 @@ def test_merge_rewrites_each_part_once_for_many_batches(spark, tmp_path, monkeyp
     state = jobs.merge_batches(table, updates, ["k"], [f"b{b}" for b in range(6)])
     assert _rows(state) == [("a", "5", "b5"), *((f"only-{b}", str(b), f"b{b}") for b in range(6))]
     assert len(published) == 2
+
+
+def test_purchases_by_transaction_rewrite_each_bucket_once_for_many_batches(spark, tmp_path, monkeypatch):
+    from ledgerline.sinks.keyed import KeyedTable
+
+    row = lambda batch, time, price, key: (batch, "p.csv", f"2024-02-01 {time}:00", "ab12cde", f"PriceInUSD={price}", key)
+    raw = spark.createDataFrame(
+        [row("b1", "10:00", "2.00", "t1"), row("b1", "10:00", "3.00", "t1"), row("b1", "09:00", "9.00", "t1"),
+         row("b1", "10:00", "1.00", "t2"), row("b2", "08:00", "4.00", "t2"), row("b3", "08:00", "5.00", "t3")],
+        "batch_id string, source_file string, date string, userId string, revenue string, transaction_id string",
+    )
+    published, publish = [], KeyedTable._publish
+    monkeypatch.setattr(KeyedTable, "_publish", lambda self, rows: published.append(1) or publish(self, rows))
+    for _ in range(2):  # the second time, nothing is left to merge
+        found = jobs.upsert_purchases(spark, raw, z.Zones(str(tmp_path))).collect()
+        assert sorted((r.transaction_id, str(r.revenue), r.batch_id) for r in found) == [
+            ("t1", "3.00", "b1"), ("t2", "4.00", "b2"), ("t3", "5.00", "b3")]
+    assert len(published) == 1
