@@ -27,3 +27,8 @@ def test_only_heavy_keys_are_cut_and_no_piece_is_large(sides):
     assert [tuple(r) for r in heavy_keys(left, ["key"], 20).collect()] == [("hot", 17)]
     pieces = left.filter("key = 'hot'").groupBy(F.pmod(F.xxhash64("n"), F.lit(17))).count()
     assert pieces.count() == 17 and pieces.agg(F.max("count")).first()[0] < 3 * 482 / 20
+
+
+def test_rows_that_stand_for_many_make_a_key_heavy(spark):
+    left = spark.createDataFrame([("few", 90), ("few", 10), ("one", 1)] + [(f"k{i}", 1) for i in range(99)], "key string, copies int")
+    assert [tuple(r) for r in heavy_keys(left, ["key"], 20, "copies").collect()] == [("few", 10)]
