@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
 from ledgerline.operators import summary as summary_ops
+from ledgerline.operators.changes import summary_changes
 from ledgerline.plans import changes, jobs
 from ledgerline.sinks import zones as z
 from ledgerline.sources import tables
@@ -45,3 +46,34 @@ def test_export_is_one_ordered_file(spark, sf001, tmp_path):
     ]
     assert [tuple(r)[:3] for r in ordered] == sorted(tuple(r)[:3] for r in ordered)
     assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["summary.csv"]
+
+
+def _made_up_feeds(spark):
+    """Landed rows of three batches, made up for the test; users meet across batches."""
+    batches, users = ("2024-05-01", "2024-05-02", "2024-05-03"), [f"ab{i}cde" for i in range(10, 40)]
+    loyalty = [(b, "l.csv", f"2024-05-01 0{i % 5}:00:00", u, "US", str(i + n)) for n, b in enumerate(batches) for i, u in enumerate(users) if (i + n) % 3]
+    purchases = [(b, "p.csv", f"2024-05-01 0{i % 5}:10:00", u, f"{i}.50", f"{b}-{i}") for n, b in enumerate(batches) for i, u in enumerate(users) if i and (i + n) % 2]
+    return (
+        spark.createDataFrame(loyalty, "batch_id string, source_file string, date string, userId string, country string, total_lp_earned string"),
+        spark.createDataFrame(purchases, "batch_id string, source_file string, date string, userId string, revenue string, transaction_id string"),
+    )
+
+
+def test_tasks_follow_the_number_of_partial_sums(spark, monkeypatch):
+    loyalty, purchases = _made_up_feeds(spark)
+    partials = summary_ops.hour_partials(quality.clean_loyalty_rows(loyalty), quality.clean_purchase_rows(purchases), ["batch_id"])
+    monkeypatch.setattr(summary_ops, "PARTIALS_PER_TASK", 5)
+    tasks = partials.count() // 5 + 1
+    assert tasks > 20
+    for rows in (summary_changes(partials, F.lit(True)), summary_ops.summary_of_partials(partials)):
+        assert rows._jdf.queryExecution().toRdd().getNumPartitions() == tasks
+
+
+def test_batches_summed_up_a_few_at_a_time_give_the_same_changes(spark, tmp_path, monkeypatch):
+    feeds = _made_up_feeds(spark)
+    whole = _rows(changes.apply_batches(spark, *feeds, z.Zones(f"{tmp_path}/whole")))
+    monkeypatch.setattr(changes, "ROWS_AT_ONCE", 50)
+    parts = z.Zones(f"{tmp_path}/parts")
+    assert _rows(changes.apply_batches(spark, *feeds, parts)) == whole and len(whole) > 30
+    summary = summary_ops.hourly_daily_summary(quality.clean_loyalty_rows(feeds[0]), quality.clean_purchase_rows(feeds[1]))
+    assert _rows(changes.running_summary(spark, parts)) == _rows(summary)
