@@ -62,9 +62,14 @@ def purchases_with_recovered(raw: DataFrame, repairs: DataFrame) -> DataFrame:
         quality.normalised_purchases(repairs, also=first_reason(F.col(f"rejected.{REJECT_REASON}")))
     )
     only_recovered = F.bool_and(F.col("first_reason").isNotNull())
+    # Reasons are compared by their place in order: the smallest text would need all rows sorted.
+    reasons = F.array(*map(F.lit, sorted(quality.PURCHASE_REASONS)))
+    smallest = F.min(F.array_position(reasons, F.col("first_reason")).cast("int"))
     return (
         copies.groupBy(*quality.PURCHASE_IDENTITY)
-        .agg(F.when(only_recovered, F.min("first_reason")).alias("first_reason"))
+        .agg(F.when(only_recovered, smallest).alias("place"))
+        .withColumn("first_reason", F.when(F.col("place").isNotNull(), F.element_at(reasons, F.col("place"))))
+        .drop("place")
         .withColumn("revenue", round_to_cents("amount"))
         .drop("amount")
     )
@@ -78,19 +83,19 @@ def replay(spark: SparkSession, loyalty_raw: DataFrame, purchase_raw: DataFrame,
     purchases = repaired(quality.purchase_quarantine(purchase_raw), quality.PURCHASE_COLUMNS)
     feeds = {
         jobs.LOYALTY: (
-            loyalty_with_recovered(loyalty_raw, loyalty), jobs.CLEAN_LOYALTY_SCHEMA,
+            loyalty_raw, loyalty_with_recovered(loyalty_raw, loyalty), jobs.CLEAN_LOYALTY_SCHEMA,
             still_rejected(quality.tag_loyalty(loyalty)), jobs.LOYALTY_QUARANTINE_SCHEMA,
         ),
         jobs.PURCHASES: (
-            purchases_with_recovered(purchase_raw, purchases), jobs.CLEAN_PURCHASES_SCHEMA,
+            purchase_raw, purchases_with_recovered(purchase_raw, purchases), jobs.CLEAN_PURCHASES_SCHEMA,
             still_rejected(quality.tag_purchases(purchases)), jobs.PURCHASES_QUARANTINE_SCHEMA,
         ),
     }
 
     def publish(feed: str) -> DataFrame:
-        clean, schema, rejects, rejects_schema = feeds[feed]
+        raw, clean, schema, rejects, rejects_schema = feeds[feed]
         schema = f"first_reason string, {schema}"
-        jobs.replace_batches(spark, clean, zones.processed(feed), schema, batches)
+        jobs.replace_batches(spark, clean, zones.processed(feed), schema, batches, landed=raw)
         jobs.write_quarantine(spark, rejects, zones.quarantine(feed), rejects_schema, batches)
         processed = jobs.read_run(spark, zones.processed(feed), schema, batches)
         return processed.filter("first_reason IS NOT NULL").withColumn("feed", F.lit(feed))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.heavy_keys import heavy_keys, join_spread
+from ledgerline.operators.heavy_keys import dealt, heavy_keys, join_spread
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +32,11 @@ def test_only_heavy_keys_are_cut_and_no_piece_is_large(sides):
 def test_rows_that_stand_for_many_make_a_key_heavy(spark):
     left = spark.createDataFrame([("few", 90), ("few", 10), ("one", 1)] + [(f"k{i}", 1) for i in range(99)], "key string, copies int")
     assert [tuple(r) for r in heavy_keys(left, ["key"], 20, "copies").collect()] == [("few", 10)]
+
+
+def test_tasks_stay_small_when_one_key_has_most_rows(spark):
+    rows = spark.createDataFrame([("most", i) for i in range(3000)] + [(f"k{i % 50}", i) for i in range(1000)] + [(None, 1)], "key string, n int")
+    found = dealt(rows, rows, "key", 200)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, rows.collect()))
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 5 * 200 and len(sizes) > 10
